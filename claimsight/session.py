@@ -32,6 +32,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "8g")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
@@ -51,7 +52,10 @@ def checkpoint_root(spark: SparkSession) -> str:
             spark.sparkContext.setCheckpointDir(conf)
             d = spark.sparkContext.getCheckpointDir()
     if not d:
-        raise RuntimeError("set spark.checkpoint.dir (a shared folder) before running this job")
+        # Unset on this session: use a folder beside the published tables,
+        # which lives on the same shared storage.
+        spark.sparkContext.setCheckpointDir(output_root(spark).rstrip("/") + "/_checkpoints")
+        d = spark.sparkContext.getCheckpointDir()
     return d
 
 

@@ -57,11 +57,8 @@ def read_claims(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _exact_number(text, target: T.DataType):
-    """Cast plain decimal text exactly; integers go through a wide decimal."""
-    wide = F.try_cast(text, T.DecimalType(38, 10))
-    if isinstance(target, T.DecimalType):
-        return F.try_cast(wide, target)
-    return F.try_cast(wide, target)
+    """Cast plain decimal text exactly, through a wide decimal ('140' is 140.00)."""
+    return text.try_cast(T.DecimalType(38, 10)).try_cast(target)
 
 
 def text_to_typed(df: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -106,9 +103,9 @@ def partner_to_typed(df: DataFrame, keep: list[str] | None = None) -> DataFrame:
         elif name == "member_birth_date":
             expr = parse_iso_date_prefix(c)
         elif isinstance(target, T.DecimalType):
-            expr = F.try_cast(F.round(c, target.scale), target)
+            expr = F.round(c, target.scale).try_cast(target)
         elif isinstance(target, T.IntegerType):
-            expr = F.try_cast(c, target)
+            expr = c.try_cast(target)
         else:
             expr = c.cast("string")
         cols.append(expr.alias(name))
