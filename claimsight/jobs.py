@@ -22,6 +22,7 @@ from claimsight.plans import features as FT
 from claimsight.plans import history as H
 from claimsight.plans import ingest as I
 from claimsight.plans import queries as QR
+from claimsight.plans import referrals as R
 from claimsight.plans import store as S
 from claimsight.schema import DEFAULT_AS_OF
 from claimsight.session import output_root
@@ -352,3 +353,15 @@ def feature_snapshot_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     builder = H.MultiDateBuilder(claims)
     H.write_store_dates(claims, store_dir, SNAPSHOT_INITIAL, builder=builder)
     return H.merge_snapshots(claims, store_dir, SNAPSHOT_MERGE, builder=builder)
+
+
+# --------------------------------------------------------------------------
+# Referral network
+# --------------------------------------------------------------------------
+
+def referral_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.referral_components(claim_lines(spark, data_dir))
+
+
+def provider_referral_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.provider_referral_rank(claim_lines(spark, data_dir))

@@ -31,6 +31,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimsight.session import materialize
+
 MAX_BUCKETS = 1024
 ROWS_PER_BUCKET = 2_000_000
 
@@ -75,8 +77,16 @@ def value_ranks(entities: DataFrame, value: str, rows_per_bucket: int = ROWS_PER
     )
 
 
-def with_ranks(entities: DataFrame, value: str, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
-    """Attach ``below, ties, n`` of ``value`` to every entity row."""
+def with_ranks(entities: DataFrame, value: str, rows_per_bucket: int = ROWS_PER_BUCKET,
+               materialize_input: bool = True) -> DataFrame:
+    """Attach ``below, ties, n`` of ``value`` to every entity row.
+
+    The entity table is read twice (a sampling pass, then the ranking), so by
+    default it is first written to shared storage: the claims are then
+    aggregated once, and a lost executor recomputes from the written table.
+    """
+    if materialize_input:
+        entities = materialize(entities, "rank-input")
     return entities.join(value_ranks(entities, value, rows_per_bucket), value, "left")
 
 

@@ -21,6 +21,7 @@ from claimsight.functions.text import double_text, feature_id, int_text
 from claimsight.operators import quality as Q
 from claimsight.operators import validation as V
 from claimsight.plans import features as FT
+from claimsight.session import materialize
 from claimsight.schema import DEFAULT_AS_OF, ENTITY_TYPES, FEATURE_COLUMNS, FEATURE_SCHEMA, LINEAGE_COLUMNS
 
 # Lineage text: the calculation of each entity type's features, as Spark SQL
@@ -193,7 +194,9 @@ def publish_feature_store(claims: DataFrame, store_dir: str, as_of: str = DEFAUL
     spark = claims.sparkSession
     paths = store_paths(store_dir)
     validate_claims(claims)
-    rows = feature_rows(claims, as_of)
+    # Computed once into shared storage, so the output gate and the write
+    # read the same rows instead of each recomputing the aggregations.
+    rows = materialize(feature_rows(claims, as_of), "feature-rows")
     V.feature_store_gate(rows)
     write_features(rows, paths["features"])
     published = read_features(spark, paths["features"])
