@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,6 +26,16 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
 
 
+def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+    """A Parquet table, or None when nothing has been written at ``path`` yet."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 def claim_text_schema(extra: list[str] | None = None) -> T.StructType:
     """Declared all-text schema of a claim file: the 21 columns plus extras."""
     names = CLAIM_COLUMNS + list(extra or [])
