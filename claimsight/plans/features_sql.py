@@ -135,3 +135,115 @@ FROM ranked r LEFT JOIN app a USING (service_code)
 MEMBER_FEATURES_SQL = member_features_sql()
 PROVIDER_FEATURES_SQL = provider_features_sql()
 SERVICE_LINE_FEATURES_SQL = service_line_features_sql()
+
+
+def _member_sql(select: str) -> str:
+    """A projection of the member feature statement's columns."""
+    return f"SELECT {select} FROM ({member_features_sql()})"
+
+
+MEMBER_AGE_SQL = f"""
+SELECT member_id, CAST(max({age_years('member_birth_date', AS_OF)}) AS INTEGER) AS age
+FROM claim_lines GROUP BY member_id
+"""
+
+MEMBER_COST_TREND_SQL = f"""
+WITH t AS (
+  SELECT member_id,
+    CAST(sum(allowed_amount) FILTER (WHERE service_date >= DATE '{RECENT_START}') AS DECIMAL(28,2)) AS recent_allowed,
+    CAST(sum(allowed_amount) FILTER (WHERE service_date >= DATE '{PRIOR_START}' AND service_date < DATE '{RECENT_START}') AS DECIMAL(28,2)) AS prior_allowed
+  FROM claim_lines GROUP BY member_id
+)
+SELECT member_id, recent_allowed, prior_allowed,
+  CASE WHEN recent_allowed IS NOT NULL AND prior_allowed IS NOT NULL AND prior_allowed <> 0
+       THEN {round_ratio(f"{units('recent_allowed', 2)} - {units('prior_allowed', 2)}", units('prior_allowed', 2))}
+       ELSE 0.0 END AS cost_trend_12m
+FROM t
+"""
+
+MEMBER_MEDICATION_ADHERENCE_SQL = f"""
+WITH t AS (
+  SELECT member_id, CAST(coalesce(sum(days_supply) FILTER (WHERE days_supply > 0), 0) AS BIGINT) AS supplied_days
+  FROM claim_lines GROUP BY member_id
+)
+SELECT member_id, supplied_days, least({round_ratio('supplied_days', '365')}, 1.0) AS medication_adherence FROM t
+"""
+
+MEMBER_UTILIZATION_TIER_SQL = """
+WITH t AS (SELECT member_id, CAST(sum(allowed_amount) AS DECIMAL(28,2)) AS total_allowed FROM claim_lines GROUP BY member_id),
+r AS (SELECT *, rank() OVER (ORDER BY total_allowed) - 1 AS below, count(*) OVER () AS n FROM t)
+SELECT member_id, total_allowed,
+  CASE WHEN 100 * below <= 33 * (n - 1) THEN 'low' WHEN 100 * below <= 66 * (n - 1) THEN 'medium' ELSE 'high' END AS utilization_tier
+FROM r
+"""
+
+UTILIZATION_TIER_DISTRIBUTION_SQL = f"""
+SELECT utilization_tier, count(*) AS members, CAST(sum(total_allowed) AS DECIMAL(38,2)) AS total_allowed,
+  min(total_allowed) AS min_total, max(total_allowed) AS max_total
+FROM ({MEMBER_UTILIZATION_TIER_SQL}) GROUP BY utilization_tier
+"""
+
+PROVIDER_SPECIALTY_SQL = """
+WITH c AS (
+  SELECT provider_id, provider_specialty, count(*) AS n FROM claim_lines WHERE provider_specialty IS NOT NULL GROUP BY ALL
+), best AS (
+  SELECT provider_id, provider_specialty AS specialty, n AS specialty_rows FROM (
+    SELECT *, row_number() OVER (PARTITION BY provider_id ORDER BY n DESC, provider_specialty COLLATE C) AS rn FROM c
+  ) WHERE rn = 1
+)
+SELECT p.provider_id, b.specialty, CAST(coalesce(b.specialty_rows, 0) AS BIGINT) AS specialty_rows
+FROM (SELECT DISTINCT provider_id FROM claim_lines) p LEFT JOIN best b USING (provider_id)
+"""
+
+PROVIDER_MEMBER_ATTRIBUTION_SQL = """
+SELECT provider_id, CAST(count(DISTINCT member_id) AS BIGINT) AS member_attribution_count
+FROM claim_lines GROUP BY provider_id
+"""
+
+PROVIDER_COST_EFFICIENCY_SQL = f"""
+WITH agg AS (
+  SELECT provider_id, {units('sum(allowed_amount)', 2)} AS u, count(allowed_amount) AS c,
+    CAST(sum(allowed_amount) AS DOUBLE) / count(allowed_amount) AS mean_allowed
+  FROM claim_lines GROUP BY provider_id
+), r AS (
+  SELECT a.*,
+    (SELECT count(*) FROM agg b WHERE b.u * a.c < a.u * b.c) AS below,
+    (SELECT count(*) FROM agg b WHERE b.u * a.c = a.u * b.c) AS ties,
+    count(*) OVER () AS n
+  FROM agg a
+)
+SELECT provider_id, mean_allowed, {round_ratio('2 * n - 2 * below - ties - 1', '2 * n')} AS cost_efficiency_percentile FROM r
+"""
+
+PROVIDER_REFERRAL_PATTERN_SQL = """
+SELECT provider_id, CAST(count(DISTINCT referring_provider_id) AS BIGINT) AS distinct_referrers,
+  CASE WHEN count(DISTINCT referring_provider_id) >= 2 THEN 'diverse' ELSE 'concentrated' END AS referral_pattern
+FROM claim_lines GROUP BY provider_id
+"""
+
+SERVICE_CATEGORY_SQL = f"SELECT service_code, {CATEGORY_SQL} AS category FROM (SELECT DISTINCT service_code FROM claim_lines)"
+
+SERVICE_OUTLIER_FLAG_SQL = f"SELECT service_code, avg_cost, outlier_flag FROM ({service_line_features_sql()})"
+
+SERVICE_APPROPRIATENESS_SQL = f"SELECT service_code, clinical_appropriateness FROM ({service_line_features_sql()})"
+
+SERVICE_CATEGORY_SUMMARY_SQL = f"""
+WITH codes AS (
+  SELECT service_code, count(*) AS lines, sum(allowed_amount) AS allowed FROM claim_lines GROUP BY service_code
+)
+SELECT f.category, count(*) AS codes, CAST(sum(c.lines) AS BIGINT) AS claim_lines,
+  CAST(sum(c.allowed) AS DECIMAL(38,2)) AS allowed_total, count(*) FILTER (WHERE f.outlier_flag = 1) AS outlier_codes
+FROM ({service_line_features_sql()}) f JOIN codes c USING (service_code)
+GROUP BY f.category
+"""
+
+CLAIMS_ENRICHED_SQL = f"""
+SELECT claim_id, line_no, member_id, received_at,
+  {age_years('member_birth_date', AS_OF)} AS age,
+  coalesce({CHRONIC_SQL}, false) AS is_chronic,
+  coalesce({SPECIALIST_SQL}, false) AS is_specialist,
+  coalesce(place_of_service = 'ER', false) AS is_er,
+  CASE WHEN service_date >= DATE '{RECENT_START}' THEN 'recent'
+       WHEN service_date >= DATE '{PRIOR_START}' THEN 'prior' END AS period
+FROM claim_lines
+"""

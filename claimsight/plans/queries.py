@@ -116,7 +116,7 @@ def specialty_scorecard(features: DataFrame) -> DataFrame:
 
     def exact_avg(c):
         v = _as_decimal(F.col(c))
-        return (F.sum(v) / F.count(v)).cast("double")
+        return F.sum(v).cast("double") / F.count(v)
 
     return wide.groupBy("specialty").agg(
         F.count(F.lit(1)).alias("providers"),
