@@ -304,8 +304,7 @@ def claims_text_to_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     typed = I.claims_text_to_typed(rows)
     path = os.path.join(job_dir(spark, "claims_text_to_typed", data_dir), "landed")
     I.land_typed(typed, path)
-    landed = spark.read.parquet(path)
-    return landed.select(*typed.columns)
+    return I.read_landed(spark, path)
 
 
 def partner_extract_gate(spark: SparkSession, data_dir: str) -> DataFrame:

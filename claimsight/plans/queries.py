@@ -149,7 +149,7 @@ def feature_changes(store_a: DataFrame, store_b: DataFrame) -> DataFrame:
 MEMBER_SUMMARY_SQL = """
 SELECT member_id,
        CAST(sum(days_supply) AS DOUBLE) / count(days_supply) AS days_supply_avg,
-       count_if(place_of_service = 'ER') AS er_visit_count,
+       count(CASE WHEN place_of_service = 'ER' THEN 1 END) AS er_visit_count,
        max(readmission_30d) AS readmission_flag,
        CAST(sum(risk_score) AS DOUBLE) / count(risk_score) AS risk_score
 FROM {claims}
