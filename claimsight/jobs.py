@@ -21,6 +21,7 @@ from claimsight.operators import validation as V
 from claimsight.plans import features as FT
 from claimsight.plans import history as H
 from claimsight.plans import ingest as I
+from claimsight.plans import models as M
 from claimsight.plans import queries as QR
 from claimsight.plans import referrals as R
 from claimsight.plans import store as S
@@ -364,3 +365,19 @@ def referral_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def provider_referral_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.provider_referral_rank(claim_lines(spark, data_dir))
+
+
+# --------------------------------------------------------------------------
+# Models
+# --------------------------------------------------------------------------
+
+def readmission_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return M.readmission_risk_model(claim_lines(spark, data_dir), DEFAULT_AS_OF)
+
+
+def denial_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return M.denial_risk_model(claim_lines(spark, data_dir))
+
+
+def member_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return M.member_segments(claim_lines(spark, data_dir), DEFAULT_AS_OF)
