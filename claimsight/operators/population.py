@@ -31,23 +31,29 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimsight.session import materialize
+from claimsight.session import materialize_counted
 
 MAX_BUCKETS = 1024
 ROWS_PER_BUCKET = 2_000_000
 
 
-def value_ranks(entities: DataFrame, value: str, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
-    """One row per distinct non-null ``value``: ``value, below, ties, n``."""
+def value_ranks(entities: DataFrame, value: str, rows_per_bucket: int = ROWS_PER_BUCKET,
+                known_rows: int | None = None) -> DataFrame:
+    """One row per distinct non-null ``value``: ``value, below, ties, n``.
+
+    ``known_rows`` (the number of entity rows, when already known) lets small
+    inputs skip the sampling pass: they fit one bucket.
+    """
     vc = entities.where(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("ties"))
-    probe = vc.select(F.col(value).cast("double").alias("_v"))
-    probs = [i / MAX_BUCKETS for i in range(1, MAX_BUCKETS)]
-    stats = probe.agg(
-        F.count(F.lit(1)).alias("distinct_values"),
-        F.percentile_approx("_v", probs, 4 * MAX_BUCKETS).alias("cuts"),
-    ).first()
-    distinct_values = stats["distinct_values"]
-    k = max(1, min(MAX_BUCKETS, math.ceil(distinct_values / rows_per_bucket)))
+    k, stats = 1, None
+    if known_rows is None or known_rows > rows_per_bucket:
+        probe = vc.select(F.col(value).cast("double").alias("_v"))
+        probs = [i / MAX_BUCKETS for i in range(1, MAX_BUCKETS)]
+        stats = probe.agg(
+            F.count(F.lit(1)).alias("distinct_values"),
+            F.percentile_approx("_v", probs, 4 * MAX_BUCKETS).alias("cuts"),
+        ).first()
+        k = max(1, min(MAX_BUCKETS, math.ceil(stats["distinct_values"] / rows_per_bucket)))
     if k == 1 or not stats["cuts"]:
         bucketed = vc.withColumn("_bucket", F.lit(0.0))
     else:
@@ -85,9 +91,10 @@ def with_ranks(entities: DataFrame, value: str, rows_per_bucket: int = ROWS_PER_
     default it is first written to shared storage: the claims are then
     aggregated once, and a lost executor recomputes from the written table.
     """
+    known = None
     if materialize_input:
-        entities = materialize(entities, "rank-input")
-    return entities.join(value_ranks(entities, value, rows_per_bucket), value, "left")
+        entities, known = materialize_counted(entities, "rank-input")
+    return entities.join(value_ranks(entities, value, rows_per_bucket, known), value, "left")
 
 
 def at_or_below_quantile(below: Column, n: Column, pct: int) -> Column:

@@ -76,6 +76,16 @@ def _to_rows(agg: DataFrame, group_cols: list[str]) -> DataFrame:
     return out.select(*group_cols, F.col("_m.metric").alias("metric"), F.col("_m.value").alias("value"))
 
 
+def metric_aggs(df: DataFrame) -> list[Column]:
+    """Aggregate columns behind the nine metrics, to combine with other aggregates in one pass."""
+    return _metric_aggs(df)
+
+
+def metrics_from_aggregate(agg: DataFrame) -> DataFrame:
+    """The nine metric rows from a one-row frame holding :func:`metric_aggs` columns."""
+    return _to_rows(agg, [])
+
+
 def quality_metrics(df: DataFrame) -> DataFrame:
     """Nine rows ``(metric, value)`` over every row and every column of ``df``."""
     return _to_rows(df.agg(*_metric_aggs(df)), [])

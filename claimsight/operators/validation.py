@@ -127,13 +127,24 @@ def _report_from_counts(counts: DataFrame, checks: list[Check], group_cols: list
     )
 
 
-def _violation_counts(df: DataFrame, checks: list[Check], group_cols: list[str]) -> DataFrame:
+def violation_aggs(checks: list[Check]) -> list[Column]:
+    """Aggregate columns counting each check's violations (``_v1`` ...) and rows (``_rows``)."""
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for seq, chk in enumerate(checks, start=1):
         if chk.violated is None:
             aggs.append(F.when(F.count(F.lit(1)) == 0, F.lit(1)).otherwise(F.lit(0)).cast("bigint").alias(f"_v{seq}"))
         else:
             aggs.append(F.count_if(chk.violated).alias(f"_v{seq}"))
+    return aggs
+
+
+def report_from_counts(counts: DataFrame, checks: list[Check]) -> DataFrame:
+    """The report from a one-row frame holding :func:`violation_aggs` columns."""
+    return _report_from_counts(counts, checks, [])
+
+
+def _violation_counts(df: DataFrame, checks: list[Check], group_cols: list[str]) -> DataFrame:
+    aggs = violation_aggs(checks)
     if group_cols:
         return df.groupBy(*group_cols).agg(*aggs)
     return df.agg(*aggs)

@@ -95,18 +95,27 @@ def features_wide_pivot(features: DataFrame) -> DataFrame:
 
 
 def specialty_quality_ranking(features: DataFrame) -> DataFrame:
-    """Rank providers by stored quality within each stored specialty (equal scores share a rank)."""
+    """Rank providers by stored quality within each stored specialty (equal scores share a rank).
+
+    Ranks come from one row per distinct (specialty, score): a running count
+    over those rows, joined back to the providers. Stored scores have four
+    decimals, so the rows per specialty are bounded by the score range, not
+    by how many providers share a specialty.
+    """
     wide = provider_wide(features, ["specialty", "quality_score_cms"]).where(F.col("specialty").isNotNull())
     scored = wide.select("specialty", "provider_id", _as_double(F.col("quality_score_cms")).alias("quality_score_cms"))
+    per_score = scored.groupBy("specialty", "quality_score_cms").agg(F.count(F.lit(1)).alias("_n"))
     by_spec = Window.partitionBy("specialty")
-    ordered = by_spec.orderBy(F.col("quality_score_cms").desc_nulls_last())
-    return scored.select(
-        "specialty",
-        "provider_id",
-        "quality_score_cms",
-        F.rank().over(ordered).cast("int").alias("specialty_rank"),
-        F.count(F.lit(1)).over(by_spec).cast("bigint").alias("providers_in_specialty"),
+    higher = by_spec.orderBy(F.col("quality_score_cms").desc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = per_score.select(
+        F.col("specialty").alias("_spec"),
+        F.col("quality_score_cms").alias("_score"),
+        (F.coalesce(F.sum("_n").over(higher), F.lit(0)) + 1).cast("int").alias("specialty_rank"),
+        F.sum("_n").over(by_spec).cast("bigint").alias("providers_in_specialty"),
     )
+    joined = scored.join(ranks, (F.col("specialty") == F.col("_spec"))
+                         & F.col("quality_score_cms").eqNullSafe(F.col("_score")))
+    return joined.select("specialty", "provider_id", "quality_score_cms", "specialty_rank", "providers_in_specialty")
 
 
 def specialty_scorecard(features: DataFrame) -> DataFrame:

@@ -193,7 +193,11 @@ def publish_feature_store(claims: DataFrame, store_dir: str, as_of: str = DEFAUL
     """
     spark = claims.sparkSession
     paths = store_paths(store_dir)
-    validate_claims(claims)
+    V.require_columns(claims)
+    checks = V.typed_claim_checks(claims.schema)
+    # One pass over the claims yields both the validation counts and the profile.
+    profile = materialize(claims.agg(*V.violation_aggs(checks), *Q.metric_aggs(claims)), "claims-profile")
+    V.gate(V.report_from_counts(profile, checks), checks)
     # Computed once into shared storage, so the output gate and the write
     # read the same rows instead of each recomputing the aggregations.
     rows = materialize(feature_rows(claims, as_of), "feature-rows")
@@ -201,7 +205,7 @@ def publish_feature_store(claims: DataFrame, store_dir: str, as_of: str = DEFAUL
     write_features(rows, paths["features"])
     published = read_features(spark, paths["features"])
     write_lineage(lineage(published, run_timestamp), paths["lineage"])
-    write_metrics_csv(Q.quality_metrics(claims), paths["metrics"])
+    write_metrics_csv(Q.metrics_from_aggregate(profile), paths["metrics"])
     return published
 
 

@@ -85,6 +85,17 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def materialize_counted(df: DataFrame, name: str) -> tuple[DataFrame, int]:
+    """Like :func:`materialize`, also returning the row count of the written table.
+
+    The count reads only Parquet footers. (An ``Observation`` on the write
+    would avoid that small job, but it leaves the session unable to serialize
+    Spark ML models that keep a training summary.)
+    """
+    written = materialize(df, name)
+    return written, written.count()
+
+
 def table_path(folder: str, name: str) -> str:
     """Path of a named Parquet table inside a data folder."""
     return os.path.join(folder, f"{name}.parquet")
