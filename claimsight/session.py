@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -59,12 +60,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     return d
 
 
+def _local_path(uri: str) -> str:
+    """A ``file:`` URI as a plain path; any other location unchanged."""
+    if uri.startswith("file:"):
+        return urlparse(uri).path or uri[len("file:"):]
+    return uri
+
+
 def output_root(spark: SparkSession) -> str:
     """Folder for published tables."""
     d = spark.conf.get(OUTPUT_DIR_CONF, None)
     if d:
-        return d
-    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        return _local_path(d)
+    warehouse = _local_path(spark.conf.get("spark.sql.warehouse.dir"))
     return warehouse.rstrip("/") + "/claimsight"
 
 
