@@ -114,10 +114,15 @@ def adherence(supplied_days):
     return F.least(round_ratio(F.coalesce(supplied_days, F.lit(0)), F.lit(365)), F.lit(1.0))
 
 
-def member_features(claims: DataFrame, as_of: str = DEFAULT_AS_OF, aggregates: DataFrame | None = None) -> DataFrame:
-    """The ten member features, one typed row per member."""
+def member_features(claims: DataFrame, as_of: str = DEFAULT_AS_OF, aggregates: DataFrame | None = None,
+                    ranked: bool = False) -> DataFrame:
+    """The ten member features, one typed row per member.
+
+    ``aggregates`` may be given precomputed; with ``ranked`` they already
+    carry the ``below`` and ``n`` rank statistics of ``total_allowed``.
+    """
     agg = aggregates if aggregates is not None else member_aggregates(claims, as_of)
-    ranked = with_ranks(agg, "total_allowed")
+    ranked = agg if ranked else with_ranks(agg, "total_allowed")
     return ranked.select(
         "member_id",
         F.col("age").cast("int").alias("age"),

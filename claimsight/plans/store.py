@@ -122,8 +122,11 @@ def feature_ids(claims: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     return feature_rows(claims, as_of).select("entity_type", "entity_id", "feature_name", "as_of_date", "feature_id")
 
 
-def lineage(features: DataFrame, run_timestamp: str | None = None) -> DataFrame:
-    """One lineage row per feature row; one timestamp for the whole run."""
+def lineage(features: DataFrame, run_timestamp: str | None = None, keep: list[str] | None = None) -> DataFrame:
+    """One lineage row per feature row; one timestamp for the whole run.
+
+    Columns named in ``keep`` (e.g. ``as_of_date`` for partitioning) are carried along.
+    """
     ts = run_timestamp or _dt.datetime.now(_dt.timezone.utc).isoformat()
     sql = None
     for et, text in CALCULATION_SQL.items():
@@ -134,6 +137,7 @@ def lineage(features: DataFrame, run_timestamp: str | None = None) -> DataFrame:
         F.lit(DATA_SOURCE).alias("data_source"),
         sql.alias("calculation_sql"),
         F.lit(ts).alias("last_updated"),
+        *[F.col(c) for c in (keep or [])],
     )
 
 
