@@ -27,7 +27,7 @@ from claimsight.plans import referrals as R
 from claimsight.plans import store as S
 from claimsight.schema import DEFAULT_AS_OF
 from claimsight.session import output_root
-from claimsight.sources.claims import read_table
+from claimsight.sources.claims import read_claims, read_table
 
 LOOKUP_ENTITIES = [("member", "M0000000000"), ("provider", "P100000000"), ("member", "M9999999999")]
 LOOKUP_FEATURES = ["utilization_tier", "referral_pattern", "outlier_flag"]
@@ -285,6 +285,29 @@ def partner_claim_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "partner_claim_extract")
 
 
+def read_claims_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_claims(spark, os.path.join(data_dir, "claim_lines.parquet"))
+
+
+def validate_claims(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The claims checks over the landed typed claims; raises when one fails."""
+    claims = claim_lines(spark, data_dir)
+    V.require_columns(claims)
+    checks = V.typed_claim_checks(claims.schema)
+    report = V.validation_report(claims, checks)
+    V.gate(report, checks)
+    return report
+
+
+def ingest_claims(spark: SparkSession, data_dir: str) -> DataFrame:
+    return I.ingest_claims(claim_lines(spark, data_dir), job_dir(spark, "ingest_claims", data_dir))
+
+
+def features_unpivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The long feature rows as computed, before the gates and the write."""
+    return S.feature_rows(claim_lines(spark, data_dir), DEFAULT_AS_OF)
+
+
 def claims_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return I.claims_validation_report(claim_file_rows(spark, data_dir))
 
