@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from claimsight.functions import claims as C
 from claimsight.functions.numeric import exact_mean, mean_r4, round_ratio
-from claimsight.operators.mode import grouped_mode
+from claimsight.operators.mode import grouped_mode, mode_from_counts, value_counts
 from claimsight.operators.population import (
     average_rank_numerator,
     at_or_above_quantile,
@@ -263,15 +263,25 @@ def provider_referral_pattern(claims: DataFrame) -> DataFrame:
     )
 
 
-def provider_features(claims: DataFrame, aggregates: DataFrame | None = None) -> DataFrame:
-    """The eight provider features, one typed row per provider."""
+def provider_member_pairs(claims: DataFrame) -> DataFrame:
+    """Distinct (provider, member) pairs: the mergeable state behind attribution counts."""
+    return claims.select("provider_id", "member_id").where(F.col("member_id").isNotNull()).distinct()
+
+
+def provider_features(claims: DataFrame | None, aggregates: DataFrame | None = None,
+                      member_pairs: DataFrame | None = None, specialty_counts: DataFrame | None = None) -> DataFrame:
+    """The eight provider features, one typed row per provider.
+
+    The per-provider aggregates, the distinct (provider, member) pairs and the
+    specialty counts may be given precomputed (for example as running state);
+    whatever is not given is computed from ``claims``.
+    """
     agg = aggregates if aggregates is not None else provider_aggregates(claims)
     efficiency = provider_cost_efficiency(claims, agg).select("provider_id", "cost_efficiency_percentile")
-    members = (
-        claims.select("provider_id", "member_id").where(F.col("member_id").isNotNull()).distinct()
-        .groupBy("provider_id").agg(F.count(F.lit(1)).alias("member_attribution_count"))
-    )
-    modes = grouped_mode(claims, "provider_id", "provider_specialty", "specialty_rows")
+    pairs = member_pairs if member_pairs is not None else provider_member_pairs(claims)
+    members = pairs.groupBy("provider_id").agg(F.count(F.lit(1)).alias("member_attribution_count"))
+    counts = specialty_counts if specialty_counts is not None else value_counts(claims, "provider_id", "provider_specialty")
+    modes = mode_from_counts(counts, "provider_id", "provider_specialty", "specialty_rows")
     joined = (
         agg.join(efficiency, "provider_id", "left")
         .join(members, "provider_id", "left")
@@ -327,10 +337,15 @@ def service_appropriateness(claims: DataFrame) -> DataFrame:
     return codes.join(modes, "service_code", "left").select("service_code", "clinical_appropriateness")
 
 
-def service_line_features(claims: DataFrame, aggregates: DataFrame | None = None) -> DataFrame:
-    """The five service-line features, one typed row per service code."""
+def service_line_features(claims: DataFrame | None, aggregates: DataFrame | None = None,
+                          label_counts: DataFrame | None = None) -> DataFrame:
+    """The five service-line features, one typed row per service code.
+
+    Aggregates and appropriateness-label counts may be given precomputed.
+    """
     flagged = service_outlier_flag(claims, aggregates)
-    modes = grouped_mode(claims, "service_code", "clinical_appropriateness")
+    counts = label_counts if label_counts is not None else value_counts(claims, "service_code", "clinical_appropriateness")
+    modes = mode_from_counts(counts, "service_code", "clinical_appropriateness")
     joined = flagged.join(modes, "service_code", "left")
     return joined.select(
         "service_code",

@@ -213,6 +213,18 @@ def publish_feature_store(claims: DataFrame, store_dir: str, as_of: str = DEFAUL
     return published
 
 
+def publish_rows(rows: DataFrame, store_dir: str, run_timestamp: str | None = None) -> DataFrame:
+    """Gate already computed feature rows, then replace the store's features and lineage."""
+    spark = rows.sparkSession
+    paths = store_paths(store_dir)
+    rows = materialize(rows, "feature-rows")
+    V.feature_store_gate(rows)
+    write_features(rows, paths["features"])
+    published = read_features(spark, paths["features"])
+    write_lineage(lineage(published, run_timestamp), paths["lineage"])
+    return published
+
+
 # --------------------------------------------------------------------------
 # Lookups over a store
 # --------------------------------------------------------------------------

@@ -10,6 +10,9 @@ so that replaying a micro-batch after a restart gives the same output:
   replayed batch replaces what it wrote before instead of adding to it;
 * running aggregates keep their state in the checkpoint and republish the
   whole current result after each trigger.
+
+The incremental refresh of the feature store is in
+:mod:`claimsight.streaming.refresh`.
 """
 
 from __future__ import annotations
@@ -23,8 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from claimsight.operators import dedup as D
 from claimsight.plans import ingest as I
-from claimsight.plans import store as S
-from claimsight.schema import CLAIM_COLUMNS, DEFAULT_AS_OF, TYPED_CLAIM_SCHEMA
+from claimsight.schema import TYPED_CLAIM_SCHEMA
 from claimsight.sources.claims import claim_text_schema, read_if_exists
 
 CLAIM_LINE_SCHEMA = T.StructType(
@@ -250,33 +252,3 @@ def published_quality_metrics(spark: SparkSession, out_dir: str) -> DataFrame:
         F.sum("value").alias("value"))
 
 
-# --------------------------------------------------------------------------
-# Feature store refresh
-# --------------------------------------------------------------------------
-
-def feature_refresh_stream(stream: DataFrame, out_dir: str, checkpoint: str, as_of: str = DEFAULT_AS_OF,
-                           available_now: bool = True) -> StreamingQuery:
-    """Land each batch, then rebuild and republish the store over every line seen so far.
-
-    Population features (tiers, percentiles, the outlier cut-off) depend on
-    all entities, so each refresh recomputes from the landed lines; landing
-    is keyed by batch id, so a replayed batch neither loses nor doubles rows.
-    """
-    spark = stream.sparkSession
-    landed = os.path.join(out_dir, "landed")
-    store_dir = os.path.join(out_dir, "store")
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(landed))
-        seen = spark.read.parquet(landed).where(F.col("batch_id") <= batch_id).drop("batch_id")
-        S.publish_feature_store(seen, store_dir, as_of)
-
-    return _start(stream.writeStream.foreachBatch(process), checkpoint, available_now)
-
-
-def published_features(spark: SparkSession, out_dir: str) -> DataFrame:
-    return S.read_features(spark, S.store_paths(os.path.join(out_dir, "store"))["features"])
-
-
-__all__ = ["CLAIM_COLUMNS"]

@@ -9,7 +9,7 @@ from claimsight.plans import features_sql as FS
 from claimsight.plans import quality_sql as QS
 from claimsight.plans import store_sql as SS
 from compare import compare
-from conftest import data_dir, duck_for
+from datafolders import data_dir, duck_for
 
 CASES = {
     "build_feature_store": (jobs.build_feature_store, SS.FEATURE_STORE_SQL),

@@ -10,7 +10,7 @@ from claimsight.operators.graph import connected_components, pagerank
 from claimsight.plans import history as H
 from claimsight.plans import store as S
 from claimsight.sources.claims import read_table
-from conftest import data_dir
+from datafolders import data_dir
 
 
 def test_components_on_a_made_up_graph(spark):

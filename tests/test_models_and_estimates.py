@@ -13,7 +13,7 @@ from claimsight import jobs
 from claimsight.operators import quality as Q
 from claimsight.plans import features as FT
 from claimsight.plans import models as M
-from conftest import data_dir
+from datafolders import data_dir
 
 
 def _auc(df, label, score):

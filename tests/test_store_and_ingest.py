@@ -13,7 +13,7 @@ from claimsight.plans import ingest as I
 from claimsight.plans import store as S
 from claimsight.schema import CLAIM_COLUMNS
 from claimsight.sources.claims import read_claims, read_table, text_to_typed
-from conftest import data_dir
+from datafolders import data_dir
 
 
 def test_publish_round_trip(spark, out_dir):
