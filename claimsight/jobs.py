@@ -117,6 +117,10 @@ def member_utilization_tier(spark: SparkSession, data_dir: str) -> DataFrame:
     return FT.member_utilization_tier(claim_lines(spark, data_dir))
 
 
+def member_cost_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    return FT.member_cost_concentration(claim_lines(spark, data_dir))
+
+
 def utilization_tier_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return FT.utilization_tier_distribution(claim_lines(spark, data_dir))
 

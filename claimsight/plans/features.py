@@ -375,3 +375,30 @@ __all__ = [
     "claims_enriched",
     "exact_mean",
 ]
+
+
+CONCENTRATION_LEVELS = (1, 5, 10, 20, 50)
+
+
+def member_cost_concentration(claims: DataFrame, levels: tuple[int, ...] = CONCENTRATION_LEVELS) -> DataFrame:
+    """Share of all allowed cost carried by the costliest members.
+
+    For each level p, the members whose total is at or above the (100 - p)th
+    percentile of member totals (linear interpolation, ties at the cut-off
+    included): how many they are, their total, and its share of the whole.
+    """
+    ranked = with_ranks(member_totals(claims), "total_allowed")
+    tags = F.array(*[F.when(at_or_above_quantile(F.col("below"), F.col("ties"), F.col("n"), 100 - p), F.lit(p))
+                     for p in levels])
+    tagged = ranked.select("total_allowed", F.explode(F.array_compact(tags)).alias("top_pct"))
+    tops = tagged.groupBy("top_pct").agg(
+        F.count(F.lit(1)).alias("members"),
+        F.sum("total_allowed").cast("decimal(38,2)").alias("allowed_total"),
+    )
+    grand_total = ranked.agg(F.sum("total_allowed")).scalar()
+    return tops.select(
+        F.col("top_pct").cast("int").alias("top_pct"),
+        F.col("members").cast("bigint").alias("members"),
+        "allowed_total",
+        (F.col("allowed_total").cast("double") / grand_total.cast("double")).alias("share_of_total"),
+    )

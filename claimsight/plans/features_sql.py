@@ -247,3 +247,13 @@ SELECT claim_id, line_no, member_id, received_at,
        WHEN service_date >= DATE '{PRIOR_START}' THEN 'prior' END AS period
 FROM claim_lines
 """
+
+MEMBER_COST_CONCENTRATION_SQL = """
+WITH t AS (SELECT member_id, sum(allowed_amount) AS total FROM claim_lines GROUP BY member_id),
+r AS (SELECT total, (SELECT count(*) FROM t b WHERE b.total <= a.total) - 1 AS last_pos, count(*) OVER () AS n FROM t a),
+lv AS (SELECT unnest([1, 5, 10, 20, 50]) AS p)
+SELECT CAST(p AS INTEGER) AS top_pct, count(*) AS members, CAST(sum(total) AS DECIMAL(38,2)) AS allowed_total,
+  CAST(sum(total) AS DOUBLE) / CAST((SELECT sum(total) FROM t) AS DOUBLE) AS share_of_total
+FROM r JOIN lv ON 100 * last_pos >= (100 - p) * (n - 1)
+GROUP BY p
+"""

@@ -24,6 +24,7 @@ CASES = {
     "member_medication_adherence": (jobs.member_medication_adherence, FS.MEMBER_MEDICATION_ADHERENCE_SQL),
     "member_utilization_tier": (jobs.member_utilization_tier, FS.MEMBER_UTILIZATION_TIER_SQL),
     "utilization_tier_distribution": (jobs.utilization_tier_distribution, FS.UTILIZATION_TIER_DISTRIBUTION_SQL),
+    "member_cost_concentration": (jobs.member_cost_concentration, FS.MEMBER_COST_CONCENTRATION_SQL),
     "provider_specialty": (jobs.provider_specialty, FS.PROVIDER_SPECIALTY_SQL),
     "provider_member_attribution": (jobs.provider_member_attribution, FS.PROVIDER_MEMBER_ATTRIBUTION_SQL),
     "provider_cost_efficiency_percentile": (jobs.provider_cost_efficiency_percentile, FS.PROVIDER_COST_EFFICIENCY_SQL),
