@@ -233,20 +233,24 @@ def provider_specialty(claims: DataFrame) -> DataFrame:
     )
 
 
-def provider_cost_efficiency(claims: DataFrame, aggregates: DataFrame | None = None) -> DataFrame:
+def _ranked_provider_aggregates(claims: DataFrame | None, aggregates: DataFrame | None) -> DataFrame:
+    """Per-provider aggregates with the rank statistics of their exact mean cost."""
     agg = aggregates if aggregates is not None else provider_aggregates(claims)
-    means = agg.select(
-        "provider_id",
-        "allowed_sum",
-        "allowed_n",
-        exact_decimal_mean(F.col("allowed_sum"), F.col("allowed_n")).alias("_mean_exact"),
-    )
-    ranked = with_ranks(means, "_mean_exact")
+    means = agg.withColumn("_mean_exact", exact_decimal_mean(F.col("allowed_sum"), F.col("allowed_n")))
+    return with_ranks(means, "_mean_exact")
+
+
+def _efficiency(ranked: DataFrame):
     num, den = average_rank_numerator(F.col("below"), F.col("ties"), F.col("n"))
+    return round_ratio(num, den)
+
+
+def provider_cost_efficiency(claims: DataFrame, aggregates: DataFrame | None = None) -> DataFrame:
+    ranked = _ranked_provider_aggregates(claims, aggregates)
     return ranked.select(
         "provider_id",
         (F.col("allowed_sum").cast("double") / F.col("allowed_n")).alias("mean_allowed"),
-        round_ratio(num, den).alias("cost_efficiency_percentile"),
+        _efficiency(ranked).alias("cost_efficiency_percentile"),
     )
 
 
@@ -276,23 +280,20 @@ def provider_features(claims: DataFrame | None, aggregates: DataFrame | None = N
     specialty counts may be given precomputed (for example as running state);
     whatever is not given is computed from ``claims``.
     """
-    agg = aggregates if aggregates is not None else provider_aggregates(claims)
-    efficiency = provider_cost_efficiency(claims, agg).select("provider_id", "cost_efficiency_percentile")
+    # The rank input is written once; its rows carry every aggregate, so the
+    # claims are aggregated a single time.
+    ranked = _ranked_provider_aggregates(claims, aggregates)
     pairs = member_pairs if member_pairs is not None else provider_member_pairs(claims)
     members = pairs.groupBy("provider_id").agg(F.count(F.lit(1)).alias("member_attribution_count"))
     counts = specialty_counts if specialty_counts is not None else value_counts(claims, "provider_id", "provider_specialty")
     modes = mode_from_counts(counts, "provider_id", "provider_specialty", "specialty_rows")
-    joined = (
-        agg.join(efficiency, "provider_id", "left")
-        .join(members, "provider_id", "left")
-        .join(modes, "provider_id", "left")
-    )
+    joined = ranked.join(members, "provider_id", "left").join(modes, "provider_id", "left")
     return joined.select(
         "provider_id",
         F.col("provider_specialty").alias("specialty"),
         F.coalesce("member_attribution_count", F.lit(0)).cast("bigint").alias("member_attribution_count"),
         mean_r4(F.col("quality_sum"), F.col("quality_n")).alias("quality_score_cms"),
-        F.col("cost_efficiency_percentile"),
+        _efficiency(joined).alias("cost_efficiency_percentile"),
         mean_r4(F.col("readmission_sum"), F.col("readmission_n")).alias("readmission_rate"),
         mean_r4(F.col("adverse_sum"), F.col("adverse_n")).alias("adverse_event_rate"),
         F.when(F.col("ref_min") != F.col("ref_max"), "diverse").otherwise("concentrated").alias("referral_pattern"),
