@@ -89,3 +89,50 @@ def test_merge_replaces_only_merged_dates(spark, out_dir):
     rerun = store.where("as_of_date = '2026-06-01'")
     expected = S.feature_rows(fewer, "2026-06-01")
     assert rerun.exceptAll(expected).count() == 0 and expected.exceptAll(rerun).count() == 0
+
+
+def _brute_force_network(pdf):
+    nodes = sorted(set(pdf.provider_id) | set(pdf.referring_provider_id.dropna()))
+    idx = {n: i for i, n in enumerate(nodes)}
+    parent = list(range(len(nodes)))
+
+    def find(x):
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    refs = pdf.dropna(subset=["referring_provider_id"])
+    refs = refs[refs.referring_provider_id != refs.provider_id]
+    for a, b in zip(refs.referring_provider_id, refs.provider_id):
+        ra, rb = find(idx[a]), find(idx[b])
+        if ra != rb:
+            parent[max(ra, rb)] = min(ra, rb)
+    groups = {}
+    for n in nodes:
+        groups.setdefault(find(idx[n]), []).append(n)
+    comps = {x: (min(g), len(g)) for g in groups.values() for x in g}
+    w = np.zeros((len(nodes), len(nodes)))
+    for (a, b), c in refs.groupby(["referring_provider_id", "provider_id"]).size().items():
+        w[idx[a], idx[b]] += c
+    out = w.sum(1)
+    p = np.divide(w, out[:, None], out=np.zeros_like(w), where=out[:, None] > 0)
+    r = np.full(len(nodes), 1 / len(nodes))
+    for _ in range(3000):
+        r = 0.15 / len(nodes) + 0.85 * (r @ p + r[out == 0].sum() / len(nodes))
+    return comps, dict(zip(nodes, r))
+
+
+def test_referral_network_matches_brute_force_on_the_tables(spark):
+    from claimsight import jobs
+
+    for folder in ("sf0.001", "odd"):
+        path = data_dir(folder)
+        pdf = read_table(spark, path, "claim_lines").select("provider_id", "referring_provider_id").toPandas()
+        comps, ranks = _brute_force_network(pdf)
+        got = {r["provider_id"]: (r["component_id"], r["component_size"])
+               for r in jobs.referral_components(spark, path).collect()}
+        assert got == comps
+        got_rank = {r["provider_id"]: r["rank"] for r in jobs.provider_referral_rank(spark, path).collect()}
+        assert set(got_rank) == set(ranks)
+        assert max(abs(got_rank[k] - ranks[k]) for k in ranks) < 1e-9
