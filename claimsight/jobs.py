@@ -38,10 +38,12 @@ SNAPSHOT_MERGE = ["2026-06-09", "2026-06-01"]
 
 
 def claim_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed claim lines of a data folder."""
     return read_table(spark, data_dir, "claim_lines")
 
 
 def job_dir(spark: SparkSession, job: str, data_dir: str) -> str:
+    """Where a job publishes for a given input folder: one subfolder per job and input."""
     digest = hashlib.sha1(os.path.abspath(data_dir).encode("utf-8")).hexdigest()[:12]
     return os.path.join(output_root(spark), job, digest)
 
@@ -74,86 +76,107 @@ def build_feature_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lineage of the published store: source, calculation text per entity type, run time."""
     return published_store(spark, data_dir)[1]
 
 
 def validate_feature_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five output checks over the feature rows built as of the default date."""
     return V.feature_store_report(S.feature_rows(claim_lines(spark, data_dir), DEFAULT_AS_OF))
 
 
 def feature_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each feature row's stable id (SHA-256 of entity, type, name and date)."""
     return S.feature_ids(claim_lines(spark, data_dir), DEFAULT_AS_OF)
 
 
 def member_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten member features, one typed row per member."""
     return FT.member_features(claim_lines(spark, data_dir), DEFAULT_AS_OF)
 
 
 def provider_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eight provider features, one typed row per provider."""
     return FT.provider_features(claim_lines(spark, data_dir))
 
 
 def service_line_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five service-line features, one typed row per service code."""
     return FT.service_line_features(claim_lines(spark, data_dir))
 
 
 def claims_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every claim line with its age, chronic, specialist, ER and trend-period flags."""
     return FT.claims_enriched(claim_lines(spark, data_dir), DEFAULT_AS_OF)
 
 
 def member_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each member's age in whole 365.25-day years (earliest birth date wins)."""
     return FT.member_age(claim_lines(spark, data_dir), DEFAULT_AS_OF)
 
 
 def member_cost_trend_12m(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recent and prior six-month allowed cost per member and their relative change."""
     return FT.member_cost_trend(claim_lines(spark, data_dir), DEFAULT_AS_OF)
 
 
 def member_medication_adherence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Positive days supplied per member and the capped share of a year."""
     return FT.member_medication_adherence(claim_lines(spark, data_dir))
 
 
 def member_utilization_tier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each member's total allowed cost and low/medium/high tier."""
     return FT.member_utilization_tier(claim_lines(spark, data_dir))
 
 
 def member_cost_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of all allowed cost carried by the costliest members."""
     return FT.member_cost_concentration(claim_lines(spark, data_dir))
 
 
 def utilization_tier_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Members, cost and cost range per utilization tier."""
     return FT.utilization_tier_distribution(claim_lines(spark, data_dir))
 
 
 def provider_specialty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each provider's modal specialty and how many lines carry it."""
     return FT.provider_specialty(claim_lines(spark, data_dir))
 
 
 def provider_member_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct members per provider."""
     return FT.provider_member_attribution(claim_lines(spark, data_dir))
 
 
 def provider_cost_efficiency_percentile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean allowed cost per provider and one minus its average percentile rank."""
     return FT.provider_cost_efficiency(claim_lines(spark, data_dir))
 
 
 def provider_referral_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct referrers per provider and the diverse/concentrated label."""
     return FT.provider_referral_pattern(claim_lines(spark, data_dir))
 
 
 def service_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each service code's category by leading characters."""
     return FT.service_category(claim_lines(spark, data_dir))
 
 
 def service_outlier_flag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean cost per service code and whether it reaches the 0.9 quantile across codes."""
     return FT.service_outlier_flag(claim_lines(spark, data_dir)).select("service_code", "avg_cost", "outlier_flag")
 
 
 def service_appropriateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each service code's modal appropriateness label."""
     return FT.service_appropriateness(claim_lines(spark, data_dir))
 
 
 def service_category_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Codes, lines, cost and outlier codes per service category."""
     return FT.service_category_summary(claim_lines(spark, data_dir))
 
 
@@ -162,48 +185,59 @@ def service_category_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------
 
 def top_risk_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten members with the highest stored risk score."""
     return QR.top_risk_members(published_store(spark, data_dir)[0])
 
 
 def quality_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every provider's stored specialty and quality score, best first."""
     return QR.quality_leaders(published_store(spark, data_dir)[0])
 
 
 def high_cost_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Service codes stored with outlier flag 1."""
     return QR.high_cost_outliers(published_store(spark, data_dir)[0])
 
 
 def feature_census(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored rows per entity type and feature name."""
     return QR.feature_census(published_store(spark, data_dir)[0])
 
 
 def lineage_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five lineage rows with the smallest feature ids."""
     return QR.lineage_sample(published_store(spark, data_dir)[1])
 
 
 def entity_feature_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored feature of a few given entities."""
     return S.lookup_entities(published_store(spark, data_dir)[0], LOOKUP_ENTITIES)
 
 
 def feature_name_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored value of a few given features."""
     return S.lookup_features(published_store(spark, data_dir)[0], LOOKUP_FEATURES)
 
 
 def lineage_for_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One provider's stored features next to their lineage."""
     features, lineage_rows = published_store(spark, data_dir)
     rows = S.lookup_entities(features, [("provider", LINEAGE_PROVIDER)])
     return S.lineage_for(rows, lineage_rows)
 
 
 def features_wide_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored member features as one wide text row per member."""
     return QR.features_wide_pivot(published_store(spark, data_dir)[0])
 
 
 def specialty_quality_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Providers ranked by stored quality within their stored specialty."""
     return QR.specialty_quality_ranking(published_store(spark, data_dir)[0])
 
 
 def specialty_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Provider count, mean quality, denial and readmission rates, members per specialty."""
     return QR.specialty_scorecard(published_store(spark, data_dir)[0])
 
 
@@ -212,22 +246,27 @@ def specialty_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------
 
 def member_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spark SQL summary per member, unrounded and unvalidated."""
     return QR.member_summary(claim_lines(spark, data_dir))
 
 
 def provider_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spark SQL summary per provider: attribution, quality and outcome rates."""
     return QR.provider_summary(claim_lines(spark, data_dir))
 
 
 def service_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spark SQL summary per service code: lines and mean cost."""
     return QR.service_summary(claim_lines(spark, data_dir))
 
 
 def referral_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines, members and cost per referrer-to-provider pair."""
     return QR.referral_pair_counts(claim_lines(spark, data_dir))
 
 
 def claims_quality_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nine quality metrics of the landed claims, also written as CSV."""
     claims = claim_lines(spark, data_dir)
     metrics = Q.quality_metrics(claims)
     path = os.path.join(job_dir(spark, "claims_quality_metrics", data_dir), "data_quality_metrics")
@@ -236,37 +275,45 @@ def claims_quality_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_metrics_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nine quality metrics per arrival batch."""
     return Q.quality_metrics_by(claim_lines(spark, data_dir), ["source_batch"])
 
 
 def null_cells_by_column(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Null cells and their share per column."""
     return Q.null_cells_by_column(claim_lines(spark, data_dir))
 
 
 def duplicate_claim_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Claim ids on several lines, with distinct line numbers and exact repeats."""
     return Q.duplicate_claim_ids(claim_lines(spark, data_dir))
 
 
 def dedup_claim_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per delivery group, from its first arrival, with the number of copies."""
     return D.first_arrivals(claim_lines(spark, data_dir))
 
 
 def approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sketch estimates of the four distinct-count metrics."""
     return Q.approx_distinct_profile(claim_lines(spark, data_dir))
 
 
 def approx_member_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sketch estimate of distinct members per provider."""
     claims = claim_lines(spark, data_dir)
     return claims.groupBy("provider_id").agg(F.approx_count_distinct("member_id", 0.01).alias("approx_members"))
 
 
 def approx_utilization_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate 0.33 and 0.66 quantiles of member totals."""
     totals = FT.member_totals(claim_lines(spark, data_dir))
     q = F.percentile_approx(F.col("total_allowed").cast("double"), [0.33, 0.66], 10000)
     return totals.agg(q.alias("_q")).select(F.col("_q")[0].alias("q33"), F.col("_q")[1].alias("q66"))
 
 
 def approx_service_outlier_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate 0.9 quantile of code mean costs and the codes at or above it."""
     agg = FT.service_aggregates(claim_lines(spark, data_dir))
     means = agg.select((F.col("allowed_sum").cast("double") / F.col("allowed_n")).alias("m"))
     # One number from a mergeable sketch, then a second pass counts the codes at or above it.
@@ -282,14 +329,17 @@ def approx_service_outlier_cutoff(spark: SparkSession, data_dir: str) -> DataFra
 # --------------------------------------------------------------------------
 
 def claim_file_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw claim-file lines of a data folder."""
     return read_table(spark, data_dir, "claim_file_rows")
 
 
 def partner_claim_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The partner extract of a data folder."""
     return read_table(spark, data_dir, "partner_claim_extract")
 
 
 def read_claims_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Claims read from the landed Parquet table."""
     return read_claims(spark, os.path.join(data_dir, "claim_lines.parquet"))
 
 
@@ -304,6 +354,7 @@ def validate_claims(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_claims(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validated, landed and profiled claims."""
     return I.ingest_claims(claim_lines(spark, data_dir), job_dir(spark, "ingest_claims", data_dir))
 
 
@@ -313,10 +364,12 @@ def features_unpivot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def claims_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Violations per claims check over all raw lines, first failure marked."""
     return I.claims_validation_report(claim_file_rows(spark, data_dir))
 
 
 def claim_line_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw line breaking a check, with its first rule; also written to quarantine."""
     rows = claim_file_rows(spark, data_dir)
     path = os.path.join(job_dir(spark, "claim_line_violations", data_dir), "quarantine")
     I.write_line_quarantine(rows, path)
@@ -324,10 +377,12 @@ def claim_line_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_claim_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-file verdicts; accepted files landed as typed claims."""
     return I.ingest_claim_files(claim_file_rows(spark, data_dir), job_dir(spark, "ingest_claim_files", data_dir))
 
 
 def claims_text_to_typed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed rows of the accepted files, as landed."""
     rows = claim_file_rows(spark, data_dir)
     typed = I.claims_text_to_typed(rows)
     path = os.path.join(job_dir(spark, "claims_text_to_typed", data_dir), "landed")
@@ -336,6 +391,7 @@ def claims_text_to_typed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def partner_extract_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifteen checks over the partner extract; lands it when none fails."""
     extract = partner_claim_extract(spark, data_dir)
     report = I.partner_extract_gate(extract)
     if not report.where("first_failure").take(1):
@@ -344,11 +400,13 @@ def partner_extract_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_partner_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per record: valid or quarantined with its first rule; both sides written."""
     extract = partner_claim_extract(spark, data_dir)
     return I.quarantine_partner_rows(extract, job_dir(spark, "quarantine_partner_rows", data_dir))
 
 
 def partner_quality_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nine quality metrics of the raw partner extract."""
     return I.partner_quality_metrics(partner_claim_extract(spark, data_dir))
 
 
@@ -357,24 +415,29 @@ def partner_quality_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------
 
 def point_in_time_feature_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The store as of the default date from the lines known by then."""
     return H.point_in_time_feature_rows(claim_lines(spark, data_dir), DEFAULT_AS_OF)
 
 
 def feature_changes_between_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored values that differ between two as-of dates."""
     return H.feature_changes_between(claim_lines(spark, data_dir), *CHANGE_DATES)
 
 
 def utilization_tier_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Members per (tier at one date, tier at the next), each from lines known then."""
     return H.utilization_tier_transitions(claim_lines(spark, data_dir), *CHANGE_DATES)
 
 
 def feature_store_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The store for every requested as-of date and entity type, one partition per date."""
     claims = claim_lines(spark, data_dir)
     requests = read_table(spark, data_dir, "feature_requests")
     return H.backfill(claims, requests, job_dir(spark, "feature_store_backfill", data_dir))
 
 
 def feature_snapshot_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A multi-date store after merging a new date and a rerun into it."""
     claims = claim_lines(spark, data_dir)
     store_dir = job_dir(spark, "feature_snapshot_merge", data_dir)
     builder = H.MultiDateBuilder(claims)
@@ -387,10 +450,12 @@ def feature_snapshot_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------
 
 def referral_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Connected referral networks: each node's component id and size."""
     return R.referral_components(claim_lines(spark, data_dir))
 
 
 def provider_referral_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weighted PageRank of providers in the referral network."""
     return R.provider_referral_rank(claim_lines(spark, data_dir))
 
 
@@ -399,12 +464,15 @@ def provider_referral_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------
 
 def readmission_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readmission risk per member from a model trained on the other member features."""
     return M.readmission_risk_model(claim_lines(spark, data_dir), DEFAULT_AS_OF)
 
 
 def denial_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Denial risk per claim line from a model trained on line attributes."""
     return M.denial_risk_model(claim_lines(spark, data_dir))
 
 
 def member_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """K-means segment per member over standardized features."""
     return M.member_segments(claim_lines(spark, data_dir), DEFAULT_AS_OF)
