@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from claimsight.functions.text import is_iso_date, is_missing, is_plain_number, parse_iso_date_prefix
-from claimsight.schema import CLAIM_COLUMNS, DATE_COLUMNS, FEATURE_COLUMNS, KEY_COLUMNS, NUMERIC_COLUMNS
+from claimsight.schema import CLAIM_COLUMNS, FEATURE_COLUMNS, KEY_COLUMNS, NUMERIC_COLUMNS
 
 
 @dataclass(frozen=True)
@@ -240,7 +240,6 @@ def feature_store_gate(features: DataFrame) -> None:
 
 __all__ = [
     "Check",
-    "DATE_COLUMNS",
     "text_claim_checks",
     "typed_claim_checks",
     "validation_report",

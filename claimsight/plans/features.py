@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimsight.functions import claims as C
-from claimsight.functions.numeric import exact_mean, mean_r4, round_ratio
+from claimsight.functions.numeric import mean_r4, round_ratio
 from claimsight.operators.mode import grouped_mode, mode_from_counts, value_counts
 from claimsight.operators.population import (
     average_rank_numerator,
@@ -369,13 +369,6 @@ def service_category_summary(claims: DataFrame) -> DataFrame:
     )
 
 
-__all__ = [
-    "MEMBER_FEATURES",
-    "PROVIDER_FEATURES",
-    "SERVICE_FEATURES",
-    "claims_enriched",
-    "exact_mean",
-]
 
 
 CONCENTRATION_LEVELS = (1, 5, 10, 20, 50)
