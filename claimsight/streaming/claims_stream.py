@@ -104,26 +104,43 @@ def claim_file_status(spark: SparkSession, out_dir: str) -> DataFrame:
 def dedup_stream(stream: DataFrame, landing: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Append only the first arrival of each delivery group to the landing table.
 
-    Within a batch each group keeps its earliest row; a group already landed
-    by an earlier batch is dropped by a null-safe anti-join on all group
-    columns. Batches are landed under ``batch_id=<id>``, and the anti-join
-    reads only earlier batches, so a replayed batch lands the same rows again
-    in place of its previous attempt.
+    A streaming aggregation per delivery group keeps the group's earliest
+    ``(received_at, source_batch)`` in Spark's state store, so a trigger's
+    work follows the lines it brings, not everything landed before. Lines
+    arrive in ``received_at`` order, so a group reported by a trigger is new
+    exactly when its earliest arrival is later than the latest arrival
+    already landed; only those groups are appended. Each trigger lands under
+    ``batch_id=<id>`` and records its latest arrival beside it, so a
+    replayed trigger replaces its own output.
     """
     spark = stream.sparkSession
     keys = D.group_columns(stream)
+    marks = landing.rstrip("/") + "_arrivals"
+    firsts = stream.groupBy(*keys).agg(
+        F.min(F.struct("received_at", "source_batch")).alias("_first"),
+    ).select(*keys, F.col("_first.received_at").alias("received_at"),
+             F.col("_first.source_batch").alias("source_batch"))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        firsts = D.first_arrivals(batch, with_copies=False)
-        landed = read_if_exists(spark, landing)
-        if landed is not None:
-            earlier = landed.where(F.col("batch_id") < batch_id).select(*keys)
-            cond = [firsts[k].eqNullSafe(earlier[k]) for k in keys]
-            firsts = firsts.join(earlier, cond, "left_anti")
-        (firsts.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+        seen = read_if_exists(spark, marks)
+        latest = None
+        if seen is not None:
+            latest = seen.where(F.col("batch_id") < batch_id).agg(F.max("latest")).first()[0]
+        new = batch if latest is None else batch.where(F.col("received_at") > F.lit(latest))
+        (new.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(landing))
-
-    return _start(stream.writeStream.foreachBatch(process), checkpoint, available_now)
+        landed = read_if_exists(spark, landing)
+        if landed is None:
+            return
+        top = landed.where(F.col("batch_id") == batch_id).agg(F.max("received_at").alias("latest")).withColumn(
+            "batch_id", F.lit(batch_id))
+        if latest is not None:
+            top = top.select(F.greatest(F.col("latest"), F.lit(latest)).alias("latest"), "batch_id")
+        (top.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch_id").parquet(marks))
+
+    writer = firsts.writeStream.outputMode("update").foreachBatch(process)
+    return _start(writer, checkpoint, available_now)
 
 
 def landed_first_arrivals(spark: SparkSession, landing: str) -> DataFrame:
