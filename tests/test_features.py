@@ -162,3 +162,13 @@ def test_results_do_not_depend_on_partitioning(spark):
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     members, providers, codes = (df.select(c).distinct().count() for c in ("member_id", "provider_id", "service_code"))
     assert a.count() == 10 * members + 8 * providers + 5 * codes
+
+
+def test_cost_concentration_levels_and_ties(spark):
+    ladder = claims(spark, [{"member_id": f"M{i:03d}", "allowed_amount": i} for i in range(1, 101)])
+    got = {r["top_pct"]: (r["members"], r["share_of_total"]) for r in FT.member_cost_concentration(ladder).collect()}
+    assert {k: v[0] for k, v in got.items()} == {1: 1, 5: 5, 10: 10, 20: 20, 50: 50}
+    assert got[1][1] == 100 / 5050 and got[10][1] == sum(range(91, 101)) / 5050
+    same = claims(spark, [{"member_id": f"M{i}", "allowed_amount": 7} for i in range(5)])
+    got = {r["top_pct"]: (r["members"], r["share_of_total"]) for r in FT.member_cost_concentration(same).collect()}
+    assert got == {p: (5, 1.0) for p in (1, 5, 10, 20, 50)}
