@@ -40,16 +40,6 @@ def round_ratio(num: Column, den: Column, digits: int = 4) -> Column:
     return (q.cast("decimal(38,0)") / scale).cast("double")
 
 
-def exact_mean(col: Column) -> Column:
-    """Unrounded mean of an exact column: exact sum over non-null count."""
-    return F.sum(col).cast("double") / F.count(col)
-
-
 def mean_r4(sum_col: Column, count_col: Column) -> Column:
     """Mean from an exact sum and a count, rounded half to even at 4 places."""
     return round_ratio(sum_col, count_col, 4)
-
-
-def round4_double(x: Column) -> Column:
-    """Half-to-even rounding of a double at four places."""
-    return F.rint(x * F.lit(1e4)) / F.lit(1e4)

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from claimsight.schema import MISSING_TOKENS
 
 # A plain decimal number: optional minus, digits, optional fraction.
-PLAIN_NUMBER = r"^-?[0-9]+(\.[0-9]+)?$"
-ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+PLAIN_NUMBER = r"^-?[0-9]+(\.[0-9]+)?\z"
+ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # ISO date optionally followed by a time of day after a space or 'T'.
 ISO_DATE_MAYBE_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T].*)?$"
 
@@ -51,6 +51,20 @@ def is_plain_number(x: Column) -> Column:
     return (~is_missing(x)) & x.rlike(PLAIN_NUMBER)
 
 
+def is_negative_number(x: Column) -> Column:
+    """True for a plain decimal number below zero, however small or long."""
+    return is_plain_number(x) & x.startswith("-") & x.rlike("[1-9]")
+
+
+def same_number(x: Column, y: Column) -> Column:
+    """Whether two plain decimal texts name the same number."""
+    def bare(t: Column) -> Column:
+        t = F.regexp_replace(t, r"^(-?)0+(?=[0-9])", "$1")
+        t = F.regexp_replace(t, r"(\.[0-9]*?)0+\z", "$1")
+        return F.regexp_replace(F.regexp_replace(t, r"\.\z", ""), r"^-0\z", "0")
+    return bare(x) == bare(y)
+
+
 def parse_iso_date(x: Column) -> Column:
     """Parse ``yyyy-MM-dd`` naming a real calendar day; null otherwise."""
     parsed = F.try_to_timestamp(x, F.lit("yyyy-MM-dd")).cast("date")

@@ -26,7 +26,7 @@ from claimsight.plans import queries as QR
 from claimsight.plans import referrals as R
 from claimsight.plans import store as S
 from claimsight.schema import DEFAULT_AS_OF
-from claimsight.session import output_root
+from claimsight.session import output_root, publish_table
 from claimsight.sources.claims import read_claims, read_table
 
 LOOKUP_ENTITIES = [("member", "M0000000000"), ("provider", "P100000000"), ("member", "M9999999999")]
@@ -48,18 +48,24 @@ def job_dir(spark: SparkSession, job: str, data_dir: str) -> str:
     return os.path.join(output_root(spark), job, digest)
 
 
-_published: dict[tuple[str, str, str], str] = {}
+_published: dict[tuple, dict[str, str]] = {}
+
+
+def _input_files(claims: DataFrame) -> int:
+    """A number that changes when the files under a table do; reads no column."""
+    file = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    return claims.select(file.alias("file")).distinct().agg(F.sum(F.col("file").cast("decimal(38,0)"))).first()[0]
 
 
 def published_store(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> tuple[DataFrame, DataFrame]:
-    """The store built from ``claim_lines`` as of a date, publishing it once per application."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), as_of)
-    store_dir = _published.get(key)
-    if store_dir is None:
+    """The store built from ``claim_lines`` as of a date; built once per application while the claims stay the same."""
+    claims = claim_lines(spark, data_dir)
+    key = (spark.sparkContext.applicationId, data_dir, as_of, _input_files(claims))
+    if key not in _published:
         store_dir = job_dir(spark, f"feature_store-{as_of}", data_dir)
-        S.publish_feature_store(claim_lines(spark, data_dir), store_dir, as_of)
-        _published[key] = store_dir
-    paths = S.store_paths(store_dir)
+        S.publish_feature_store(claims, store_dir, as_of)
+        _published[key] = S.published_paths(spark, store_dir)
+    paths = _published[key]
     return S.read_features(spark, paths["features"]), S.read_lineage(spark, paths["lineage"])
 
 
@@ -70,9 +76,7 @@ def published_store(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_
 def build_feature_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate claim lines, build all 23 features, publish features, lineage and metrics."""
     store_dir = job_dir(spark, f"feature_store-{DEFAULT_AS_OF}", data_dir)
-    published = S.publish_feature_store(claim_lines(spark, data_dir), store_dir, DEFAULT_AS_OF)
-    _published[(spark.sparkContext.applicationId, os.path.abspath(data_dir), DEFAULT_AS_OF)] = store_dir
-    return published
+    return S.publish_feature_store(claim_lines(spark, data_dir), store_dir, DEFAULT_AS_OF)
 
 
 def feature_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -384,10 +388,8 @@ def ingest_claim_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def claims_text_to_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed rows of the accepted files, as landed."""
     rows = claim_file_rows(spark, data_dir)
-    typed = I.claims_text_to_typed(rows)
     path = os.path.join(job_dir(spark, "claims_text_to_typed", data_dir), "landed")
-    I.land_typed(typed, path)
-    return I.read_landed(spark, path)
+    return publish_table(I.claims_text_to_typed(rows), path)
 
 
 def partner_extract_gate(spark: SparkSession, data_dir: str) -> DataFrame:

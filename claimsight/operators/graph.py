@@ -11,10 +11,12 @@ or a convergence number per round.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimsight.session import materialize
+from claimsight.session import LoopTable, materialize
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -43,19 +45,23 @@ def _canonical(edges: DataFrame) -> DataFrame:
     return edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def _signature(edges: DataFrame) -> tuple:
+    """Number of edges and an order-free sum of their hashes."""
+    return tuple(edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``node, component_id, component_size`` with the smallest node id naming each component.
 
     ``nodes`` has a column ``node``; ``edges`` has ``a`` and ``b`` (undirected,
-    self-edges ignored).
+    self-edges ignored). Rounds go on until no edge changes.
     """
-    current = materialize(_canonical(edges.where(F.col("a") != F.col("b"))), "cc-edges")
-    for _ in range(max_rounds):
-        nxt = materialize(_canonical(_small_star(_large_star(current))), "cc-edges")
-        changed = nxt.exceptAll(current).limit(1).count() + current.exceptAll(nxt).limit(1).count()
-        current = nxt
-        if changed == 0:
-            break
+    table = LoopTable(nodes.sparkSession, "cc-edges")
+    current = table.write(_canonical(edges.where(F.col("a") != F.col("b"))))
+    before, now = None, _signature(current)
+    while now != before:
+        current = table.write(_canonical(_small_star(_large_star(current))))
+        before, now = now, _signature(current)
     # Every edge now links a node to its component minimum.
     labels = _both_ways(current).groupBy("a").agg(F.min("b").alias("m"))
     labelled = nodes.join(labels, nodes["node"] == labels["a"], "left").select(
@@ -68,13 +74,13 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     )
 
 
-def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
-             max_iter: int = 200) -> DataFrame:
+def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-10) -> DataFrame:
     """Weighted PageRank with uniform teleport and dangling mass spread evenly.
 
     ``nodes`` has ``node``; ``edges`` has ``src``, ``dst`` and ``w`` (positive
     weights, no self-edges). Iterates until the L1 change of one step is
-    below ``tol``. Returns ``node, rank`` with ranks summing to one.
+    below ``tol``; each step shrinks that change by ``damping`` at least, so a
+    run that needs more steps than that allows is an error. Returns ``node, rank`` with ranks summing to one.
     """
     nodes = materialize(nodes.select("node").distinct(), "pr-nodes")
     n = nodes.count()
@@ -84,8 +90,9 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
     )
     has_out = links.select(F.col("src").alias("node")).distinct()
     dangling = materialize(nodes.join(has_out, "node", "left_anti"), "pr-dangling")
-    ranks = materialize(nodes.select("node", F.lit(1.0 / n).alias("rank")), "pr-ranks")
-    for _ in range(max_iter):
+    table = LoopTable(nodes.sparkSession, "pr-ranks")
+    ranks = table.write(nodes.select("node", F.lit(1.0 / n).alias("rank")))
+    for _ in range(math.ceil(math.log(tol / 2) / math.log(damping)) + 2):
         dangling_mass = dangling.join(ranks, "node").agg(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
         contrib = ranks.join(links, ranks["node"] == links["src"]).groupBy("dst").agg(
             F.sum(F.col("rank") * F.col("p")).alias("_in")
@@ -100,9 +107,9 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
                 .alias("rank"),
             )
         )
-        new = materialize(new, "pr-ranks")
+        new = table.write(new)
         delta = new.agg(F.sum(F.abs(F.col("rank") - F.col("_old")))).first()[0]
         ranks = new.select("node", "rank")
         if delta < tol:
-            break
-    return ranks
+            return ranks
+    raise RuntimeError(f"ranks still change by {delta} after as many steps as {tol} should take")

@@ -14,9 +14,9 @@ How the statistics are computed at scale:
 1. Entities are reduced to one row per distinct value with its multiplicity,
    so a value shared by millions of entities is a single row.
 2. One pass draws approximate quantiles of the distinct values and splits
-   them into order-preserving buckets of bounded size (``Bucketizer`` does a
-   binary search per row, JVM-side).
-3. Bucket totals (one row per bucket, at most ``MAX_BUCKETS``) are
+   them into order-preserving buckets, as many as there are shuffle partitions
+   (``Bucketizer`` does a binary search per row, JVM-side).
+3. Bucket totals (one row per bucket) are
    prefix-summed and broadcast; a running sum partitioned by bucket gives
    the rank inside each bucket.
 
@@ -31,41 +31,20 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimsight.session import materialize_counted
+from claimsight.session import materialize
 
-MAX_BUCKETS = 1024
-ROWS_PER_BUCKET = 2_000_000
-
-
-def value_ranks(entities: DataFrame, value: str, rows_per_bucket: int = ROWS_PER_BUCKET,
-                known_rows: int | None = None) -> DataFrame:
-    """One row per distinct non-null ``value``: ``value, below, ties, n``.
-
-    ``known_rows`` (the number of entity rows, when already known) lets small
-    inputs skip the sampling pass: they fit one bucket.
-    """
+def value_ranks(entities: DataFrame, value: str) -> DataFrame:
+    """One row per distinct non-null ``value``: ``value, below, ties, n``."""
     vc = entities.where(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("ties"))
-    k, stats = 1, None
-    if known_rows is None or known_rows > rows_per_bucket:
-        probe = vc.select(F.col(value).cast("double").alias("_v"))
-        probs = [i / MAX_BUCKETS for i in range(1, MAX_BUCKETS)]
-        stats = probe.agg(
-            F.count(F.lit(1)).alias("distinct_values"),
-            F.percentile_approx("_v", probs, 4 * MAX_BUCKETS).alias("cuts"),
-        ).first()
-        k = max(1, min(MAX_BUCKETS, math.ceil(stats["distinct_values"] / rows_per_bucket)))
-    if k == 1 or not stats["cuts"]:
-        bucketed = vc.withColumn("_bucket", F.lit(0.0))
-    else:
-        step = MAX_BUCKETS / k
-        cuts = sorted({stats["cuts"][int(round(i * step)) - 1] for i in range(1, k)})
-        cuts = [c for c in cuts if math.isfinite(c)]
-        splits = [-math.inf] + cuts + [math.inf]
-        bucketizer = Bucketizer(splits=splits, inputCol="_v", outputCol="_bucket", handleInvalid="keep")
-        bucketed = bucketizer.transform(vc.withColumn("_v", F.col(value).cast("double"))).drop("_v")
+    buckets = max(2, int(entities.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    as_double = F.col(value).cast("double")
+    cuts = vc.agg(F.percentile_approx(as_double, [i / buckets for i in range(1, buckets)], 10 * buckets)).first()[0]
+    cuts = sorted({c for c in cuts or [] if math.isfinite(c)}) or [0.0]
+    bucketizer = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol="_v", outputCol="_bucket", handleInvalid="keep")
+    bucketed = bucketizer.transform(vc.withColumn("_v", as_double)).drop("_v")
 
     totals = bucketed.groupBy("_bucket").agg(F.sum("ties").alias("_bucket_n"))
-    # At most MAX_BUCKETS rows: the prefix sum over them is tiny.
+    # As many rows as shuffle partitions: the prefix sum over them is tiny.
     prefix = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     everything = Window.partitionBy()
     totals = totals.select(
@@ -83,18 +62,16 @@ def value_ranks(entities: DataFrame, value: str, rows_per_bucket: int = ROWS_PER
     )
 
 
-def with_ranks(entities: DataFrame, value: str, rows_per_bucket: int = ROWS_PER_BUCKET,
-               materialize_input: bool = True) -> DataFrame:
+def with_ranks(entities: DataFrame, value: str, materialize_input: bool = True) -> DataFrame:
     """Attach ``below, ties, n`` of ``value`` to every entity row.
 
     The entity table is read twice (a sampling pass, then the ranking), so by
     default it is first written to shared storage: the claims are then
     aggregated once, and a lost executor recomputes from the written table.
     """
-    known = None
     if materialize_input:
-        entities, known = materialize_counted(entities, "rank-input")
-    return entities.join(value_ranks(entities, value, rows_per_bucket, known), value, "left")
+        entities = materialize(entities, "rank-input")
+    return entities.join(value_ranks(entities, value), value, "left")
 
 
 def at_or_below_quantile(below: Column, n: Column, pct: int) -> Column:
@@ -119,31 +96,3 @@ def utilization_tier(below: Column, n: Column, low_pct: int = 33, high_pct: int
 def average_rank_numerator(below: Column, ties: Column, n: Column) -> tuple[Column, Column]:
     """``1 - average_rank / n`` as an exact fraction ``(num, den)``."""
     return (n * 2 - below * 2 - ties - 1), (n * 2)
-
-
-def interpolated_quantile(values: DataFrame, value: str, pct: int) -> DataFrame:
-    """Exact linearly interpolated quantile of ``value`` as a one-row frame ``q``.
-
-    Uses the rank table, so only the (at most two) distinct values around the
-    target position are brought together.
-    """
-    ranks = value_ranks(values, value)
-    pos_num = (F.col("n") - 1) * pct  # position * 100
-    lo = F.floor(pos_num / 100)
-    first = F.col("below")
-    last = F.col("below") + F.col("ties") - 1
-    # Rows whose position range holds floor(pos) or floor(pos) + 1.
-    marked = ranks.select(
-        F.col(value).cast("double").alias("v"),
-        first.alias("first"), last.alias("last"), lo.alias("lo"),
-        (pos_num - lo * 100).alias("frac100"),
-    ).where(((F.col("first") <= F.col("lo")) & (F.col("last") >= F.col("lo")))
-            | ((F.col("first") <= F.col("lo") + 1) & (F.col("last") >= F.col("lo") + 1)))
-    agg = marked.agg(
-        F.min_by("v", F.col("first")).alias("x_lo"),
-        F.max_by("v", F.col("first")).alias("x_hi"),
-        F.max("frac100").alias("frac100"),
-    )
-    return agg.select(
-        (F.col("x_lo") + (F.col("x_hi") - F.col("x_lo")) * F.col("frac100") / 100).alias("q")
-    )

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from claimsight.functions.text import is_iso_date, is_missing, is_plain_number, parse_iso_date_prefix
+from claimsight.functions.text import is_iso_date, is_missing, is_negative_number, is_plain_number, parse_iso_date_prefix
 from claimsight.schema import CLAIM_COLUMNS, FEATURE_COLUMNS, KEY_COLUMNS, NUMERIC_COLUMNS
 
 
@@ -54,8 +54,7 @@ def text_claim_checks() -> list[Check]:
         return ~is_plain_number(F.col(c))
 
     def negative_amount():
-        a = F.col("allowed_amount")
-        return is_plain_number(a) & F.coalesce(a.try_cast(T.DecimalType(38, 10)) < 0, F.lit(False))
+        return is_negative_number(F.col("allowed_amount"))
 
     return _claim_checks(key_missing, dates_invalid, number_invalid, negative_amount)
 

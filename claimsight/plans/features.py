@@ -11,7 +11,7 @@ Doubles are rounded half to even at four places from exact values.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimsight.functions import claims as C
@@ -209,9 +209,19 @@ def provider_aggregates(claims: DataFrame) -> DataFrame:
     )
 
 
-def exact_decimal_mean(total, count):
-    """Exact-enough decimal mean for ordering: equal means compare equal."""
-    return F.try_divide(total, count.cast("decimal(20,0)"))
+def exact_decimal_mean(total: str, count: str) -> Column:
+    """The mean to 20 decimals by long division, null without rows; for ordering.
+
+    Means of up to ten billion rows each differ within these digits unless
+    they are equal.
+    """
+    n = f"cast({count} as decimal(20,0))"
+    first = f"(abs({total}) % {n}) * 10000000000"
+    second = f"({first} % {n}) * 10000000000"
+    digits = lambda left: F.lpad(F.expr(f"({left}) div {n}").cast("string"), 10, "0")
+    text = F.concat(F.when(F.expr(f"{total} < 0"), "-").otherwise(""), F.expr(f"abs({total}) div {n}").cast("string"),
+                    F.lit("."), digits(first), digits(second))
+    return F.when(F.expr(f"{count} > 0"), text.cast("decimal(38,20)"))
 
 
 def provider_member_attribution(claims: DataFrame) -> DataFrame:
@@ -236,7 +246,7 @@ def provider_specialty(claims: DataFrame) -> DataFrame:
 def _ranked_provider_aggregates(claims: DataFrame | None, aggregates: DataFrame | None) -> DataFrame:
     """Per-provider aggregates with the rank statistics of their exact mean cost."""
     agg = aggregates if aggregates is not None else provider_aggregates(claims)
-    means = agg.withColumn("_mean_exact", exact_decimal_mean(F.col("allowed_sum"), F.col("allowed_n")))
+    means = agg.withColumn("_mean_exact", exact_decimal_mean("allowed_sum", "allowed_n"))
     return with_ranks(means, "_mean_exact")
 
 
@@ -315,7 +325,7 @@ def service_aggregates(claims: DataFrame) -> DataFrame:
 
 def service_outlier_flag(claims: DataFrame, aggregates: DataFrame | None = None, pct: int = 90) -> DataFrame:
     agg = aggregates if aggregates is not None else service_aggregates(claims)
-    means = agg.withColumn("_mean_exact", exact_decimal_mean(F.col("allowed_sum"), F.col("allowed_n")))
+    means = agg.withColumn("_mean_exact", exact_decimal_mean("allowed_sum", "allowed_n"))
     ranked = with_ranks(means, "_mean_exact")
     flag = at_or_above_quantile(F.col("below"), F.col("ties"), F.col("n"), pct)
     return ranked.select(

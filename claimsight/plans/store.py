@@ -21,7 +21,7 @@ from claimsight.functions.text import double_text, feature_id, int_text
 from claimsight.operators import quality as Q
 from claimsight.operators import validation as V
 from claimsight.plans import features as FT
-from claimsight.session import materialize
+from claimsight.session import materialize, new_version, publish_version, published_version
 from claimsight.schema import DEFAULT_AS_OF, ENTITY_TYPES, FEATURE_COLUMNS, FEATURE_SCHEMA, LINEAGE_COLUMNS
 
 # Lineage text: the calculation of each entity type's features, as Spark SQL
@@ -153,6 +153,11 @@ def store_paths(store_dir: str) -> dict[str, str]:
     }
 
 
+def published_paths(spark: SparkSession, store_dir: str) -> dict[str, str]:
+    """The tables of the latest published version of a store."""
+    return store_paths(published_version(spark, store_dir))
+
+
 def validate_claims(claims: DataFrame) -> DataFrame:
     """Gate typed claims: raises ``ValueError`` for the first failing check."""
     V.require_columns(claims)
@@ -192,37 +197,30 @@ def publish_feature_store(claims: DataFrame, store_dir: str, as_of: str = DEFAUL
                           run_timestamp: str | None = None) -> DataFrame:
     """The main job: validate, build, validate, write features, lineage and metrics.
 
-    Returns the published feature rows as read back from the store. Nothing
-    is written when either gate fails.
+    Every run writes a version of its own, which readers see only once it is
+    complete and has passed both gates. Returns its feature rows as read back.
     """
-    spark = claims.sparkSession
-    paths = store_paths(store_dir)
     V.require_columns(claims)
     checks = V.typed_claim_checks(claims.schema)
     # One pass over the claims yields both the validation counts and the profile.
     profile = materialize(claims.agg(*V.violation_aggs(checks), *Q.metric_aggs(claims)), "claims-profile")
     V.gate(V.report_from_counts(profile, checks), checks)
-    # Computed once into shared storage, so the output gate and the write
-    # read the same rows instead of each recomputing the aggregations.
-    rows = materialize(feature_rows(claims, as_of), "feature-rows")
-    V.feature_store_gate(rows)
-    write_features(rows, paths["features"])
-    published = read_features(spark, paths["features"])
-    write_lineage(lineage(published, run_timestamp), paths["lineage"])
-    write_metrics_csv(Q.metrics_from_aggregate(profile), paths["metrics"])
-    return published
-
-
-def publish_rows(rows: DataFrame, store_dir: str, run_timestamp: str | None = None) -> DataFrame:
-    """Gate already computed feature rows, then replace the store's features and lineage."""
-    spark = rows.sparkSession
-    paths = store_paths(store_dir)
-    rows = materialize(rows, "feature-rows")
-    V.feature_store_gate(rows)
+    return publish_rows(feature_rows(claims, as_of), store_dir, run_timestamp, Q.metrics_from_aggregate(profile))
+
+
+def publish_rows(rows: DataFrame, store_dir: str, run_timestamp: str | None = None,
+                 metrics: DataFrame | None = None) -> DataFrame:
+    """Write feature rows as a new version, gate what was written, add lineage and metrics, then publish it."""
+    spark, version = rows.sparkSession, new_version(store_dir)
+    paths = store_paths(version)
     write_features(rows, paths["features"])
-    published = read_features(spark, paths["features"])
-    write_lineage(lineage(published, run_timestamp), paths["lineage"])
-    return published
+    written = read_features(spark, paths["features"])
+    V.feature_store_gate(written)
+    write_lineage(lineage(written, run_timestamp), paths["lineage"])
+    if metrics is not None:
+        write_metrics_csv(metrics, paths["metrics"])
+    publish_version(spark, store_dir, version)
+    return written
 
 
 # --------------------------------------------------------------------------

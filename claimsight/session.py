@@ -12,11 +12,12 @@ Library code never sets either folder on a session that already has one.
 
 from __future__ import annotations
 
-import os
+import time
 import uuid
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 OUTPUT_DIR_CONF = "spark.claimsight.output.dir"
 
@@ -93,17 +94,45 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def materialize_counted(df: DataFrame, name: str) -> tuple[DataFrame, int]:
-    """Like :func:`materialize`, also returning the row count of the written table.
+class LoopTable:
+    """The latest table of an iterative job; each write removes the one that this object wrote before."""
 
-    The count reads only Parquet footers. (An ``Observation`` on the write
-    would avoid that small job, but it leaves the session unable to serialize
-    Spark ML models that keep a training summary.)
-    """
-    written = materialize(df, name)
-    return written, written.count()
+    def __init__(self, spark: SparkSession, name: str):
+        self._spark, self._name, self._path = spark, name, None
+
+    def write(self, df: DataFrame) -> DataFrame:
+        before, self._path = self._path, scratch_path(self._spark, self._name)
+        df.write.parquet(self._path)
+        if before:
+            folder = self._spark._jvm.org.apache.hadoop.fs.Path(before)
+            folder.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(folder, True)
+        return self._spark.read.parquet(self._path)
+
+
+# --------------------------------------------------------------------------
+# Versions: a published table is never overwritten, so readers can hold it
+# --------------------------------------------------------------------------
+
+def new_version(folder: str) -> str:
+    """Where to write the next version of what ``folder`` publishes."""
+    return f"{folder.rstrip('/')}/versions/{uuid.uuid4().hex}"
+
+
+def publish_version(spark: SparkSession, folder: str, version: str) -> None:
+    """Make a finished version the one that readers get from now on; older ones stay for whoever reads them."""
+    row = spark.range(1).select(F.lit(version).alias("version"), F.lit(time.time_ns()).alias("published_at"))
+    row.write.mode("append").parquet(f"{folder.rstrip('/')}/published")
+
+
+def published_version(spark: SparkSession, folder: str) -> str:
+    """The folder of the latest published version."""
+    log = spark.read.parquet(f"{folder.rstrip('/')}/published")
+    return log.agg(F.max_by("version", "published_at")).first()[0]
 
 
-def table_path(folder: str, name: str) -> str:
-    """Path of a named Parquet table inside a data folder."""
-    return os.path.join(folder, f"{name}.parquet")
+def publish_table(df: DataFrame, folder: str) -> DataFrame:
+    """Write ``df`` as the next version of a single table, publish it and read it back."""
+    version = new_version(folder)
+    df.write.parquet(version)
+    publish_version(df.sparkSession, folder, version)
+    return df.sparkSession.read.parquet(version)

@@ -11,11 +11,11 @@ from __future__ import annotations
 import os
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from claimsight.functions.text import clean_text, parse_iso_date, parse_iso_date_prefix
+from claimsight.functions.text import clean_text, is_plain_number, parse_iso_date, parse_iso_date_prefix, same_number
 from claimsight.schema import CLAIM_COLUMNS, CLAIM_TYPES
 
 SUPPORTED_SUFFIXES = (".csv", ".parquet", ".pq")
@@ -67,9 +67,12 @@ def read_claims(spark: SparkSession, path: str) -> DataFrame:
     raise ValueError(f"Unsupported claims format for {path}; expected one of {', '.join(SUPPORTED_SUFFIXES)}")
 
 
-def _exact_number(text, target: T.DataType):
-    """Cast plain decimal text exactly, through a wide decimal ('140' is 140.00)."""
-    return text.try_cast(T.DecimalType(38, 10)).try_cast(target)
+def _exact_number(name: str, text: Column, target: T.DataType) -> Column:
+    """Plain decimal text as ``target`` ('140' is 140.00); fails when the type can't hold the number exactly."""
+    typed = text.try_cast(T.DecimalType(38, 10)).try_cast(target)
+    exact = F.coalesce(same_number(text, typed.cast("string")), F.lit(False))
+    lost = F.raise_error(F.concat(F.lit(f"{name} can't hold the number "), text, F.lit(f" exactly as {target.simpleString()}")))
+    return F.when(~is_plain_number(text), typed).when(exact | text.isNull(), typed).otherwise(lost.cast(target))
 
 
 def text_to_typed(df: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -77,7 +80,8 @@ def text_to_typed(df: DataFrame, keep: list[str] | None = None) -> DataFrame:
 
     Missing-value tokens become null in every column, text columns keep their
     text exactly, dates must be ``yyyy-MM-dd`` naming a real day, and numbers
-    are cast exactly (``140`` is ``140.00``). Columns in ``keep`` are carried
+    are cast exactly (``140`` is ``140.00``); a number that its type would
+    change or lose, such as ``30.5`` days, fails the job with its name. Columns in ``keep`` are carried
     through unchanged in front.
     """
     cols = [F.col(c) for c in (keep or [])]
@@ -87,7 +91,7 @@ def text_to_typed(df: DataFrame, keep: list[str] | None = None) -> DataFrame:
         if isinstance(target, T.DateType):
             cols.append(parse_iso_date(raw).alias(name))
         elif isinstance(target, (T.DecimalType, T.IntegerType)):
-            cols.append(_exact_number(raw, target).alias(name))
+            cols.append(_exact_number(name, raw, target).alias(name))
         else:
             cols.append(raw.alias(name))
     return df.select(*cols)

@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -27,7 +27,8 @@ from pyspark.sql.streaming import StreamingQuery
 from claimsight.operators import dedup as D
 from claimsight.plans import ingest as I
 from claimsight.schema import TYPED_CLAIM_SCHEMA
-from claimsight.sources.claims import claim_text_schema, read_if_exists
+from claimsight.session import publish_table, published_version
+from claimsight.sources.claims import claim_text_schema
 
 CLAIM_LINE_SCHEMA = T.StructType(
     TYPED_CLAIM_SCHEMA.fields
@@ -49,17 +50,23 @@ def read_claim_line_stream(spark: SparkSession, path: str, max_files_per_trigger
     return reader.parquet(path)
 
 
-def read_claim_file_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Claim CSV files arriving under ``path``: header, declared all-text schema, file name attached."""
+def read_claim_file_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
+                           named_by_folder: bool = False) -> DataFrame:
+    """Claim CSV files arriving under ``path``: header, declared all-text schema, file name attached.
+
+    With ``named_by_folder``, a delivery is a folder ``source_file=<name>``
+    and takes its name from it.
+    """
     reader = (
-        spark.readStream.schema(claim_text_schema(["remarks"]))
+        spark.readStream.schema(claim_text_schema(["remarks"] + ["source_file"] * named_by_folder))
         .option("header", True)
         .option("multiLine", True)
         .option("escape", '"')
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.csv(path).withColumn("source_file", F.col("_metadata.file_name"))
+    rows = reader.csv(path)
+    return rows if named_by_folder else rows.withColumn("source_file", F.col("_metadata.file_name"))
 
 
 def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
@@ -76,25 +83,23 @@ def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
 def ingest_claim_file_stream(stream: DataFrame, out_dir: str, checkpoint: str,
                              available_now: bool = True) -> StreamingQuery:
     """Judge each arriving file whole; land accepted files, record every file's status."""
-    paths = I.ingest_paths(out_dir)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.drop("remarks").persist()
+        # A file with quoted line ends is read by one task, in order; the header is line 1.
+        numbered = batch.drop("remarks").withColumn("_row", F.monotonically_increasing_id()).persist()
+        rows = numbered.withColumn("file_line", F.col("_row") - F.min("_row").over(Window.partitionBy("source_file")) + 2)
         verdicts = I.file_verdicts(rows).persist()
         landed = verdicts.where(F.col("status") == "landed").select("source_file")
-        typed = I.text_to_typed(rows.join(landed, "source_file", "left_semi"), ["source_file"])
-        I.land_typed(typed, paths["landed"])
-        (verdicts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("source_file").parquet(paths["status"]))
+        typed = I.text_to_typed(rows.join(landed, "source_file", "left_semi"), I.FILE_KEYS)
+        I.land_files(typed, verdicts, out_dir, f"batch-{batch_id}")
         verdicts.unpersist()
-        rows.unpersist()
+        numbered.unpersist()
 
     return _start(stream.writeStream.foreachBatch(process), checkpoint, available_now)
 
 
 def claim_file_status(spark: SparkSession, out_dir: str) -> DataFrame:
-    status = spark.read.parquet(I.ingest_paths(out_dir)["status"])
-    return status.select("source_file", "rows", "status", "error")
+    return I.file_status(spark, out_dir).drop("run")
 
 
 # --------------------------------------------------------------------------
@@ -106,38 +111,23 @@ def dedup_stream(stream: DataFrame, landing: str, checkpoint: str, available_now
 
     A streaming aggregation per delivery group keeps the group's earliest
     ``(received_at, source_batch)`` in Spark's state store, so a trigger's
-    work follows the lines it brings, not everything landed before. Lines
-    arrive in ``received_at`` order, so a group reported by a trigger is new
-    exactly when its earliest arrival is later than the latest arrival
-    already landed; only those groups are appended. Each trigger lands under
-    ``batch_id=<id>`` and records its latest arrival beside it, so a
-    replayed trigger replaces its own output.
+    work follows the lines it brings, not everything landed before. The state
+    also keeps the first and last trigger time of each group: they are equal
+    only in the trigger that brings the group for the first time, whatever
+    order lines arrive in, and only then is it appended. Each trigger lands
+    under ``batch_id=<id>`` and keeps its time when replayed, so a replayed
+    trigger replaces its own output.
     """
-    spark = stream.sparkSession
     keys = D.group_columns(stream)
-    marks = landing.rstrip("/") + "_arrivals"
-    firsts = stream.groupBy(*keys).agg(
+    firsts = stream.withColumn("_trigger", F.current_timestamp()).groupBy(*keys).agg(
         F.min(F.struct("received_at", "source_batch")).alias("_first"),
-    ).select(*keys, F.col("_first.received_at").alias("received_at"),
-             F.col("_first.source_batch").alias("source_batch"))
+        F.min("_trigger").alias("_since"), F.max("_trigger").alias("_last"),
+    )
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        seen = read_if_exists(spark, marks)
-        latest = None
-        if seen is not None:
-            latest = seen.where(F.col("batch_id") < batch_id).agg(F.max("latest")).first()[0]
-        new = batch if latest is None else batch.where(F.col("received_at") > F.lit(latest))
-        (new.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(landing))
-        landed = read_if_exists(spark, landing)
-        if landed is None:
-            return
-        top = landed.where(F.col("batch_id") == batch_id).agg(F.max("received_at").alias("latest")).withColumn(
-            "batch_id", F.lit(batch_id))
-        if latest is not None:
-            top = top.select(F.greatest(F.col("latest"), F.lit(latest)).alias("latest"), "batch_id")
-        (top.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(marks))
+        new = batch.where(F.col("_since") == F.col("_last")).select(
+            *keys, "_first.received_at", "_first.source_batch", F.lit(batch_id).alias("batch_id"))
+        (new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(landing))
 
     writer = firsts.writeStream.outputMode("update").foreachBatch(process)
     return _start(writer, checkpoint, available_now)
@@ -173,7 +163,7 @@ def late_claims_stream(stream: DataFrame, alerts: str, checkpoint: str, availabl
 
 def _publish_complete(agg: DataFrame, published: str, checkpoint: str, available_now: bool) -> StreamingQuery:
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(published)
+        publish_table(batch, published)
 
     writer = agg.writeStream.outputMode("complete").foreachBatch(process)
     return _start(writer, checkpoint, available_now)
@@ -247,8 +237,8 @@ def published_quality_metrics(spark: SparkSession, out_dir: str) -> DataFrame:
     Both inputs are tiny (one row and four rows); they are unpivoted into
     metric parts and summed per metric, so no join is needed.
     """
-    c = spark.read.parquet(os.path.join(out_dir, "counters"))
-    d = spark.read.parquet(os.path.join(out_dir, "distinct"))
+    c = spark.read.parquet(published_version(spark, os.path.join(out_dir, "counters")))
+    d = spark.read.parquet(published_version(spark, os.path.join(out_dir, "distinct")))
     counter_parts = {
         "row_count": F.col("row_count"),
         "null_cell_count": F.col("null_cell_count"),

@@ -164,4 +164,4 @@ def feature_refresh_stream(stream: DataFrame, out_dir: str, checkpoint: str, as_
 
 
 def published_features(spark: SparkSession, out_dir: str) -> DataFrame:
-    return S.read_features(spark, S.store_paths(os.path.join(out_dir, "store"))["features"])
+    return S.read_features(spark, S.published_paths(spark, os.path.join(out_dir, "store"))["features"])

@@ -142,7 +142,7 @@ def test_rank_statistics_match_brute_force_across_many_buckets(spark):
     rng = random.Random(7)
     values = [rng.choice([0, 0, 0, 1, 2, 3, 5, 8]) + rng.randint(0, 40) * 10 for _ in range(700)] + [None] * 5
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "id int, v long")
-    got = {r["v"]: (r["below"], r["ties"], r["n"]) for r in value_ranks(df, "v", rows_per_bucket=7).collect()}
+    got = {r["v"]: (r["below"], r["ties"], r["n"]) for r in value_ranks(df, "v").collect()}
     present = [v for v in values if v is not None]
     exp = {v: (sum(x < v for x in present), present.count(v), len(present)) for v in set(present)}
     assert got == exp

@@ -74,7 +74,11 @@ def test_backfill_restricts_types_and_skips_completed_dates(spark, out_dir):
     again = H.backfill(lines, requests, out_dir)
     assert again.count() == got.count()
     log = spark.read.parquet(H.multi_date_paths(out_dir)["log"])
-    assert log.count() == 2
+    assert log.count() == 5  # one entry per date and type: the second run built nothing
+    more = spark.createDataFrame([(5, "2026-02-01", None)], requests.schema)
+    assert H.backfill(lines, more, out_dir).count() == 41
+    grown = lines.unionByName(claims(spark, [{"member_id": "M3"}]))
+    assert H.backfill(grown, more, out_dir).where("entity_type = 'member'").count() == 30
 
 
 def test_merge_replaces_only_merged_dates(spark, out_dir):

@@ -23,7 +23,7 @@ def test_publish_round_trip(spark, out_dir):
     assert published.count() == 10 * members + 8 * providers + 5 * codes
     assert published.select("feature_id").distinct().count() == published.count()
     assert dict(published.dtypes) == {c: "string" for c in S.FEATURE_COLUMNS}
-    lineage = S.read_lineage(spark, S.store_paths(out_dir)["lineage"])
+    lineage = S.read_lineage(spark, S.published_paths(spark, out_dir)["lineage"])
     assert lineage.count() == published.count()
     assert lineage.join(published, "feature_id", "left_anti").count() == 0
     assert lineage.select("last_updated").distinct().collect()[0][0] == "2026-06-10T00:00:00+00:00"
@@ -31,14 +31,14 @@ def test_publish_round_trip(spark, out_dir):
         F.count_distinct("calculation_sql").alias("n")).collect()
     assert {r["n"] for r in sql_per_type} == {1}
     assert lineage.select("calculation_sql").distinct().count() == 3
-    metrics = spark.read.option("header", True).csv(S.store_paths(out_dir)["metrics"])
+    metrics = spark.read.option("header", True).csv(S.published_paths(spark, out_dir)["metrics"])
     assert metrics.count() == 9
 
 
 def test_lookups_prune_partitions_and_push_filters(spark, out_dir):
     lines = read_table(spark, data_dir("sf0.001"), "claim_lines")
     S.publish_feature_store(lines, out_dir)
-    features = S.read_features(spark, S.store_paths(out_dir)["features"])
+    features = S.read_features(spark, S.published_paths(spark, out_dir)["features"])
     plan = S.lookup_entities(features, [("provider", "P100000000")])._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "entity_type" in plan and "PushedFilters" in plan
     plan = S.lookup_features(features, ["outlier_flag"])._jdf.queryExecution().executedPlan().toString()
@@ -80,9 +80,9 @@ def test_ingest_lands_accepted_files_once(spark, out_dir):
     landed_files = {r["source_file"] for r in status.where("status = 'landed'").collect()}
     rejected = status.where("status = 'rejected'").collect()
     assert all(r["error"] for r in rejected)
-    landed = I.read_landed(spark, I.ingest_paths(out_dir)["landed"])
+    landed = I.read_landed(spark, out_dir)
     expected = rows.where(F.col("source_file").isin(*landed_files)).count()
     assert landed.count() == expected
     I.ingest_claim_files(rows, out_dir)
-    assert I.read_landed(spark, I.ingest_paths(out_dir)["landed"]).count() == expected
+    assert I.read_landed(spark, out_dir).count() == expected
     assert landed.where(F.col("source_file").isin(*[r["source_file"] for r in rejected])).count() == 0
