@@ -56,15 +56,6 @@ def is_negative_number(x: Column) -> Column:
     return is_plain_number(x) & x.startswith("-") & x.rlike("[1-9]")
 
 
-def same_number(x: Column, y: Column) -> Column:
-    """Whether two plain decimal texts name the same number."""
-    def bare(t: Column) -> Column:
-        t = F.regexp_replace(t, r"^(-?)0+(?=[0-9])", "$1")
-        t = F.regexp_replace(t, r"(\.[0-9]*?)0+\z", "$1")
-        return F.regexp_replace(F.regexp_replace(t, r"\.\z", ""), r"^-0\z", "0")
-    return bare(x) == bare(y)
-
-
 def parse_iso_date(x: Column) -> Column:
     """Parse ``yyyy-MM-dd`` naming a real calendar day; null otherwise."""
     parsed = F.try_to_timestamp(x, F.lit("yyyy-MM-dd")).cast("date")

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from claimsight.functions.text import clean_text, is_plain_number, parse_iso_date, parse_iso_date_prefix, same_number
+from claimsight.functions.text import clean_text, is_plain_number, parse_iso_date, parse_iso_date_prefix
 from claimsight.schema import CLAIM_COLUMNS, CLAIM_TYPES
 
 SUPPORTED_SUFFIXES = (".csv", ".parquet", ".pq")
@@ -69,10 +69,11 @@ def read_claims(spark: SparkSession, path: str) -> DataFrame:
 
 def _exact_number(name: str, text: Column, target: T.DataType) -> Column:
     """Plain decimal text as ``target`` ('140' is 140.00); fails when the type can't hold the number exactly."""
-    typed = text.try_cast(T.DecimalType(38, 10)).try_cast(target)
-    exact = F.coalesce(same_number(text, typed.cast("string")), F.lit(False))
+    wide = text.try_cast(T.DecimalType(38, 18))
+    typed = wide.try_cast(target)
+    exact = F.coalesce(typed == wide, F.lit(False)) & ~text.rlike(r"\.[0-9]{18}[0-9]*[1-9]")
     lost = F.raise_error(F.concat(F.lit(f"{name} can't hold the number "), text, F.lit(f" exactly as {target.simpleString()}")))
-    return F.when(~is_plain_number(text), typed).when(exact | text.isNull(), typed).otherwise(lost.cast(target))
+    return F.when(is_plain_number(text) & ~exact, lost.cast(target)).otherwise(typed)
 
 
 def text_to_typed(df: DataFrame, keep: list[str] | None = None) -> DataFrame:
