@@ -10,6 +10,7 @@ word.
 from __future__ import annotations
 
 import math
+from array import array
 from typing import NamedTuple
 from zlib import crc32
 
@@ -39,7 +40,7 @@ def _ngrams(word: str) -> list[int]:
     return [crc32(data[i:i + n]) % FEATURES for n in SIZES for i in range(len(data) - n + 1)] or [crc32(data) % FEATURES]
 
 
-def fit(texts: list[str | None], toxic: list[int], steps: int = 150, penalty: float = 1e-4) -> Model:
+def fit(texts: list[str | None], toxic: list[int], steps: int = 80, penalty: float = 1e-4) -> Model:
     """Fit on whole texts and their 0/1 labels. Without both labels every score is the share of toxic texts."""
     y = np.array(toxic, dtype=np.float64)
     prior = (y.sum() + 0.5) / (len(y) + 1)
@@ -49,13 +50,18 @@ def fit(texts: list[str | None], toxic: list[int], steps: int = 150, penalty: fl
     docs = [[index.setdefault(w, len(index)) for w in set((t or "").lower().split())] for t in texts]
     doc_of = np.repeat(np.arange(len(docs)), [len(d) for d in docs])
     word_of = np.array([w for d in docs for w in d], dtype=np.int64)
-    grams = [_ngrams(w) for w in index]
-    owner = np.repeat(np.arange(len(grams)), [len(g) for g in grams])
-    gram = np.array([g for gs in grams for g in gs], dtype=np.int64)
+    flat, sizes = array("i"), array("i")
+    for word in index:
+        grams = _ngrams(word)
+        flat.extend(grams)
+        sizes.append(len(grams))
+    gram, words = np.frombuffer(flat, np.int32), len(index)
+    owner = np.repeat(np.arange(words, dtype=np.int32), sizes)
+    del index
 
     spread = lambda per_word: np.bincount(gram, per_word[owner], FEATURES)
-    per_text = lambda per_gram: np.bincount(doc_of, np.bincount(owner, per_gram[gram], len(grams))[word_of], len(docs))
-    count = lambda side: spread(np.bincount(word_of, side[doc_of], len(grams))) + 1
+    per_text = lambda per_gram: np.bincount(doc_of, np.bincount(owner, per_gram[gram], words)[word_of], len(docs))
+    count = lambda side: spread(np.bincount(word_of, side[doc_of], words)) + 1
     yes, no = count(y), count(1 - y)
     ratio = np.log((yes / yes.sum()) / (no / no.sum()))
 
@@ -66,7 +72,7 @@ def fit(texts: list[str | None], toxic: list[int], steps: int = 150, penalty: fl
     for step in range(1, steps + 1):
         score = per_text(weights * ratio) / size + intercept
         miss = 1 / (1 + np.exp(-np.clip(score, -30, 30))) - y
-        slope = np.append(spread(np.bincount(word_of, miss[doc_of], len(grams))) * ratio / size / len(y) + penalty * weights,
+        slope = np.append(spread(np.bincount(word_of, miss[doc_of], words)) * ratio / size / len(y) + penalty * weights,
                           miss.mean())
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
         move = 0.05 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
@@ -74,9 +80,14 @@ def fit(texts: list[str | None], toxic: list[int], steps: int = 150, penalty: fl
     return Model(weights * ratio / size, float(intercept))
 
 
-def train(labelled: DataFrame, sample: int = 4000) -> Model:
-    """A model from ``doc_id, text, toxic``; at most ``sample`` labelled texts are read, chosen by a hash of ``doc_id``."""
-    rows = bounded_sample(labelled.where(F.col("toxic").isin(0, 1)).select("doc_id", "text", "toxic"), "doc_id", sample).toArrow()
+def train(documents: DataFrame, labels: DataFrame, sample: int = 2500) -> Model:
+    """A model from ``documents`` (``doc_id, text``) and ``labels`` (``doc_id, toxic``).
+
+    At most ``sample`` labels are used, chosen by a hash of ``doc_id`` before
+    any text is read.
+    """
+    chosen = bounded_sample(labels.where(F.col("toxic").isin(0, 1)).select("doc_id", "toxic"), "doc_id", sample)
+    rows = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic").toArrow()
     return fit(rows["text"].to_pylist(), rows["toxic"].to_pylist())
 
 
@@ -106,6 +117,6 @@ def score_documents(documents: DataFrame, labels: DataFrame, held_out: Column) -
     ``labels`` has ``doc_id, toxic``; rows where ``held_out`` is true teach the
     model nothing.
     """
-    model = train(documents.where(~held_out).select("doc_id", "text").join(labels.select("doc_id", "toxic"), "doc_id"))
+    model = train(documents, labels.where(~held_out))
     scored = documents.select("doc_id", held_out.alias("held_out"), toxicity("text", model, documents).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
