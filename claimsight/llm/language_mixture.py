@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from claimsight.llm.texts import BoundedCache, text_function
 
 FEATURES = 2**16
-SIZES = (1, 2, 3, 4)
+SIZE = 3
 UNKNOWN = "und"
 _LETTER = re.compile(r"[^\W\d_]")
 
@@ -38,8 +38,9 @@ class Model(NamedTuple):
 
 
 def _ngrams(word: str) -> list[int]:
-    marked = f"<{word}>"
-    return [crc32(marked[i:i + n].encode("utf-8", "replace")) % FEATURES for n in SIZES for i in range(len(marked) - n + 1)]
+    """Hashed byte trigrams of a lower-cased word with its edges marked."""
+    marked = f"<{word}>".encode("utf-8", "replace")
+    return [crc32(marked[i:i + SIZE]) % FEATURES for i in range(len(marked) - SIZE + 1)]
 
 
 def fit(texts: list[str | None], languages: list[str]) -> Model:
