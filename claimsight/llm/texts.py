@@ -32,14 +32,18 @@ def bounded_sample(rows: DataFrame, key: str, limit: int) -> DataFrame:
 
 
 class BoundedCache(dict):
-    """Remembers what ``make`` returned for a word; starts afresh after ``size`` words."""
+    """Remembers what ``make`` returned for the words used lately: from ``size`` to twice as many."""
 
-    def __init__(self, make: Callable[[str], object], size: int = 500_000):
+    def __init__(self, make: Callable[[str], object], size: int = 400_000):
         super().__init__()
-        self._make, self._size = make, size
+        self._make, self._size, self._older = make, size, {}
 
     def __missing__(self, word):
+        value = self._older.get(word)
+        if value is None:
+            value = self._make(word)
         if len(self) >= self._size:
+            self._older = dict(self)
             self.clear()
-        self[word] = value = self._make(word)
+        self[word] = value
         return value

@@ -31,7 +31,7 @@ class TextEncoder:
         self._words = BoundedCache(self._encode_spaced if self._keeps_spaces else self._encode)
 
     def _encode(self, text: str) -> bytes:
-        ids = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+        ids = self._tokenizer.encode(text, add_special_tokens=False).ids
         return np.array(ids, dtype="<u4").tobytes()
 
     def _encode_spaced(self, word: str) -> bytes:
