@@ -93,10 +93,16 @@ def mixture(log_likelihood: np.ndarray, penalty: float) -> dict[int, float]:
     return chosen
 
 
+def has_letter(text: Column | str) -> Column:
+    """Whether a text has a letter of any script; false for null."""
+    return text_function(pa.bool_(), lambda: lambda t: bool(t and _LETTER.search(t)))(text)
+
+
 def languages_of(text: Column | str, model: Model, documents: DataFrame, penalty: float = 3.0) -> Column:
     """``(lang, share, languages)`` of a whole text: its main language, that one's proportion, and all of them.
 
-    Texts that are null or have no letter are ``und`` with share 0. Equal
+    Texts that are null or have no letter are ``und`` with share 0, and so is
+    every text if the model knows no language. Equal
     proportions go to the language first in the alphabet. ``documents`` is the
     DataFrame to be scored; its session carries the model to the tasks.
     """

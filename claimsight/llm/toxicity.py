@@ -33,6 +33,11 @@ class Model(NamedTuple):
     weights: np.ndarray
     intercept: float
 
+    @property
+    def informed(self) -> bool:
+        """Whether any wording changes a score; if not, every text has the base rate."""
+        return bool(self.weights.any())
+
 
 def _ngrams(word: str) -> list[int]:
     """Hashed character n-grams of a lower-cased word with its edges marked."""
@@ -111,6 +116,11 @@ def toxicity(text: Column | str, model: Model, documents: DataFrame) -> Column:
     return text_function(pa.float64(), start)(text)
 
 
+def is_toxic(score: Column, model: Model) -> Column:
+    """Whether a score counts as toxic. A model that could not learn what toxic texts look like finds none."""
+    return (score >= THRESHOLD) & F.lit(model.informed)
+
+
 def score_documents(documents: DataFrame, labels: DataFrame, held_out: Column) -> DataFrame:
     """``doc_id, held_out, score, predicted`` for every document.
 
@@ -119,4 +129,4 @@ def score_documents(documents: DataFrame, labels: DataFrame, held_out: Column) -
     """
     model = train(documents, labels.where(~held_out))
     scored = documents.select("doc_id", held_out.alias("held_out"), toxicity("text", model, documents).alias("score"))
-    return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
+    return scored.withColumn("predicted", is_toxic(F.col("score"), model).cast("int"))

@@ -16,15 +16,18 @@ from claimsight.session import materialize
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in which no language can be found: those without a single letter."""
-    found = language_mixture.languages_of("text", language_mixture.train(docs), docs)
+    model = language_mixture.train(docs)
+    if not model.languages:
+        return docs.where(language_mixture.has_letter("text"))
+    found = language_mixture.languages_of("text", model, docs)
     return docs.where(found["lang"] != language_mixture.UNKNOWN)
 
 
 def toxicity_filter(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that score as toxic, by a model fitted to the labelled ones."""
+    """Drop documents that score as toxic, by a model fitted to the labelled ones; none if these don't show both kinds."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", "toxic")
     model = toxicity.train(docs, labels)
-    return docs.where(toxicity.toxicity("text", model, docs) < toxicity.THRESHOLD)
+    return docs.where(~toxicity.is_toxic(toxicity.toxicity("text", model, docs), model))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
