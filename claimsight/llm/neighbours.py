@@ -41,6 +41,7 @@ def _quantised(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray,
 def tile_nearest(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, candidates: np.ndarray, k: int):
     """Per query its ``k`` nearest of the candidates: ``(row, ids, scores)``, ties to the smaller id.
 
+    An id that several candidates share counts once, with its best score.
     |q·c − q̂·ĉ| ≤ |q̂||c−ĉ| + |q−q̂||c| for the rounded q̂ and ĉ, and |q̂| ≤ |q| + |q−q̂|.
     """
     q8, q_scale, q_size, q_rest = _quantised(queries)
@@ -48,18 +49,26 @@ def tile_nearest(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, ca
     # float32 holds these integer sums exactly up to 1,040 dimensions.
     kind = np.float32 if queries.shape[1] <= 1040 else np.float64
     turned = c8.T.astype(kind)
+    by_id = np.argsort(ids, kind="stable")
+    starts = np.flatnonzero(np.diff(ids[by_id], prepend=ids[by_id[0]] - 1))
+    repeated = len(starts) < len(ids)
     for low in range(0, len(queries), ROWS_AT_ONCE):
         rows = slice(low, low + ROWS_AT_ONCE)
         near = (q8[rows].astype(kind) @ turned) * (q_scale[rows, None] * c_scale)
         slack = ((q_size[rows] + q_rest[rows])[:, None] * c_rest + q_rest[rows, None] * c_size) * (1 + 1e-9)
         own = query_ids[rows, None] == ids
         least = np.where(own, -np.inf, near - slack)
+        if repeated:
+            least = np.maximum.reduceat(least[:, by_id], starts, axis=1)
         bar = np.partition(least, -k, axis=1)[:, -k, None] if least.shape[1] > k else -np.inf
         row, column = np.nonzero(~(near + slack < bar) & ~own)
         score = np.zeros(len(row))
         for d in range(queries.shape[1]):
             score += queries[row + low, d] * candidates[column, d]
         order = np.lexsort((ids[column], -score, row))
+        if repeated:
+            pairs = np.stack([row[order], ids[column[order]]])
+            order = order[np.sort(np.unique(pairs, axis=1, return_index=True)[1])]
         row, column, score = row[order], column[order], score[order]
         first = np.searchsorted(row, np.arange(len(near) + 1))
         for i, (a, b) in enumerate(zip(first, first[1:])):

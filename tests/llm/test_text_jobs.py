@@ -70,6 +70,24 @@ def test_neighbours_equal_brute_force(spark):
     assert set(got.query_id) == set(range(0, 300, 20))
 
 
+def test_repeated_ids_leave_room_for_other_neighbours(spark):
+    dice = np.random.default_rng(4)
+    vectors = dice.standard_normal((200, 8)).round(1)
+    ids = np.arange(200)
+    ids[100:160] = 100 + ids[100:160] % 2  # two ids of thirty rows each
+    vectors[100:160] = vectors[0] * 3 + vectors[100:160] / 10  # nearer to the first query than all others
+    rows = [(int(i), v.tolist()) for i, v in zip(ids, vectors)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = neighbours.nearest_neighbours(table, table.where("vec_id in (0, 40)"), k=20).toPandas()
+    for q in (0, 40):
+        best = {}
+        for i, s in zip(ids.tolist(), np.sum([vectors[:, d] * vectors[q, d] for d in range(8)], axis=0)):
+            best[i] = max(s, best.get(i, -np.inf))
+        order = sorted((i for i in best if i != q), key=lambda i: (-best[i], i))[:20]
+        mine = got[got.query_id == q].sort_values("rank")
+        assert mine.vec_id.tolist() == order and mine.score.tolist() == [best[i] for i in order]
+
+
 @pytest.mark.parametrize("name, end", [(BYTE_TOKENIZER, 2), (WORD_TOKENIZER, 1)])
 def test_token_files_and_packing_hold_every_id(spark, tmp_path, name, end):
     whole = Tokenizer.from_file(tokenizer_file(name))
