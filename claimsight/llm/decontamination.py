@@ -11,12 +11,14 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimsight.llm.texts import text_function
+from claimsight.session import materialize
 
 WINDOW = 10
 #: Benchmark text that one search holds in memory; larger benchmarks are searched in several passes.
@@ -109,20 +111,22 @@ def contaminated(text: str, found: list) -> Column:
     return F.greatest(F.lit(False), *[F.size(_search(text, shared)["hits"]) > 0 for shared in found])
 
 
-def find_benchmark(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
+def find_benchmark(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW,
+                   max_bytes: int = MAX_BENCHMARK_BYTES) -> DataFrame:
     """``doc_id, n_words, hits, items``: positions of words inside benchmark passages, and the items they are from.
 
-    One row per document of ``doc_id, text``; null texts have no words.
+    One row per row of ``doc_id, text``, also where ids repeat or are null; null
+    texts have no words.
     """
-    searched = [documents.select("doc_id", _search("text", shared).alias("f")).select("doc_id", "f.*")
-                for shared in passages(benchmark, window)]
-    if len(searched) == 1:
-        return searched[0]
-    together = searched[0]
-    for more in searched[1:]:
-        together = together.unionByName(more)
+    found = passages(benchmark, window, max_bytes)
+    search = lambda rows, shared, *key: rows.select(*key, _search("text", shared).alias("f")).select(*key, "f.*")
+    if len(found) == 1:
+        return search(documents, found[0], "doc_id")
+    # Written once, so that every pass sees the same row numbers.
+    numbered = materialize(documents.select("doc_id", "text", F.monotonically_increasing_id().alias("row")), "numbered-documents")
+    together = reduce(DataFrame.unionByName, [search(numbered, shared, "row", "doc_id") for shared in found])
     merged = lambda name: F.array_sort(F.array_distinct(F.flatten(F.collect_list(name)))).alias(name)
-    return together.groupBy("doc_id").agg(F.max("n_words").alias("n_words"), merged("hits"), merged("items"))
+    return together.groupBy("row", "doc_id").agg(F.max("n_words").alias("n_words"), merged("hits"), merged("items")).drop("row")
 
 
 def contamination_report(documents: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -143,6 +143,10 @@ def test_benchmark_passages_equal_brute_force(spark):
     got = decontamination.find_benchmark(documents(spark, texts), bench).orderBy("doc_id").collect()
     assert [(r["n_words"], r["hits"], r["items"]) for r in got] == expected
     assert len(decontamination.passages(bench, max_bytes=100)) > 1  # a large benchmark takes several passes
+    ids = [None, None, 7, 7]
+    repeated = spark.createDataFrame([(ids[i % 4], t) for i, t in enumerate(texts)], "doc_id long, text string")
+    once, often = (decontamination.find_benchmark(repeated, bench, max_bytes=n).collect() for n in (10**6, 100))
+    assert len(once) == len(texts) and sorted(map(str, once)) == sorted(map(str, often))
 
 
 def test_toxic_words_are_learnt(spark):
