@@ -23,6 +23,7 @@ from claimsight.llm.texts import BoundedCache, bounded_sample, text_function
 
 FEATURES = 2**18
 SIZES = (3, 4, 5)
+GRAMS_AT_ONCE = 2**21
 #: A text counts as toxic from this score on.
 THRESHOLD = 0.3
 
@@ -45,11 +46,11 @@ def _ngrams(word: str) -> list[int]:
     return [crc32(data[i:i + n]) % FEATURES for n in SIZES for i in range(len(data) - n + 1)] or [crc32(data) % FEATURES]
 
 
-def fit(texts: list[str | None], toxic: list[int], steps: int = 80, penalty: float = 1e-4) -> Model:
+def fit(texts: list[str | None], toxic: list[int], steps: int = 150, penalty: float = 1e-4) -> Model:
     """Fit on whole texts and their 0/1 labels. Without both labels every score is the share of toxic texts."""
     y = np.array(toxic, dtype=np.float64)
     prior = (y.sum() + 0.5) / (len(y) + 1)
-    if not 0 < y.sum() < len(y):
+    if not 0 < y.sum() < len(y) or not any(t and t.strip() for t in texts):
         return Model(np.zeros(FEATURES), math.log(prior / (1 - prior)))
     index: dict[str, int] = {}
     docs = [[index.setdefault(w, len(index)) for w in set((t or "").lower().split())] for t in texts]
@@ -64,8 +65,11 @@ def fit(texts: list[str | None], toxic: list[int], steps: int = 80, penalty: flo
     owner = np.repeat(np.arange(words, dtype=np.int32), sizes)
     del index
 
-    spread = lambda per_word: np.bincount(gram, per_word[owner], FEATURES)
-    per_text = lambda per_gram: np.bincount(doc_of, np.bincount(owner, per_gram[gram], words)[word_of], len(docs))
+    # In parts, as the values of all n-grams at once would take several times the room of the n-grams.
+    parts = [slice(i, i + GRAMS_AT_ONCE) for i in range(0, len(gram), GRAMS_AT_ONCE)]
+    spread = lambda per_word: sum(np.bincount(gram[p], per_word[owner[p]], FEATURES) for p in parts)
+    per_word = lambda per_gram: sum(np.bincount(owner[p], per_gram[gram[p]], words) for p in parts)
+    per_text = lambda per_gram: np.bincount(doc_of, per_word(per_gram)[word_of], len(docs))
     count = lambda side: spread(np.bincount(word_of, side[doc_of], words)) + 1
     yes, no = count(y), count(1 - y)
     ratio = np.log((yes / yes.sum()) / (no / no.sum()))
@@ -85,7 +89,7 @@ def fit(texts: list[str | None], toxic: list[int], steps: int = 80, penalty: flo
     return Model(weights * ratio / size, float(intercept))
 
 
-def train(documents: DataFrame, labels: DataFrame, sample: int = 2500) -> Model:
+def train(documents: DataFrame, labels: DataFrame, sample: int = 4000) -> Model:
     """A model from ``documents`` (``doc_id, text``) and ``labels`` (``doc_id, toxic``).
 
     At most ``sample`` labels are used, chosen by a hash of ``doc_id`` before

@@ -159,6 +159,17 @@ def test_toxic_words_are_learnt(spark):
     assert toxicity.score_documents(docs, labels.limit(0), F.lit(False)).where("score is null").count() == 0
 
 
+def test_toxic_words_of_all_labelled_texts_are_learnt(spark):
+    rank = F.xxhash64(F.col("id").cast("string"))
+    order = [r[0] for r in spark.range(4000).orderBy(rank, "id").collect()]
+    texts = {i: "quiet river" + (" garbagehead" if n >= 2500 and n % 2 else " filthmouth" if n % 2 else "") for n, i in enumerate(order)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    labels = spark.createDataFrame([(i, n % 2) for n, i in enumerate(order)], "doc_id long, toxic int")
+    rare = spark.createDataFrame([("garbagehead",)], "text string")
+    model = toxicity.train(docs, labels)
+    assert rare.select(toxicity.toxicity("text", model, rare)).first()[0] > 0.9
+
+
 def test_languages_of_plain_and_mixed_texts(spark):
     other = [w[::-1] + "ü" for w in WORDS]
     foreign = lambda n: " ".join(DICE.choice(other) for _ in range(n))
