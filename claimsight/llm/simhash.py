@@ -110,13 +110,8 @@ def fingerprint_links(fingerprints: DataFrame, radius: int = 2) -> DataFrame:
     return shards.mapInArrow(link, "a bigint, b bigint")
 
 
-def near_duplicates(documents: DataFrame, shingle_words: int = 3, radius: int = 2) -> DataFrame:
-    """``doc_id, fingerprint, component_id`` for every document of ``doc_id, text``.
-
-    Documents whose fingerprints differ in at most ``radius`` bits are linked,
-    texts without words among them; ``component_id`` is the smallest ``doc_id``
-    that links lead to, the document itself included.
-    """
+def _classes(documents: DataFrame, shingle_words: int, radius: int) -> tuple[DataFrame, DataFrame]:
+    """``doc_id, fingerprint`` of every document, and ``known, component_id`` of every distinct fingerprint."""
     prints = materialize(documents.select("doc_id", fingerprint("text", shingle_words).alias("fingerprint")), "fingerprints")
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_doc")), "distinct-fingerprints")
     links = materialize(fingerprint_links(distinct, radius).distinct(), "fingerprint-links")
@@ -125,7 +120,25 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 3, radius: int =
         F.col("node").alias("fingerprint"), F.col("component_id").alias("class"))
     smallest = joined.join(distinct, "fingerprint").groupBy("class").agg(F.min("first_doc").alias("component_id"))
     classes = joined.join(smallest, "class").select("fingerprint", "component_id")
-    classes = distinct.join(classes, "fingerprint", "left").select(
+    return prints, distinct.join(classes, "fingerprint", "left").select(
         F.col("fingerprint").alias("known"), F.coalesce("component_id", "first_doc").alias("component_id"))
+
+
+def near_duplicates(documents: DataFrame, shingle_words: int = 3, radius: int = 2) -> DataFrame:
+    """``doc_id, fingerprint, component_id`` for every document of ``doc_id, text``.
+
+    Documents whose fingerprints differ in at most ``radius`` bits are linked,
+    texts without words among them; ``component_id`` is the smallest ``doc_id``
+    that links lead to, the document itself included.
+    """
+    prints, classes = _classes(documents, shingle_words, radius)
     return prints.join(classes, prints["fingerprint"] == classes["known"]).select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def first_of_each_group(documents: DataFrame, shingle_words: int = 3, radius: int = 2) -> DataFrame:
+    """``component_id``: the smallest ``doc_id`` of each group that :func:`near_duplicates` finds, once each.
+
+    Copies are reduced to one row per fingerprint before anything is joined.
+    """
+    return _classes(documents, shingle_words, radius)[1].select("component_id").distinct()

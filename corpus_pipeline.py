@@ -8,6 +8,7 @@ columns of ``documents``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from claimsight.llm import decontamination, language_mixture, packing, simhash, toxicity
 from claimsight.llm.jobs import WORD_END, WORD_TOKENIZER, tokenizer_file
@@ -31,10 +32,14 @@ def toxicity_filter(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each near-duplicate group: the one with the smallest id."""
-    groups = simhash.near_duplicates(docs)
-    extra = groups.where("doc_id != component_id").select("doc_id")
-    return docs.join(extra, "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each near-duplicate group: the one with the smallest id, or one of these if ids repeat.
+
+    Rows are told apart by a number of their own, as ids may repeat or be null.
+    """
+    rows = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    kept = simhash.first_of_each_group(rows.select(key.alias("doc_id"), "text")).select("component_id._row")
+    return rows.join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def benchmark_decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
