@@ -193,6 +193,14 @@ def test_word_salad_is_less_likely_than_text(spark):
     assert pseudo_likelihood.score_documents(documents(spark, ODD).limit(0)).count() == 0
 
 
+def test_rare_words_with_equal_endings_are_told_apart(spark):
+    sayings = [[f"{a}{i}ed" for a in "pqrst"] for i in range(60)]
+    swapped = [s[:2] + [sayings[i - 1][2]] + s[3:] for i, s in enumerate(sayings)]
+    texts = [" ".join(s) for s in sayings * 30 + swapped]
+    score = [r["score"] for r in pseudo_likelihood.score_documents(documents(spark, texts)).orderBy("doc_id").collect()]
+    assert all(a > b + 0.1 for a, b in zip(score, score[-60:]))
+
+
 def test_url_rules_and_trust(spark):
     urls = ["http://a.net", "http://A.net/x", "https://www.example.net/en/1?q=/de/", "http://x.org/fr/a#b", "no url", None,
             "http://bad.com/ads/1", "http://bad.com/other", "http://friend.com/", "http://lone.info/"]
