@@ -42,7 +42,11 @@ class Model(NamedTuple):
 
 def _ngrams(word: str) -> list[int]:
     """Hashed character n-grams of a lower-cased word with its edges marked."""
-    data = f"<{word}>".encode()
+    marked = f"<{word}>"
+    data = marked.encode()
+    if len(data) > len(marked):  # a slice of the bytes could cut characters
+        runs = (marked[i:i + n] for n in SIZES for i in range(len(marked) - n + 1))
+        return [crc32(run.encode()) % FEATURES for run in runs]
     return [crc32(data[i:i + n]) % FEATURES for n in SIZES for i in range(len(data) - n + 1)] or [crc32(data) % FEATURES]
 
 

@@ -159,6 +159,13 @@ def test_toxic_words_are_learnt(spark):
     assert toxicity.score_documents(docs, labels.limit(0), F.lit(False)).where("score is null").count() == 0
 
 
+@pytest.mark.parametrize("word", ["stone", "река", "漫画书", "é"])
+def test_toxicity_looks_at_whole_characters(word):
+    marked = f"<{word}>"
+    runs = [marked[i:i + n] for n in (3, 4, 5) for i in range(len(marked) - n + 1)]
+    assert toxicity._ngrams(word) == [zlib.crc32(r.encode()) % toxicity.FEATURES for r in runs]
+
+
 def test_toxic_words_of_all_labelled_texts_are_learnt(spark):
     rank = F.xxhash64(F.col("id").cast("string"))
     order = [r[0] for r in spark.range(4000).orderBy(rank, "id").collect()]
