@@ -1,8 +1,8 @@
 """The text jobs over a data folder: each reads whole tables and returns one DataFrame.
 
 The folder holds ``documents`` (doc_id, text, lang), ``labels`` (doc_id,
-toxic), ``benchmark`` (item_id, text), ``pages`` (page_id, url, html) and
-``embeddings`` (vec_id, embedding). Tokenizer files come from the folder that
+toxic), ``benchmark`` (item_id, text), ``pages`` (page_id, url, html),
+``embeddings`` (vec_id, embedding) and ``conversations`` (conv_id, turn, role, text). Tokenizer files come from the folder that
 the environment variable TOKENIZER_DIR names.
 """
 
@@ -13,8 +13,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimsight.llm import decontamination, language_mixture, neighbours, packing, pseudo_likelihood, simhash
-from claimsight.llm import token_planes, toxicity, url_trust
+from claimsight.llm import decontamination, language_mixture, neighbours, packing, prefix_trie, pseudo_likelihood, simhash
+from claimsight.llm import syncmers, token_planes, toxicity, url_trust, whitening
 from claimsight.session import scratch_path
 
 #: Host and path rules of the url filter: whole domains, and sections that differ from them.
@@ -83,3 +83,18 @@ def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def document_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document is benchmark text, and from which items."""
     return decontamination.contamination_report(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Syncmer fingerprint of every document, and how much of it an edit of half the text leaves."""
+    return syncmers.compare_edits(_table(spark, folder, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """All embeddings on their eight main directions, each with variance one."""
+    return whitening.whitened_components(_table(spark, folder, "embeddings"))
+
+
+def conversation_prefixes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every beginning that conversations share, and the words that a prefix cache would save."""
+    return prefix_trie.prefix_nodes(_table(spark, folder, "conversations"))
