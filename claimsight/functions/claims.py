@@ -24,12 +24,12 @@ SERVICE_CATEGORY_RULES = (
 DEFAULT_SERVICE_CATEGORY = "procedure"
 
 
-def as_of_date(as_of: str) -> Column:
-    """The as-of date as a date literal."""
+def as_of_date(as_of: str | Column) -> Column:
+    """The as-of date, one for all rows or a column of its own."""
     return F.lit(as_of).cast("date")
 
 
-def age_years(birth_date: Column, as_of: str) -> Column:
+def age_years(birth_date: Column, as_of: str | Column) -> Column:
     """Whole days from birth to the as-of date over 365.25, truncated toward zero.
 
     Computed as ``4 * days / 1461`` so the divisor is an integer; for any

@@ -2,7 +2,8 @@
 
 A data folder holds one Parquet table per name (``claim_lines.parquet``,
 ``claim_file_rows.parquet``, ``partner_claim_extract.parquet``,
-``feature_requests.parquet``). Jobs that publish tables write them under the
+``feature_requests.parquet``, ``enrollment_spans.parquet``,
+``claim_payments.parquet``). Jobs that publish tables write them under the
 session's output folder (see :mod:`claimsight.session`), in a subfolder per
 job and input folder, and return what they wrote as read back.
 """
@@ -18,12 +19,14 @@ from pyspark.sql import functions as F
 from claimsight.operators import dedup as D
 from claimsight.operators import quality as Q
 from claimsight.operators import validation as V
+from claimsight.plans import costs as CO
 from claimsight.plans import features as FT
 from claimsight.plans import history as H
 from claimsight.plans import ingest as I
 from claimsight.plans import models as M
 from claimsight.plans import queries as QR
 from claimsight.plans import referrals as R
+from claimsight.plans import snapshots as SN
 from claimsight.plans import store as S
 from claimsight.schema import DEFAULT_AS_OF
 from claimsight.session import output_root, publish_table
@@ -447,6 +450,25 @@ def feature_snapshot_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.merge_snapshots(claims, store_dir, SNAPSHOT_MERGE, builder=builder)
 
 
+def member_features_at_service(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every claim line with its member's features as known before the service."""
+    return SN.features_at_service(claim_lines(spark, data_dir), read_table(spark, data_dir, "feature_requests"))
+
+
+# --------------------------------------------------------------------------
+# Costs
+# --------------------------------------------------------------------------
+
+def member_month_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cost and emergency use per enrolled member and month."""
+    return CO.member_month_costs(claim_lines(spark, data_dir), read_table(spark, data_dir, "enrollment_spans"))
+
+
+def provider_cost_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Provider and service code pairs that cost far more than the code does elsewhere."""
+    return CO.provider_cost_outliers(claim_lines(spark, data_dir))
+
+
 # --------------------------------------------------------------------------
 # Referral network
 # --------------------------------------------------------------------------

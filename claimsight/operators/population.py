@@ -33,37 +33,66 @@ from pyspark.sql import functions as F
 
 from claimsight.session import materialize
 
-def value_ranks(entities: DataFrame, value: str) -> DataFrame:
-    """One row per distinct non-null ``value``: ``value, below, ties, n``."""
-    vc = entities.where(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("ties"))
-    buckets = max(2, int(entities.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+def running_totals(rows: DataFrame, value: str, amounts: list[str], within: list[str] = []) -> DataFrame:
+    """Add, for each amount, its sum over smaller values (``<amount>_before``) and over all rows (``<amount>_total``).
+
+    ``rows`` holds each non-null ``value`` once per group of the ``within``
+    columns. All groups share the bucket boundaries, so a large group is split
+    over as many tasks as its share of the rows calls for.
+    """
+    buckets = max(2, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     as_double = F.col(value).cast("double")
-    cuts = vc.agg(F.percentile_approx(as_double, [i / buckets for i in range(1, buckets)], 10 * buckets)).first()[0]
+    cuts = rows.agg(F.percentile_approx(as_double, [i / buckets for i in range(1, buckets)], 10 * buckets)).first()[0]
     cuts = sorted({c for c in cuts or [] if math.isfinite(c)}) or [0.0]
     bucketizer = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol="_v", outputCol="_bucket", handleInvalid="keep")
-    bucketed = bucketizer.transform(vc.withColumn("_v", as_double)).drop("_v")
+    bucketed = bucketizer.transform(rows.withColumn("_v", as_double)).drop("_v")
 
-    totals = bucketed.groupBy("_bucket").agg(F.sum("ties").alias("_bucket_n"))
-    # As many rows as shuffle partitions: the prefix sum over them is tiny.
-    prefix = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    everything = Window.partitionBy()
+    totals = bucketed.groupBy(*within, "_bucket").agg(*[F.sum(a).alias(f"_{a}") for a in amounts])
+    # As many rows in a group as shuffle partitions: the prefix sum over them is tiny.
+    prefix = Window.partitionBy(*within).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    everything = Window.partitionBy(*within)
     totals = totals.select(
-        "_bucket",
-        F.coalesce(F.sum("_bucket_n").over(prefix), F.lit(0)).alias("_before"),
-        F.sum("_bucket_n").over(everything).alias("n"),
-    )
-    inside = Window.partitionBy("_bucket").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
-    ranked = bucketed.withColumn("_inside", F.coalesce(F.sum("ties").over(inside), F.lit(0)))
-    return ranked.join(F.broadcast(totals), "_bucket").select(
-        value,
-        (F.col("_before") + F.col("_inside")).cast("bigint").alias("below"),
-        F.col("ties").cast("bigint").alias("ties"),
-        F.col("n").cast("bigint").alias("n"),
+        *within, "_bucket",
+        *[F.coalesce(F.sum(f"_{a}").over(prefix), F.lit(0)).alias(f"_{a}_below") for a in amounts],
+        *[F.sum(f"_{a}").over(everything).alias(f"{a}_total") for a in amounts],
     )
+    inside = Window.partitionBy(*within, "_bucket").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+    running = bucketed.withColumns({f"_{a}_inside": F.coalesce(F.sum(a).over(inside), F.lit(0)) for a in amounts})
+    # Without groups there is one total a bucket; with them, both sides are dealt out by group and bucket already.
+    joined = running.join(totals if within else F.broadcast(totals), [*within, "_bucket"])
+    return joined.select(
+        *rows.columns, *[(F.col(f"_{a}_below") + F.col(f"_{a}_inside")).alias(f"{a}_before") for a in amounts],
+        *[f"{a}_total" for a in amounts])
+
+
+def value_ranks(entities: DataFrame, value: str, within: list[str] = []) -> DataFrame:
+    """One row per distinct non-null ``value`` in each group: the ``within`` columns, ``value, below, ties, n``."""
+    counts = entities.where(F.col(value).isNotNull()).groupBy(*within, value).agg(F.count(F.lit(1)).alias("ties"))
+    return running_totals(counts, value, ["ties"], within).select(
+        *within, value, F.col("ties_before").cast("bigint").alias("below"), F.col("ties").cast("bigint").alias("ties"),
+        F.col("ties_total").cast("bigint").alias("n"))
+
+
+def grouped_quantile(rows: DataFrame, group: str, value: str, tenths: int) -> DataFrame:
+    """``group, quantile``: each group's exact quantile of a decimal column, by linear interpolation.
+
+    The position ``tenths / 10 * (n - 1)`` among the sorted values is a whole
+    number of tenths, so the result is exact with one more decimal place. No
+    group is sorted or held in one task.
+    """
+    ranks = value_ranks(rows, value, [group])
+    position = (F.col("n") - 1) * tenths
+    at = F.floor(position / 10)
+    holds = lambda place: F.when((F.col("below") <= place) & (place < F.col("below") + F.col("ties")), F.col(value))
+    ends = ranks.groupBy(group).agg(F.max(holds(at)).alias("low"), F.max(holds(at + 1)).alias("high"),
+                                    F.first(position % 10).alias("part"))
+    return ends.select(group, (F.col("low") + F.coalesce(F.col("high") - F.col("low"), F.lit(0)) * F.col("part").cast("decimal(2,0)")
+                               * F.lit("0.1").cast("decimal(1,1)")).alias("quantile"))
 
 
-def with_ranks(entities: DataFrame, value: str, materialize_input: bool = True) -> DataFrame:
-    """Attach ``below, ties, n`` of ``value`` to every entity row.
+def with_ranks(entities: DataFrame, value: str, materialize_input: bool = True, within: list[str] = []) -> DataFrame:
+    """Attach ``below, ties, n`` of ``value`` to every entity row, among all or among those equal in ``within``.
 
     The entity table is read twice (a sampling pass, then the ranking), so by
     default it is first written to shared storage: the claims are then
@@ -71,7 +100,7 @@ def with_ranks(entities: DataFrame, value: str, materialize_input: bool = True)
     """
     if materialize_input:
         entities = materialize(entities, "rank-input")
-    return entities.join(value_ranks(entities, value), value, "left")
+    return entities.join(value_ranks(entities, value, within), [*within, value], "left")
 
 
 def at_or_below_quantile(below: Column, n: Column, pct: int) -> Column:

@@ -81,12 +81,19 @@ def claims_enriched(claims: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
 # Members
 # --------------------------------------------------------------------------
 
-def member_aggregates(claims: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """One fused aggregation: every per-member sum, count and maximum."""
-    allowed = F.col("allowed_amount")
+#: How each per-member aggregate combines over parts of the claims.
+MEMBER_MERGE = {
+    "min_birth_date": "min", "risk_sum": "sum", "risk_n": "sum", "chronic_condition_count": "sum", "days_sum": "sum",
+    "days_n": "sum", "readmission_flag": "max", "er_visit_count": "sum", "specialist_rows": "sum", "rows": "sum",
+    "supplied_days": "sum", "total_allowed": "sum",
+}
+
+
+def member_sums() -> list[Column]:
+    """Every per-member sum, count and extreme that does not depend on the as-of date."""
     days = F.col("days_supply")
-    return claims.groupBy("member_id").agg(
-        F.max(C.age_years(F.col("member_birth_date"), as_of)).alias("age"),
+    return [
+        F.min("member_birth_date").alias("min_birth_date"),
         F.sum("risk_score").alias("risk_sum"),
         F.count("risk_score").alias("risk_n"),
         F.count_if(C.is_chronic(F.col("diagnosis_code"))).alias("chronic_condition_count"),
@@ -96,11 +103,25 @@ def member_aggregates(claims: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFram
         F.count_if(C.is_er(F.col("place_of_service"))).alias("er_visit_count"),
         F.count_if(C.is_specialist(F.col("provider_specialty"))).alias("specialist_rows"),
         F.count(F.lit(1)).alias("rows"),
+        F.sum(F.when(days > 0, days)).alias("supplied_days"),
+        F.sum("allowed_amount").alias("total_allowed"),
+    ]
+
+
+def trend_sums(as_of: str) -> list[Column]:
+    """Allowed cost of the two periods that the cost trend compares."""
+    allowed = F.col("allowed_amount")
+    return [
         F.sum(F.when(C.is_recent(F.col("service_date"), as_of), allowed)).alias("recent_allowed"),
         F.sum(F.when(C.is_prior(F.col("service_date"), as_of), allowed)).alias("prior_allowed"),
-        F.sum(F.when(days > 0, days)).alias("supplied_days"),
-        F.sum(allowed).alias("total_allowed"),
-    )
+    ]
+
+
+def member_aggregates(claims: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """One fused aggregation: everything that a member's features need."""
+    agg = claims.groupBy("member_id").agg(*member_sums(), *trend_sums(as_of))
+    # The earliest birth date gives the highest age.
+    return agg.withColumn("age", C.age_years(F.col("min_birth_date"), as_of))
 
 
 def cost_trend(recent, prior):
@@ -114,17 +135,9 @@ def adherence(supplied_days):
     return F.least(round_ratio(F.coalesce(supplied_days, F.lit(0)), F.lit(365)), F.lit(1.0))
 
 
-def member_features(claims: DataFrame, as_of: str = DEFAULT_AS_OF, aggregates: DataFrame | None = None,
-                    ranked: bool = False) -> DataFrame:
-    """The ten member features, one typed row per member.
-
-    ``aggregates`` may be given precomputed; with ``ranked`` they already
-    carry the ``below`` and ``n`` rank statistics of ``total_allowed``.
-    """
-    agg = aggregates if aggregates is not None else member_aggregates(claims, as_of)
-    ranked = agg if ranked else with_ranks(agg, "total_allowed")
-    return ranked.select(
-        "member_id",
+def member_feature_columns() -> list[Column]:
+    """The ten member features from a member's aggregates, age and rank statistics."""
+    return [
         F.col("age").cast("int").alias("age"),
         mean_r4(F.col("risk_sum"), F.col("risk_n")).alias("risk_score"),
         F.col("chronic_condition_count").cast("bigint").alias("chronic_condition_count"),
@@ -135,7 +148,19 @@ def member_features(claims: DataFrame, as_of: str = DEFAULT_AS_OF, aggregates: D
         cost_trend(F.col("recent_allowed"), F.col("prior_allowed")).alias("cost_trend_12m"),
         adherence(F.col("supplied_days")).alias("medication_adherence"),
         utilization_tier(F.col("below"), F.col("n")).alias("utilization_tier"),
-    )
+    ]
+
+
+def member_features(claims: DataFrame, as_of: str = DEFAULT_AS_OF, aggregates: DataFrame | None = None,
+                    ranked: bool = False) -> DataFrame:
+    """The ten member features, one typed row per member.
+
+    ``aggregates`` may be given precomputed; with ``ranked`` they already
+    carry the ``below`` and ``n`` rank statistics of ``total_allowed``.
+    """
+    agg = aggregates if aggregates is not None else member_aggregates(claims, as_of)
+    ranked = agg if ranked else with_ranks(agg, "total_allowed")
+    return ranked.select("member_id", *member_feature_columns())
 
 
 def member_age(claims: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:

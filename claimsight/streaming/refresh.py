@@ -35,10 +35,7 @@ from claimsight.sources.claims import read_if_exists
 SUM, MIN, MAX = "sum", "min", "max"
 
 STATE = {
-    "member": (["member_id"], {
-        "min_birth_date": MIN, "risk_sum": SUM, "risk_n": SUM, "chronic_condition_count": SUM, "days_sum": SUM,
-        "days_n": SUM, "readmission_flag": MAX, "er_visit_count": SUM, "specialist_rows": SUM, "rows": SUM,
-        "recent_allowed": SUM, "prior_allowed": SUM, "supplied_days": SUM, "total_allowed": SUM}),
+    "member": (["member_id"], FT.MEMBER_MERGE | {"recent_allowed": SUM, "prior_allowed": SUM}),
     "provider": (["provider_id"], {
         "quality_sum": SUM, "quality_n": SUM, "readmission_sum": SUM, "readmission_n": SUM, "adverse_sum": SUM,
         "adverse_n": SUM, "denial_sum": SUM, "denial_n": SUM, "allowed_sum": SUM, "allowed_n": SUM,
@@ -54,23 +51,7 @@ _MERGE = {SUM: F.sum, MIN: F.min, MAX: F.max}
 
 def member_partial(claims: DataFrame, as_of: str) -> DataFrame:
     """Per-member state of a set of lines: mergeable across sets."""
-    allowed, days = F.col("allowed_amount"), F.col("days_supply")
-    return claims.groupBy("member_id").agg(
-        F.min("member_birth_date").alias("min_birth_date"),
-        F.sum("risk_score").alias("risk_sum"),
-        F.count("risk_score").alias("risk_n"),
-        F.count_if(C.is_chronic(F.col("diagnosis_code"))).alias("chronic_condition_count"),
-        F.sum(days).alias("days_sum"),
-        F.count(days).alias("days_n"),
-        F.max("readmission_30d").alias("readmission_flag"),
-        F.count_if(C.is_er(F.col("place_of_service"))).alias("er_visit_count"),
-        F.count_if(C.is_specialist(F.col("provider_specialty"))).alias("specialist_rows"),
-        F.count(F.lit(1)).alias("rows"),
-        F.sum(F.when(C.is_recent(F.col("service_date"), as_of), allowed)).alias("recent_allowed"),
-        F.sum(F.when(C.is_prior(F.col("service_date"), as_of), allowed)).alias("prior_allowed"),
-        F.sum(F.when(days > 0, days)).alias("supplied_days"),
-        F.sum(allowed).alias("total_allowed"),
-    )
+    return claims.groupBy("member_id").agg(*FT.member_sums(), *FT.trend_sums(as_of))
 
 
 def partial_state(claims: DataFrame, as_of: str) -> dict[str, DataFrame]:

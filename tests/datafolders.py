@@ -6,7 +6,7 @@ import os
 
 import duckdb
 
-TABLES = ["claim_lines", "claim_file_rows", "partner_claim_extract", "feature_requests"]
+TABLES = ["claim_lines", "claim_file_rows", "partner_claim_extract", "feature_requests", "enrollment_spans", "claim_payments"]
 
 
 def data_root() -> str:

@@ -5,8 +5,10 @@ from __future__ import annotations
 import pytest
 
 from claimsight import jobs
+from claimsight.plans import costs_sql as CS
 from claimsight.plans import features_sql as FS
 from claimsight.plans import quality_sql as QS
+from claimsight.plans import snapshots_sql as SNS
 from claimsight.plans import store_sql as SS
 from compare import compare
 from datafolders import data_dir, duck_for
@@ -60,6 +62,9 @@ CASES = {
     "claims_text_to_typed": (jobs.claims_text_to_typed, QS.CLAIMS_TEXT_TO_TYPED_SQL),
     "partner_extract_gate": (jobs.partner_extract_gate, QS.PARTNER_EXTRACT_GATE_SQL),
     "quarantine_partner_rows": (jobs.quarantine_partner_rows, QS.QUARANTINE_PARTNER_ROWS_SQL),
+    "member_features_at_service": (jobs.member_features_at_service, SNS.MEMBER_FEATURES_AT_SERVICE_SQL),
+    "member_month_costs": (jobs.member_month_costs, CS.MEMBER_MONTH_COSTS_SQL),
+    "provider_cost_outliers": (jobs.provider_cost_outliers, CS.PROVIDER_COST_OUTLIERS_SQL),
     "partner_quality_metrics": (jobs.partner_quality_metrics, QS.PARTNER_QUALITY_METRICS_SQL),
 }
 
