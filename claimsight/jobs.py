@@ -20,12 +20,16 @@ from claimsight.operators import dedup as D
 from claimsight.operators import quality as Q
 from claimsight.operators import validation as V
 from claimsight.plans import costs as CO
+from claimsight.plans import deidentify as DI
+from claimsight.plans import drift as DR
 from claimsight.plans import features as FT
 from claimsight.plans import history as H
 from claimsight.plans import ingest as I
 from claimsight.plans import models as M
+from claimsight.plans import payments as P
 from claimsight.plans import queries as QR
 from claimsight.plans import referrals as R
+from claimsight.plans import serving as SV
 from claimsight.plans import snapshots as SN
 from claimsight.plans import store as S
 from claimsight.schema import DEFAULT_AS_OF
@@ -455,6 +459,23 @@ def member_features_at_service(spark: SparkSession, data_dir: str) -> DataFrame:
     return SN.features_at_service(claim_lines(spark, data_dir), read_table(spark, data_dir, "feature_requests"))
 
 
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature's distribution moved between two as-of dates."""
+    a, b = [H.point_in_time_feature_rows(claim_lines(spark, data_dir), d) for d in CHANGE_DATES]
+    return DR.feature_drift(a, b)
+
+
+def online_feature_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest complete record of every entity in the multi-date store."""
+    return SV.online_feature_records(feature_store_backfill(spark, data_dir))
+
+
+def feature_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and time of the last run per date and entity type of the multi-date store."""
+    features = feature_store_backfill(spark, data_dir)
+    return SV.feature_freshness(features, H.read_store(spark, job_dir(spark, "feature_store_backfill", data_dir), "lineage"))
+
+
 # --------------------------------------------------------------------------
 # Costs
 # --------------------------------------------------------------------------
@@ -469,6 +490,23 @@ def provider_cost_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return CO.provider_cost_outliers(claim_lines(spark, data_dir))
 
 
+def payment_reversal_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What was finally paid per chain of payments, reversals and corrections."""
+    return P.payment_reversal_chains(read_table(spark, data_dir, "claim_payments"))
+
+
+def unpaid_claims_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Final cost of each service month, from how earlier months developed; the triangle is published too."""
+    payments = read_table(spark, data_dir, "claim_payments")
+    triangle = publish_table(P.development_triangle(payments), job_dir(spark, "development_triangle", data_dir))
+    return P.unpaid_claims_estimate(payments, triangle)
+
+
+def deidentified_claims(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Claim lines under pseudonyms and without exact dates, as published for analysts."""
+    return publish_table(DI.deidentified_claims(claim_lines(spark, data_dir)), job_dir(spark, "deidentified_claims", data_dir))
+
+
 # --------------------------------------------------------------------------
 # Referral network
 # --------------------------------------------------------------------------

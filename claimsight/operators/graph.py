@@ -74,6 +74,32 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     )
 
 
+def chains(links: DataFrame) -> DataFrame:
+    """``node, chain`` for rows that each point back to at most one other: equal ``chain`` for what links connect.
+
+    ``links`` has ``node`` (once each) and ``back``, which may itself have a
+    link, or not. Every row jumps to where its target points, so the steps
+    covered double each time and a chain of n links takes log2(n) joins.
+    ``chain`` is the node at the chain's end; for links that run in a circle,
+    the smallest node on the circle.
+    """
+    table = LoopTable(links.sparkSession, "chain-links")
+    now = table.write(links.select("node", F.col("back").alias("at"), F.col("node").alias("least"), F.lit(True).alias("moving")))
+    steps, moving = 1, now.count()
+    rows = moving
+    while moving and steps <= 2 * rows:
+        ahead = now.select(F.col("node").alias("at"), F.col("at").alias("next"), F.col("least").alias("next_least"))
+        # Rows that are at the end already stay out of the join.
+        jumped = now.where("moving").join(ahead, "at", "left").select(
+            "node", F.coalesce("next", "at").alias("at"), F.least("least", "next_least").alias("least"), F.col("next").isNotNull().alias("moving"))
+        now = table.write(now.where("not moving").unionByName(jumped))
+        steps, moving = 2 * steps, now.where("moving").count()
+    # Whatever still moves is on a circle or leads to one, and has gone round it: the least node met there names it.
+    circle = now.where("moving").select(F.col("node").alias("at"), F.col("least").alias("circle"))
+    named = now.join(circle, "at", "left").select("node", F.coalesce("circle", "at").alias("chain"))
+    return materialize(named, "chains")
+
+
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-10) -> DataFrame:
     """Weighted PageRank with uniform teleport and dangling mass spread evenly.
 

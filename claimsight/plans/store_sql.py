@@ -179,7 +179,12 @@ def _known_by(as_of: str) -> str:
             f"AND received_at < TIMESTAMPTZ '{nxt} 00:00:00+00')")
 
 
-POINT_IN_TIME_FEATURE_STORE_SQL = feature_store_sql("2026-06-09", _known_by("2026-06-09"))
+def point_in_time_feature_store_sql(as_of: str) -> str:
+    """The store as of a date from the lines known by then."""
+    return feature_store_sql(as_of, _known_by(as_of))
+
+
+POINT_IN_TIME_FEATURE_STORE_SQL = point_in_time_feature_store_sql("2026-06-09")
 
 FEATURE_CHANGES_BETWEEN_DATES_SQL = f"""
 WITH a AS ({feature_store_sql("2025-12-09")}), b AS ({feature_store_sql("2026-06-09")})

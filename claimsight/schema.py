@@ -119,6 +119,8 @@ FEATURE_SCHEMA = T.StructType([T.StructField(c, T.StringType(), True) for c in F
 
 LINEAGE_COLUMNS = ["feature_id", "data_source", "calculation_sql", "last_updated"]
 LINEAGE_SCHEMA = T.StructType([T.StructField(c, T.StringType(), True) for c in LINEAGE_COLUMNS])
+# Lineage of a multi-date store also tells the date and entity type that its files are laid out by.
+LINEAGE_PARTS_SCHEMA = T.StructType(LINEAGE_SCHEMA.fields + [T.StructField(c, T.StringType(), True) for c in ("as_of_date", "entity_type")])
 
 ENTITY_TYPES = ["member", "provider", "service_line"]
 

@@ -6,7 +6,9 @@ import pytest
 
 from claimsight import jobs
 from claimsight.plans import costs_sql as CS
+from claimsight.plans import drift_sql as DS
 from claimsight.plans import features_sql as FS
+from claimsight.plans import payments_sql as PS
 from claimsight.plans import quality_sql as QS
 from claimsight.plans import snapshots_sql as SNS
 from claimsight.plans import store_sql as SS
@@ -65,6 +67,9 @@ CASES = {
     "member_features_at_service": (jobs.member_features_at_service, SNS.MEMBER_FEATURES_AT_SERVICE_SQL),
     "member_month_costs": (jobs.member_month_costs, CS.MEMBER_MONTH_COSTS_SQL),
     "provider_cost_outliers": (jobs.provider_cost_outliers, CS.PROVIDER_COST_OUTLIERS_SQL),
+    "feature_drift": (jobs.feature_drift, DS.FEATURE_DRIFT_SQL),
+    "payment_reversal_chains": (jobs.payment_reversal_chains, PS.PAYMENT_REVERSAL_CHAINS_SQL),
+    "unpaid_claims_estimate": (jobs.unpaid_claims_estimate, PS.UNPAID_CLAIMS_ESTIMATE_SQL),
     "partner_quality_metrics": (jobs.partner_quality_metrics, QS.PARTNER_QUALITY_METRICS_SQL),
 }
 

@@ -69,11 +69,10 @@ def test_backfill_restricts_types_and_skips_completed_dates(spark, out_dir):
     census = {(r["as_of_date"], r["entity_type"]): r["count"] for r in got.groupBy("as_of_date", "entity_type").count().collect()}
     assert census == {("2026-01-01", "member"): 20, ("2026-01-01", "provider"): 16,
                       ("2026-01-01", "service_line"): 5, ("2026-02-01", "member"): 20, ("2026-02-01", "provider"): 16}
-    lineage = spark.read.parquet(H.multi_date_paths(out_dir)["lineage"])
-    assert lineage.count() == got.count()
+    assert H.read_store(spark, out_dir, "lineage").count() == got.count()
     again = H.backfill(lines, requests, out_dir)
     assert again.count() == got.count()
-    log = spark.read.parquet(H.multi_date_paths(out_dir)["log"])
+    log = spark.read.parquet(f"{out_dir}/parts")
     assert log.count() == 5  # one entry per date and type: the second run built nothing
     more = spark.createDataFrame([(5, "2026-02-01", None)], requests.schema)
     assert H.backfill(lines, more, out_dir).count() == 41
@@ -84,11 +83,14 @@ def test_backfill_restricts_types_and_skips_completed_dates(spark, out_dir):
 def test_merge_replaces_only_merged_dates(spark, out_dir):
     lines = read_table(spark, data_dir("sf0.001"), "claim_lines")
     H.write_store_dates(lines, out_dir, ["2026-05-01", "2026-06-01"])
-    before = S.read_features(spark, H.multi_date_paths(out_dir)["features"]).where("as_of_date = '2026-05-01'")
-    before_rows = before.collect()
+    held = H.read_store(spark, out_dir)
+    before_rows = held.where("as_of_date = '2026-05-01'").collect()
+    held_ids = held.select("feature_id").collect()
     fewer = lines.where(F.col("member_id") != "M0000000000")
     store = H.merge_snapshots(fewer, out_dir, ["2026-06-09", "2026-06-01"])
     assert store.select("feature_id").distinct().count() == store.count()
+    # What was read before the merge can still be read, unchanged.
+    assert sorted(held.select("feature_id").collect()) == sorted(held_ids)
     assert sorted(store.where("as_of_date = '2026-05-01'").collect()) == sorted(before_rows)
     rerun = store.where("as_of_date = '2026-06-01'")
     expected = S.feature_rows(fewer, "2026-06-01")
