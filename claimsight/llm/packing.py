@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimsight.llm.texts import text_function
-from claimsight.llm.tokens import TextEncoder
+from claimsight.llm.tokens import text_encoder
 from claimsight.session import materialize
 
 WIDTH = 4
@@ -42,7 +42,7 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, end_id: int, size: i
     piece = pa.struct([("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64()), ("doc_tokens", pa.int64())])
 
     def start():
-        encoder, end = TextEncoder(tokenizer_file), int(end_id).to_bytes(WIDTH, "little")
+        encoder, end = text_encoder(tokenizer_file), int(end_id).to_bytes(WIDTH, "little")
 
         def pieces(text):
             ids = encoder.encode(text) + end

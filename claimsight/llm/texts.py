@@ -31,6 +31,10 @@ def bounded_sample(rows: DataFrame, key: str, limit: int) -> DataFrame:
     return rows.orderBy(F.xxhash64(F.col(key).cast("string")), key).limit(limit)
 
 
+#: Longer words are rare and could fill a worker's memory, so they are not remembered.
+LONGEST_WORD = 100
+
+
 class BoundedCache(dict):
     """Remembers what ``make`` returned for the words used lately: from ``size`` to twice as many."""
 
@@ -42,6 +46,8 @@ class BoundedCache(dict):
         value = self._older.get(word)
         if value is None:
             value = self._make(word)
+            if len(word) > LONGEST_WORD:
+                return value
         if len(self) >= self._size:
             self._older = dict(self)
             self.clear()

@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from claimsight.llm.tokens import TextEncoder
+from claimsight.llm.tokens import text_encoder
 
 BLOCK_IDS = 16_384
 CHUNK_IDS = 8 * BLOCK_IDS
@@ -59,7 +59,7 @@ def write_token_planes(documents: DataFrame, path: str, tokenizer_file: str, end
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, shard = TextEncoder(tokenizer_file), TaskContext.get().partitionId()
+        encoder, shard = text_encoder(tokenizer_file), TaskContext.get().partitionId()
         end, chunk, start = np.array([end_id], "<u4").tobytes(), 0, 0
         docs, lengths, texts = [], [], []
 
