@@ -8,10 +8,10 @@ WITH RECURSIVE links AS (
     ON p.prior_payment_id = q.payment_id AND p.payment_id <> q.payment_id
 ), ways AS (SELECT a, b FROM links UNION SELECT b, a FROM links),
 reach AS (
-  SELECT DISTINCT a AS start, a AS at FROM ways
+  SELECT DISTINCT a AS start, a AS here FROM ways
   UNION
-  SELECT start, b FROM reach JOIN ways ON at = a
-), named AS (SELECT start, min(at) AS chain_id FROM reach GROUP BY start)
+  SELECT start, b FROM reach JOIN ways ON here = a
+), named AS (SELECT start, min(here) AS chain_id FROM reach GROUP BY start)
 SELECT coalesce(chain_id, payment_id) AS chain_id, count(*) AS payments, count(DISTINCT claim_id) AS claims,
   CAST(sum(amount) AS DECIMAL(38,2)) AS net_amount, min(paid_on) AS first_paid_on, max(paid_on) AS last_paid_on
 FROM claim_payments LEFT JOIN named ON start = payment_id GROUP BY 1"""
