@@ -23,9 +23,9 @@ from pyspark.sql import functions as F
 from claimsight.llm.texts import BoundedCache, text_function
 
 FEATURES = 2**16
-SIZE = 3
+SIZES = (1, 2, 3, 4)
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = re.compile(r"[^\W\d_]")  # and number signs such as ½, which _lettered leaves out
 
 RESULT = pa.struct([("lang", pa.string()), ("share", pa.float64()), ("languages", pa.list_(pa.string()))])
 
@@ -37,10 +37,17 @@ class Model(NamedTuple):
     log_likelihood: np.ndarray  # n-gram by language
 
 
+def _lettered(text: str | None) -> bool:
+    return any(found[0].isalpha() for found in _LETTER.finditer(text or ""))
+
+
 def _ngrams(word: str) -> list[int]:
-    """Hashed byte trigrams of a lower-cased word with its edges marked."""
-    marked = f"<{word}>".encode("utf-8", "replace")
-    return [crc32(marked[i:i + SIZE]) % FEATURES for i in range(len(marked) - SIZE + 1)]
+    """Hashed n-grams, of one to four characters, of a lower-cased word with its edges marked."""
+    marked = f"<{word}>"
+    if marked.isascii():
+        data = marked.encode()
+        return [crc32(data[i:i + n]) % FEATURES for n in SIZES for i in range(len(data) - n + 1)]
+    return [crc32(marked[i:i + n].encode("utf-8", "replace")) % FEATURES for n in SIZES for i in range(len(marked) - n + 1)]
 
 
 def fit(texts: list[str | None], languages: list[str]) -> Model:
@@ -57,8 +64,11 @@ def fit(texts: list[str | None], languages: list[str]) -> Model:
 def train(labelled: DataFrame, per_language: int = 800) -> Model:
     """A model from ``doc_id, text, lang``; at most ``per_language`` texts of each language are read, chosen by hash."""
     order = Window.partitionBy("lang").orderBy(F.xxhash64(F.col("doc_id").cast("string")), "doc_id")
-    rows = labelled.where("lang is not null and text is not null").select("doc_id", "text", "lang")
-    rows = rows.withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_language).select("text", "lang").toArrow()
+    usable = labelled.where("lang is not null and text is not null")
+    # Chosen by id, and in each task before any shuffle: no texts are sorted or gathered by language.
+    ids = usable.select("doc_id", "lang").withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_language)
+    chosen = ids.select("doc_id", "lang").distinct()
+    rows = usable.select("doc_id", "text", "lang").join(chosen, ["doc_id", "lang"], "left_semi").toArrow()
     return fit(rows["text"].to_pylist(), rows["lang"].to_pylist())
 
 
@@ -95,7 +105,7 @@ def mixture(log_likelihood: np.ndarray, penalty: float) -> dict[int, float]:
 
 def has_letter(text: Column | str) -> Column:
     """Whether a text has a letter of any script; false for null."""
-    return text_function(pa.bool_(), lambda: lambda t: bool(t and _LETTER.search(t)))(text)
+    return text_function(pa.bool_(), lambda: _lettered)(text)
 
 
 def languages_of(text: Column | str, model: Model, documents: DataFrame, penalty: float = 3.0) -> Column:
@@ -113,7 +123,7 @@ def languages_of(text: Column | str, model: Model, documents: DataFrame, penalty
         words = BoundedCache(lambda word: table[_ngrams(word)].sum(axis=0).astype(np.float32).tobytes())
 
         def judge(text):
-            if not known or not text or not _LETTER.search(text):
+            if not known or not _lettered(text):
                 return {"lang": UNKNOWN, "share": 0.0, "languages": []}
             each = np.frombuffer(b"".join(map(words.__getitem__, text.lower().split())), np.float32)
             found = mixture(each.reshape(-1, len(known)).astype(np.float64), penalty)

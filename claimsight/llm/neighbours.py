@@ -43,12 +43,14 @@ def tile_nearest(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, ca
 
     An id that several candidates share counts once, with its best score.
     |q·c − q̂·ĉ| ≤ |q̂||c−ĉ| + |q−q̂||c| for the rounded q̂ and ĉ, and |q̂| ≤ |q| + |q−q̂|.
+    Floating-point sums of both products are off by less than ``rounding`` times |q||c|.
     """
     q8, q_scale, q_size, q_rest = _quantised(queries)
     c8, c_scale, c_size, c_rest = _quantised(candidates)
     # float32 holds these integer sums exactly up to 1,040 dimensions.
     kind = np.float32 if queries.shape[1] <= 1040 else np.float64
     turned = c8.T.astype(kind)
+    rounding = 8 * (queries.shape[1] + 8) * np.finfo(np.float64).eps
     by_id = np.argsort(ids, kind="stable")
     starts = np.flatnonzero(np.diff(ids[by_id], prepend=ids[by_id[0]] - 1))
     repeated = len(starts) < len(ids)
@@ -56,6 +58,7 @@ def tile_nearest(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, ca
         rows = slice(low, low + ROWS_AT_ONCE)
         near = (q8[rows].astype(kind) @ turned) * (q_scale[rows, None] * c_scale)
         slack = ((q_size[rows] + q_rest[rows])[:, None] * c_rest + q_rest[rows, None] * c_size) * (1 + 1e-9)
+        slack += q_size[rows, None] * c_size * rounding
         own = query_ids[rows, None] == ids
         least = np.where(own, -np.inf, near - slack)
         if repeated:
@@ -77,7 +80,7 @@ def tile_nearest(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, ca
 
 
 def _tile(k: int):
-    result = pa.schema([("query_id", pa.int64()), ("nearest", pa.list_(pa.struct([("score", pa.float64()), ("vec_id", pa.int64())])))])
+    result = pa.schema([("query_id", pa.int64()), ("part", pa.int32()), ("nearest", pa.list_(pa.struct([("score", pa.float64()), ("vec_id", pa.int64())])))])
 
     def work(rows: pa.Table) -> pa.Table:
         rows = rows.combine_chunks()
@@ -89,7 +92,8 @@ def _tile(k: int):
         asking = ids[asks]
         found = [(int(asking[row]), [{"score": s, "vec_id": i} for s, i in zip(scores.tolist(), near.tolist())])
                  for row, near, scores in out]
-        return pa.table([pa.array([q for q, _ in found], pa.int64()), pa.array([n for _, n in found], result.field(1).type)],
+        part = pa.array([rows["j"][0].as_py()] * len(found), pa.int32())
+        return pa.table([pa.array([q for q, _ in found], pa.int64()), part, pa.array([n for _, n in found], result.field(2).type)],
                         schema=result)
 
     return work
@@ -129,7 +133,9 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20) -> D
     rows = queries.select("*", F.lit(True).alias("asks"), block(across).alias("i"), every(down).alias("j")).unionByName(
         vectors.select("*", F.lit(False).alias("asks"), block(down).alias("j"), every(across).alias("i")))
     tiles = rows.withColumn("size", F.size("vector")).groupBy("size", "i", "j").applyInArrow(
-        _tile(k), "query_id bigint, nearest array<struct<score: double, vec_id: bigint>>")
-    merged = tiles.groupBy("query_id").agg(F.collect_list("nearest").alias("tiles")).select(
-        "query_id", F.posexplode(_merged(k)("tiles")).alias("place", "near"))
+        _tile(k), "query_id bigint, part int, nearest array<struct<score: double, vec_id: bigint>>")
+    # In two steps, so that no row holds a list from every block of a large table.
+    some = tiles.groupBy("query_id", F.floor(F.col("part") / math.isqrt(down)).alias("part")).agg(F.collect_list("nearest").alias("tiles"))
+    merged = some.select("query_id", _merged(k)("tiles").alias("nearest")).groupBy("query_id").agg(
+        F.collect_list("nearest").alias("tiles")).select("query_id", F.posexplode(_merged(k)("tiles")).alias("place", "near"))
     return merged.select("query_id", (F.col("place") + 1).cast("int").alias("rank"), "near.vec_id", "near.score")

@@ -96,10 +96,11 @@ def fit(texts: list[str | None], toxic: list[int], steps: int = 150, penalty: fl
 def train(documents: DataFrame, labels: DataFrame, sample: int = 4000) -> Model:
     """A model from ``documents`` (``doc_id, text``) and ``labels`` (``doc_id, toxic``).
 
-    At most ``sample`` labels are used, chosen by a hash of ``doc_id`` before
-    any text is read.
+    At most ``sample`` labels are used, chosen by a hash of ``doc_id`` among
+    those of documents that exist, before any text is read.
     """
-    chosen = bounded_sample(labels.where(F.col("toxic").isin(0, 1)).select("doc_id", "toxic"), "doc_id", sample)
+    known = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", "toxic").join(documents.select("doc_id"), "doc_id", "left_semi")
+    chosen = bounded_sample(known, "doc_id", sample)
     rows = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic").toArrow()
     return fit(rows["text"].to_pylist(), rows["toxic"].to_pylist())
 
@@ -133,8 +134,8 @@ def score_documents(documents: DataFrame, labels: DataFrame, held_out: Column) -
     """``doc_id, held_out, score, predicted`` for every document.
 
     ``labels`` has ``doc_id, toxic``; rows where ``held_out`` is true teach the
-    model nothing.
+    model nothing. ``predicted`` follows the score alone.
     """
     model = train(documents, labels.where(~held_out))
     scored = documents.select("doc_id", held_out.alias("held_out"), toxicity("text", model, documents).alias("score"))
-    return scored.withColumn("predicted", is_toxic(F.col("score"), model).cast("int"))
+    return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))

@@ -15,6 +15,7 @@ from tokenizers import Tokenizer
 from claimsight.llm import chat, decontamination, language_mixture, neighbours, packing, pseudo_likelihood, simhash
 from claimsight.llm import token_planes, toxicity, url_trust
 from claimsight.llm.jobs import BYTE_TOKENIZER, WORD_TOKENIZER, tokenizer_file
+from claimsight.llm.tokens import TextEncoder
 
 DICE = random.Random(5)
 WORDS = ["river", "stone", "cloud", "maple", "quiet", "harbor", "silver", "meadow", "lantern", "thunder", "copper", "willow"]
@@ -88,6 +89,24 @@ def test_repeated_ids_leave_room_for_other_neighbours(spark):
         assert mine.vec_id.tolist() == order and mine.score.tolist() == [best[i] for i in order]
 
 
+def test_equal_scores_go_to_the_smaller_id(spark):
+    # Both candidates score 1134: rounding must not decide between them.
+    rows = [(0, [7.0] * 7), (1, [162.0 / 7] * 7), (2, [162.0] + [0.0] * 6), (20, [1.0] * 7), (21, [162.0] * 7), (22, [1134.0] + [0.0] * 6)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = neighbours.nearest_neighbours(table.where("vec_id >= 20"), table.where("vec_id = 20"), k=1).collect()
+    assert [(r["vec_id"], r["score"]) for r in got] == [(21, 1134.0)]
+
+
+@pytest.mark.parametrize("name", [BYTE_TOKENIZER, WORD_TOKENIZER])
+def test_ids_equal_the_tokenizer_on_random_texts(name):
+    whole, encoder = Tokenizer.from_file(tokenizer_file(name)), TextEncoder(tokenizer_file(name))
+    assert encoder._by_runs
+    letters = list("abXYZéñÑßİſΣσЖ漢字ก่'\"<|.,-_0½²٣  \n\n\t\u0301🙂") + ["<|endoftext|>", "'s", "the ", "don't", "\r\n", "A\u030a", "Ⅷ"]
+    for _ in range(3000):
+        text = "".join(DICE.choice(letters) for _ in range(DICE.randrange(1, 14)))
+        assert encoder.encode(text) == np.array(whole.encode(text, add_special_tokens=False).ids, "<u4").tobytes(), text
+
+
 @pytest.mark.parametrize("name, end", [(BYTE_TOKENIZER, 2), (WORD_TOKENIZER, 1)])
 def test_token_files_and_packing_hold_every_id(spark, tmp_path, name, end):
     whole = Tokenizer.from_file(tokenizer_file(name))
@@ -159,6 +178,15 @@ def test_toxic_words_are_learnt(spark):
     assert toxicity.score_documents(docs, labels.limit(0), F.lit(False)).where("score is null").count() == 0
 
 
+def test_scores_alone_decide_and_absent_documents_teach_nothing(spark):
+    docs = documents(spark, [prose(20) + (" filthmouth" if i % 2 else "") for i in range(40)])
+    only_toxic = spark.createDataFrame([(i, 1) for i in range(40)], "doc_id long, toxic int")
+    assert all(r["predicted"] == 1 for r in toxicity.score_documents(docs, only_toxic, F.lit(False)).collect())
+    absent = spark.range(1000, 9000).selectExpr("id doc_id", "cast(id % 2 as int) toxic")
+    labels = absent.unionByName(spark.createDataFrame([(i, i % 2) for i in range(40)], "doc_id long, toxic int"))
+    assert toxicity.train(docs, labels, sample=40).informed
+
+
 @pytest.mark.parametrize("word", ["stone", "река", "漫画书", "é"])
 def test_toxicity_looks_at_whole_characters(word):
     marked = f"<{word}>"
@@ -181,12 +209,12 @@ def test_languages_of_plain_and_mixed_texts(spark):
     other = [w[::-1] + "ü" for w in WORDS]
     foreign = lambda n: " ".join(DICE.choice(other) for _ in range(n))
     rows = [(i, prose(30), "en") if i % 2 else (i, foreign(30), "xx") for i in range(60)]
-    rows += [(100, prose(50) + " " + foreign(30), None), (101, None, "en"), (102, "123 !!", None), (103, "", "xx")]
+    rows += [(100, prose(50) + " " + foreign(30), None), (101, None, "en"), (102, "123 !!", None), (103, "", "xx"), (104, "½ ² 12", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     got = {r["doc_id"]: r for r in language_mixture.identify_documents(docs, F.col("doc_id") >= 40).collect()}
     assert all(got[i]["lang_pred"] == ("en" if i % 2 else "xx") for i in range(60))
     assert got[100]["lang_pred"] == "en" and got[100]["languages"] == ["en", "xx"] and 0.5 < got[100]["score"] < 0.75
-    assert {got[i]["lang_pred"] for i in (101, 102, 103)} == {"und"}
+    assert {got[i]["lang_pred"] for i in (101, 102, 103, 104)} == {"und"}
 
 
 def test_word_salad_is_less_likely_than_text(spark):
