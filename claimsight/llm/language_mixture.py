@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from claimsight.llm.texts import BoundedCache, text_function
 
 FEATURES = 2**16
-SIZES = (1, 2, 3, 4)
+SIZE = 3
 UNKNOWN = "und"
 _LETTER = re.compile(r"[^\W\d_]")  # and number signs such as ½, which _lettered leaves out
 
@@ -42,12 +42,12 @@ def _lettered(text: str | None) -> bool:
 
 
 def _ngrams(word: str) -> list[int]:
-    """Hashed n-grams, of one to four characters, of a lower-cased word with its edges marked."""
+    """Hashed character trigrams of a lower-cased word with its edges marked."""
     marked = f"<{word}>"
     if marked.isascii():
         data = marked.encode()
-        return [crc32(data[i:i + n]) % FEATURES for n in SIZES for i in range(len(data) - n + 1)]
-    return [crc32(marked[i:i + n].encode("utf-8", "replace")) % FEATURES for n in SIZES for i in range(len(marked) - n + 1)]
+        return [crc32(data[i:i + SIZE]) % FEATURES for i in range(len(data) - SIZE + 1)]
+    return [crc32(marked[i:i + SIZE].encode("utf-8", "replace")) % FEATURES for i in range(len(marked) - SIZE + 1)]
 
 
 def fit(texts: list[str | None], languages: list[str]) -> Model:
