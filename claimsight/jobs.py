@@ -73,7 +73,7 @@ def published_store(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_
         S.publish_feature_store(claims, store_dir, as_of)
         _published[key] = S.published_paths(spark, store_dir)
     paths = _published[key]
-    return S.read_features(spark, paths["features"]), S.read_lineage(spark, paths["lineage"])
+    return S.read_features(spark, paths["features"]), S.read_lineage(spark, paths["lineage"], by_type=True)
 
 
 # --------------------------------------------------------------------------
@@ -88,7 +88,7 @@ def build_feature_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lineage of the published store: source, calculation text per entity type, run time."""
-    return published_store(spark, data_dir)[1]
+    return published_store(spark, data_dir)[1].drop("entity_type")
 
 
 def validate_feature_store(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -217,7 +217,7 @@ def feature_census(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lineage_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five lineage rows with the smallest feature ids."""
-    return QR.lineage_sample(published_store(spark, data_dir)[1])
+    return QR.lineage_sample(feature_lineage(spark, data_dir))
 
 
 def entity_feature_lookup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -76,14 +76,29 @@ def _to_rows(agg: DataFrame, group_cols: list[str]) -> DataFrame:
     return out.select(*group_cols, F.col("_m.metric").alias("metric"), F.col("_m.value").alias("value"))
 
 
-def metric_aggs(df: DataFrame) -> list[Column]:
-    """Aggregate columns behind the nine metrics, to combine with other aggregates in one pass."""
-    return _metric_aggs(df)
-
-
-def metrics_from_aggregate(agg: DataFrame) -> DataFrame:
-    """The nine metric rows from a one-row frame holding :func:`metric_aggs` columns."""
-    return _to_rows(agg, [])
+def profile_sums(df: DataFrame) -> list[Column]:
+    """What the nine metrics add up, for groups of any kind: :func:`metrics_from_sums` takes it from there."""
+    types = {f.name: f.dataType for f in df.schema.fields}
+    null_cells = sum((F.count_if(_is_null_cell(F.col(c), t)) for c, t in types.items()), F.lit(0))
+    flags = [(c, _present(F.col(c), types[c])) for c in ("denial_flag", "readmission_30d")]
+    return [F.count(F.lit(1)).alias("_lines"), null_cells.alias("_null_cells"),
+            *[F.sum(v).alias(f"_{c}_sum") for c, v in flags], *[F.count(v).alias(f"_{c}_n") for c, v in flags]]
+
+
+def metrics_from_sums(parts: DataFrame, claim_ids: DataFrame, entities: DataFrame) -> DataFrame:
+    """The nine metric rows from groups with :func:`profile_sums` and two one-row tables of distinct counts.
+
+    ``claim_ids`` has ``claim_id``; ``entities`` has ``member``, ``provider`` and
+    ``service_line``. No id may be null.
+    """
+    mean = lambda c: (F.sum(f"_{c}_sum").cast("double") / F.sum(f"_{c}_n")).alias(f"_{c}_mean")
+    total = lambda name: F.coalesce(F.sum(name), F.lit(0)).cast("double")
+    sums = parts.agg(total("_lines").alias("row_count"), total("_null_cells").alias("null_cell_count"), mean("denial_flag"), mean("readmission_30d"))
+    count = lambda rows, name: F.coalesce(rows.select(name).scalar(), F.lit(0)).cast("double")
+    return _to_rows(sums.withColumns({
+        "claim_id_unique_count": count(claim_ids, "claim_id"), "member_id_unique_count": count(entities, "member"),
+        "provider_id_unique_count": count(entities, "provider"), "service_code_unique_count": count(entities, "service_line"),
+        "_claim_id_has_null": F.lit(0)}), [])
 
 
 def quality_metrics(df: DataFrame) -> DataFrame:

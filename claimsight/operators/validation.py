@@ -137,6 +137,14 @@ def violation_aggs(checks: list[Check]) -> list[Column]:
     return aggs
 
 
+def add_up_counts(parts: DataFrame, checks: list[Check]) -> DataFrame:
+    """The :func:`violation_aggs` of a whole table from those of its groups."""
+    total = lambda name: F.coalesce(F.sum(name), F.lit(0)).cast("bigint")
+    empty = F.when(total("_rows") == 0, F.lit(1)).otherwise(F.lit(0)).cast("bigint")
+    return parts.agg(total("_rows").alias("_rows"), *[
+        (empty if check.violated is None else total(f"_v{seq}")).alias(f"_v{seq}") for seq, check in enumerate(checks, start=1)])
+
+
 def report_from_counts(counts: DataFrame, checks: list[Check]) -> DataFrame:
     """The report from a one-row frame holding :func:`violation_aggs` columns."""
     return _report_from_counts(counts, checks, [])

@@ -24,6 +24,7 @@ from claimsight.operators.population import (
     with_ranks,
 )
 from claimsight.schema import DEFAULT_AS_OF
+from claimsight.session import materialize
 
 MEMBER_FEATURES = [
     ("age", "int"),
@@ -216,9 +217,18 @@ def utilization_tier_distribution(claims: DataFrame) -> DataFrame:
 # Providers
 # --------------------------------------------------------------------------
 
-def provider_aggregates(claims: DataFrame) -> DataFrame:
+#: How each per-provider aggregate combines over parts of the claims.
+PROVIDER_MERGE = {
+    "quality_sum": "sum", "quality_n": "sum", "readmission_sum": "sum", "readmission_n": "sum", "adverse_sum": "sum",
+    "adverse_n": "sum", "denial_sum": "sum", "denial_n": "sum", "allowed_sum": "sum", "allowed_n": "sum",
+    "ref_min": "min", "ref_max": "max",
+}
+_COMBINE = {"sum": F.sum, "min": F.min, "max": F.max}
+
+
+def _provider_sums() -> list[Column]:
     ref = F.col("referring_provider_id")
-    return claims.groupBy("provider_id").agg(
+    return [
         F.sum("quality_score_cms").alias("quality_sum"),
         F.count("quality_score_cms").alias("quality_n"),
         F.sum("readmission_30d").alias("readmission_sum"),
@@ -231,7 +241,19 @@ def provider_aggregates(claims: DataFrame) -> DataFrame:
         F.count("allowed_amount").alias("allowed_n"),
         F.min(ref).alias("ref_min"),
         F.max(ref).alias("ref_max"),
-    )
+    ]
+
+
+def provider_aggregates(claims: DataFrame) -> DataFrame:
+    return claims.groupBy("provider_id").agg(*_provider_sums())
+
+
+def provider_parts(claims: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Per-provider aggregates and specialty counts, both rolled up from one pass over the claims."""
+    parts = materialize(claims.groupBy("provider_id", "provider_specialty").agg(
+        F.count(F.lit(1)).alias("_n"), *_provider_sums()), "provider-parts")
+    rolled = parts.groupBy("provider_id").agg(*[_COMBINE[rule](c).alias(c) for c, rule in PROVIDER_MERGE.items()])
+    return rolled, parts.where("provider_specialty is not null").select("provider_id", "provider_specialty", "_n")
 
 
 def exact_decimal_mean(total: str, count: str) -> Column:
@@ -315,8 +337,8 @@ def provider_features(claims: DataFrame | None, aggregates: DataFrame | None = N
     specialty counts may be given precomputed (for example as running state);
     whatever is not given is computed from ``claims``.
     """
-    # The rank input is written once; its rows carry every aggregate, so the
-    # claims are aggregated a single time.
+    if aggregates is None and specialty_counts is None:
+        aggregates, specialty_counts = provider_parts(claims)
     ranked = _ranked_provider_aggregates(claims, aggregates)
     pairs = member_pairs if member_pairs is not None else provider_member_pairs(claims)
     members = pairs.groupBy("provider_id").agg(F.count(F.lit(1)).alias("member_attribution_count"))
@@ -340,12 +362,24 @@ def provider_features(claims: DataFrame | None, aggregates: DataFrame | None = N
 # Service lines
 # --------------------------------------------------------------------------
 
-def service_aggregates(claims: DataFrame) -> DataFrame:
-    return claims.groupBy("service_code").agg(
+_SERVICE_SUMS = ["frequency_annual", "allowed_sum", "allowed_n"]
+
+
+def _service_sums() -> list[Column]:
+    return [
         F.count(F.lit(1)).alias("frequency_annual"),
         F.sum("allowed_amount").alias("allowed_sum"),
         F.count("allowed_amount").alias("allowed_n"),
-    )
+    ]
+
+
+def service_aggregates(claims: DataFrame) -> DataFrame:
+    return claims.groupBy("service_code").agg(*_service_sums())
+
+
+def service_parts(claims: DataFrame, more: list[Column] = []) -> DataFrame:
+    """Sums per service code and appropriateness label; ``more`` sums come along in the same pass."""
+    return materialize(claims.groupBy("service_code", "clinical_appropriateness").agg(*_service_sums(), *more), "service-parts")
 
 
 def service_outlier_flag(claims: DataFrame, aggregates: DataFrame | None = None, pct: int = 90) -> DataFrame:
@@ -374,11 +408,17 @@ def service_appropriateness(claims: DataFrame) -> DataFrame:
 
 
 def service_line_features(claims: DataFrame | None, aggregates: DataFrame | None = None,
-                          label_counts: DataFrame | None = None) -> DataFrame:
+                          label_counts: DataFrame | None = None, parts: DataFrame | None = None) -> DataFrame:
     """The five service-line features, one typed row per service code.
 
-    Aggregates and appropriateness-label counts may be given precomputed.
+    Aggregates and appropriateness-label counts may be given precomputed, or
+    both as :func:`service_parts`.
     """
+    if aggregates is None and label_counts is None:
+        parts = parts if parts is not None else service_parts(claims)
+        aggregates = parts.groupBy("service_code").agg(*[F.sum(c).alias(c) for c in _SERVICE_SUMS])
+        label_counts = parts.where("clinical_appropriateness is not null").select(
+            "service_code", "clinical_appropriateness", F.col("frequency_annual").alias("_n"))
     flagged = service_outlier_flag(claims, aggregates)
     counts = label_counts if label_counts is not None else value_counts(claims, "service_code", "clinical_appropriateness")
     modes = mode_from_counts(counts, "service_code", "clinical_appropriateness")

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -99,8 +100,12 @@ def to_long(wide: DataFrame, id_col: str, entity_type: str, features: list[tuple
     )
 
 
-def feature_rows(claims: DataFrame, as_of: str = DEFAULT_AS_OF, entity_types: list[str] | None = None) -> DataFrame:
-    """The long feature rows of the requested entity types (default: all three)."""
+def feature_rows(claims: DataFrame, as_of: str = DEFAULT_AS_OF, entity_types: list[str] | None = None,
+                 service_parts: DataFrame | None = None) -> DataFrame:
+    """The long feature rows of the requested entity types (default: all three).
+
+    ``service_parts`` saves a pass over the claims where its sums exist already.
+    """
     as_of = normalise_as_of(as_of)
     wanted = entity_types or ENTITY_TYPES
     parts = []
@@ -110,7 +115,7 @@ def feature_rows(claims: DataFrame, as_of: str = DEFAULT_AS_OF, entity_types: li
         parts.append(to_long(FT.provider_features(claims), "provider_id", "provider", FT.PROVIDER_FEATURES, as_of))
     if "service_line" in wanted:
         parts.append(
-            to_long(FT.service_line_features(claims), "service_code", "service_line", FT.SERVICE_FEATURES, as_of)
+            to_long(FT.service_line_features(claims, parts=service_parts), "service_code", "service_line", FT.SERVICE_FEATURES, as_of)
         )
     out = parts[0]
     for p in parts[1:]:
@@ -175,9 +180,10 @@ def write_features(features: DataFrame, path: str) -> None:
 
 
 def write_lineage(lineage_rows: DataFrame, path: str) -> None:
+    """Write lineage with its ``entity_type``, by which it is laid out."""
     # Sorted within each file so row-group statistics prune lookups by id.
-    (lineage_rows.select(*LINEAGE_COLUMNS).sortWithinPartitions("feature_id")
-     .write.mode("overwrite").parquet(path))
+    (lineage_rows.select(*LINEAGE_COLUMNS, "entity_type").sortWithinPartitions("entity_type", "feature_id")
+     .write.mode("overwrite").partitionBy("entity_type").parquet(path))
 
 
 def write_metrics_csv(metrics: DataFrame, path: str) -> None:
@@ -189,8 +195,9 @@ def read_features(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(FEATURE_SCHEMA).parquet(path).select(*FEATURE_COLUMNS)
 
 
-def read_lineage(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*LINEAGE_COLUMNS)
+def read_lineage(spark: SparkSession, path: str, by_type: bool = False) -> DataFrame:
+    """Published lineage; with ``by_type`` also the ``entity_type`` that its files are laid out by."""
+    return spark.read.parquet(path).select(*LINEAGE_COLUMNS, *(["entity_type"] if by_type else []))
 
 
 def publish_feature_store(claims: DataFrame, store_dir: str, as_of: str = DEFAULT_AS_OF,
@@ -202,23 +209,33 @@ def publish_feature_store(claims: DataFrame, store_dir: str, as_of: str = DEFAUL
     """
     V.require_columns(claims)
     checks = V.typed_claim_checks(claims.schema)
-    # One pass over the claims yields both the validation counts and the profile.
-    profile = materialize(claims.agg(*V.violation_aggs(checks), *Q.metric_aggs(claims)), "claims-profile")
-    V.gate(V.report_from_counts(profile, checks), checks)
-    return publish_rows(feature_rows(claims, as_of), store_dir, run_timestamp, Q.metrics_from_aggregate(profile))
+    # One pass yields the service-line sums, the validation counts and what the profile adds up.
+    parts = FT.service_parts(claims, [*V.violation_aggs(checks), *Q.profile_sums(claims)])
+    V.gate(V.report_from_counts(V.add_up_counts(parts, checks), checks), checks)
+
+    def metrics(written: DataFrame) -> DataFrame:
+        # Every member, provider and code has one row per feature; only claim ids are still to be counted.
+        entities = written.where(F.col("feature_name").isin("age", "specialty", "category")).groupBy().pivot(
+            "entity_type", ENTITY_TYPES).count()
+        return Q.metrics_from_sums(parts, claims.agg(F.count_distinct("claim_id").alias("claim_id")), entities)
+
+    return publish_rows(feature_rows(claims, as_of, service_parts=parts), store_dir, run_timestamp, metrics)
 
 
 def publish_rows(rows: DataFrame, store_dir: str, run_timestamp: str | None = None,
-                 metrics: DataFrame | None = None) -> DataFrame:
-    """Write feature rows as a new version, gate what was written, add lineage and metrics, then publish it."""
+                 metrics: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """Write feature rows as a new version, gate what was written, add lineage and metrics, then publish it.
+
+    ``metrics`` gets the rows as written and returns the quality metrics.
+    """
     spark, version = rows.sparkSession, new_version(store_dir)
     paths = store_paths(version)
     write_features(rows, paths["features"])
     written = read_features(spark, paths["features"])
     V.feature_store_gate(written)
-    write_lineage(lineage(written, run_timestamp), paths["lineage"])
+    write_lineage(lineage(written, run_timestamp, keep=["entity_type"]), paths["lineage"])
     if metrics is not None:
-        write_metrics_csv(metrics, paths["metrics"])
+        write_metrics_csv(metrics(written), paths["metrics"])
     publish_version(spark, store_dir, version)
     return written
 
@@ -242,7 +259,7 @@ def lookup_features(features: DataFrame, names: list[str]) -> DataFrame:
 
 
 def lineage_for(features: DataFrame, lineage_rows: DataFrame) -> DataFrame:
-    """Feature rows with their lineage attached by ``feature_id``."""
-    return features.join(lineage_rows, "feature_id", "left").select(
+    """Feature rows with their lineage attached; only the lineage of their entity types is read."""
+    return features.join(lineage_rows, ["entity_type", "feature_id"], "left").select(
         "feature_id", "feature_name", "feature_value", "data_source", "calculation_sql", "last_updated"
     )

@@ -36,10 +36,7 @@ SUM, MIN, MAX = "sum", "min", "max"
 
 STATE = {
     "member": (["member_id"], FT.MEMBER_MERGE | {"recent_allowed": SUM, "prior_allowed": SUM}),
-    "provider": (["provider_id"], {
-        "quality_sum": SUM, "quality_n": SUM, "readmission_sum": SUM, "readmission_n": SUM, "adverse_sum": SUM,
-        "adverse_n": SUM, "denial_sum": SUM, "denial_n": SUM, "allowed_sum": SUM, "allowed_n": SUM,
-        "ref_min": MIN, "ref_max": MAX}),
+    "provider": (["provider_id"], FT.PROVIDER_MERGE),
     "provider_members": (["provider_id", "member_id"], {}),
     "provider_specialties": (["provider_id", "provider_specialty"], {"_n": SUM}),
     "service": (["service_code"], {"frequency_annual": SUM, "allowed_sum": SUM, "allowed_n": SUM}),
