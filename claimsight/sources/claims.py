@@ -67,13 +67,17 @@ def read_claims(spark: SparkSession, path: str) -> DataFrame:
     raise ValueError(f"Unsupported claims format for {path}; expected one of {', '.join(SUPPORTED_SUFFIXES)}")
 
 
+def fits_exactly(text: Column, target: T.DataType) -> Column:
+    """Whether a number type holds what plain decimal text says, digit for digit."""
+    wide = text.try_cast(T.DecimalType(38, 18))
+    return F.coalesce(wide.try_cast(target) == wide, F.lit(False)) & ~text.rlike(r"\.[0-9]{18}[0-9]*[1-9]")
+
+
 def _exact_number(name: str, text: Column, target: T.DataType) -> Column:
     """Plain decimal text as ``target`` ('140' is 140.00); fails when the type can't hold the number exactly."""
-    wide = text.try_cast(T.DecimalType(38, 18))
-    typed = wide.try_cast(target)
-    exact = F.coalesce(typed == wide, F.lit(False)) & ~text.rlike(r"\.[0-9]{18}[0-9]*[1-9]")
+    typed = text.try_cast(T.DecimalType(38, 18)).try_cast(target)
     lost = F.raise_error(F.concat(F.lit(f"{name} can't hold the number "), text, F.lit(f" exactly as {target.simpleString()}")))
-    return F.when(is_plain_number(text) & ~exact, lost.cast(target)).otherwise(typed)
+    return F.when(is_plain_number(text) & ~fits_exactly(text, target), lost.cast(target)).otherwise(typed)
 
 
 def text_to_typed(df: DataFrame, keep: list[str] | None = None) -> DataFrame:

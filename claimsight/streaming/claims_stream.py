@@ -17,8 +17,6 @@ The incremental refresh of the feature store is in
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from claimsight.operators import dedup as D
 from claimsight.plans import ingest as I
 from claimsight.schema import TYPED_CLAIM_SCHEMA
-from claimsight.session import publish_table, published_version
+from claimsight.session import publish_table
 from claimsight.sources.claims import claim_text_schema
 
 CLAIM_LINE_SCHEMA = T.StructType(
@@ -82,7 +80,11 @@ def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
 
 def ingest_claim_file_stream(stream: DataFrame, out_dir: str, checkpoint: str,
                              available_now: bool = True) -> StreamingQuery:
-    """Judge each arriving file whole; land accepted files, record every file's status."""
+    """Judge each arriving file whole; land accepted files, record every file's status.
+
+    Batches are named after the stream's own id, which its checkpoint keeps, so
+    several streams can land in one folder.
+    """
 
     def process(batch: DataFrame, batch_id: int) -> None:
         # A file with quoted line ends is read by one task, in order; the header is line 1.
@@ -91,7 +93,8 @@ def ingest_claim_file_stream(stream: DataFrame, out_dir: str, checkpoint: str,
         verdicts = I.file_verdicts(rows).persist()
         landed = verdicts.where(F.col("status") == "landed").select("source_file")
         typed = I.text_to_typed(rows.join(landed, "source_file", "left_semi"), I.FILE_KEYS)
-        I.land_files(typed, verdicts, out_dir, f"batch-{batch_id}")
+        stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        I.land_files(typed, verdicts, out_dir, f"{stream_id}-{batch_id}")
         verdicts.unpersist()
         numbered.unpersist()
 
@@ -200,62 +203,38 @@ ID_COLUMNS = ["claim_id", "member_id", "provider_id", "service_code"]
 
 
 def quality_counters(stream: DataFrame) -> DataFrame:
-    """Running row, null-cell, flag and null-id counters (one row)."""
-    null_cells = sum((F.count_if(F.col(c).isNull()) for c in stream.columns), F.lit(0))
-    return stream.agg(
-        F.count(F.lit(1)).alias("row_count"),
-        null_cells.alias("null_cell_count"),
-        F.sum("denial_flag").alias("denial_sum"),
-        F.count("denial_flag").alias("denial_n"),
-        F.sum("readmission_30d").alias("readmission_sum"),
-        F.count("readmission_30d").alias("readmission_n"),
-        F.count_if(F.col("claim_id").isNull()).alias("claim_id_nulls"),
-    )
-
-
-def distinct_id_counts(stream: DataFrame) -> DataFrame:
-    """Exact running distinct counts of the id columns: first sightings kept in state, then counted."""
-    pairs = stream.select(
-        F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("value")) for c in ID_COLUMNS])).alias("p")
-    ).select("p.column", "p.value").where(F.col("value").isNotNull())
-    return pairs.dropDuplicates(["column", "value"]).groupBy("column").agg(F.count(F.lit(1)).alias("distinct_values"))
+    """Running counters behind the nine metrics: a row ``lines`` and one per id column.
 
-
-def quality_metrics_stream(stream: DataFrame, out_dir: str, checkpoint_dir: str,
-                           available_now: bool = True) -> list[StreamingQuery]:
-    """Two running aggregations; :func:`published_quality_metrics` combines their latest output."""
-    q1 = _publish_complete(quality_counters(stream), os.path.join(out_dir, "counters"),
-                           os.path.join(checkpoint_dir, "counters"), available_now)
-    q2 = _publish_complete(distinct_id_counts(stream), os.path.join(out_dir, "distinct"),
-                           os.path.join(checkpoint_dir, "distinct"), available_now)
-    return [q1, q2]
-
-
-def published_quality_metrics(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The nine metrics from the two published running aggregates.
-
-    Both inputs are tiny (one row and four rows); they are unpivoted into
-    metric parts and summed per metric, so no join is needed.
+    ``n`` counts lines or, for an id column, its distinct values: their first
+    sightings, which Spark keeps as state.
     """
-    c = spark.read.parquet(published_version(spark, os.path.join(out_dir, "counters")))
-    d = spark.read.parquet(published_version(spark, os.path.join(out_dir, "distinct")))
-    counter_parts = {
-        "row_count": F.col("row_count"),
-        "null_cell_count": F.col("null_cell_count"),
-        "denial_rate": F.col("denial_sum").cast("double") / F.col("denial_n"),
-        "readmission_rate": F.col("readmission_sum").cast("double") / F.col("readmission_n"),
-        "duplicate_claim_id_count": F.col("row_count") - F.when(F.col("claim_id_nulls") > 0, 1).otherwise(0),
+    null_cells = sum((F.col(c).isNull().cast("long") for c in stream.columns), F.lit(0).cast("long"))
+    flags = {f"{c}_{part}": v.cast("long") for c in ("denial_flag", "readmission_30d")
+             for part, v in (("sum", F.col(c)), ("n", F.col(c).isNotNull()))}
+    lines = stream.select(F.lit("lines").alias("counter"), null_cells.alias("null_cells"), F.col("claim_id").isNull().cast("long").alias("id_nulls"),
+                          *[v.alias(c) for c, v in flags.items()])
+    seen = stream.select(F.explode(F.array(*[F.struct(F.lit(c).alias("counter"), F.col(c).alias("value")) for c in ID_COLUMNS])).alias("id"))
+    first = seen.select("id.counter", "id.value").where("value is not null").dropDuplicates(["counter", "value"]).select("counter")
+    every = lines.unionByName(first, allowMissingColumns=True)
+    return every.groupBy("counter").agg(F.count(F.lit(1)).alias("n"), *[F.sum(c).alias(c) for c in ["null_cells", "id_nulls", *flags]])
+
+
+def metrics_from_counters(counters: DataFrame) -> DataFrame:
+    """The nine metric rows from :func:`quality_counters`."""
+    of = lambda counter, column="n": F.coalesce(F.max(F.when(F.col("counter") == counter, F.col(column))), F.lit(0))
+    rate = lambda flag: F.try_divide(of("lines", f"{flag}_sum").cast("double"), F.nullif(of("lines", f"{flag}_n"), F.lit(0)))
+    values = {
+        "row_count": of("lines"), **{f"{c}_unique_count": of(c) for c in ID_COLUMNS},
+        "duplicate_claim_id_count": of("lines") - of("claim_id") - F.when(of("lines", "id_nulls") > 0, 1).otherwise(0),
+        "null_cell_count": of("lines", "null_cells"), "denial_rate": rate("denial_flag"), "readmission_rate": rate("readmission_30d"),
     }
-    parts = c.select(F.explode(F.array(*[
-        F.struct(F.lit(k).alias("metric"), v.cast("double").alias("value")) for k, v in counter_parts.items()
-    ])).alias("m")).select("m.metric", "m.value")
-    unique = d.select(F.concat(F.col("column"), F.lit("_unique_count")).alias("metric"),
-                      F.col("distinct_values").cast("double").alias("value"))
-    dup = d.where(F.col("column") == "claim_id").select(
-        F.lit("duplicate_claim_id_count").alias("metric"), (-F.col("distinct_values")).cast("double").alias("value"))
-    zeros = c.select(F.explode(F.array(*[F.lit(f"{k}_unique_count") for k in ID_COLUMNS])).alias("metric"),
-                     F.lit(0.0).alias("value"))
-    return parts.unionByName(unique).unionByName(dup).unionByName(zeros).groupBy("metric").agg(
-        F.sum("value").alias("value"))
+    one = counters.agg(*[v.cast("double").alias(name) for name, v in values.items()])
+    return one.select(F.explode(F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).alias("value")) for m in values])).alias("m")).select("m.*")
+
 
+def quality_metrics_stream(stream: DataFrame, published: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Publish all nine metrics together after each trigger."""
+    def process(batch: DataFrame, batch_id: int) -> None:
+        publish_table(metrics_from_counters(batch), published)
 
+    return _start(quality_counters(stream).writeStream.outputMode("complete").foreachBatch(process), checkpoint, available_now)

@@ -116,12 +116,12 @@ def feature_refresh_stream(stream: DataFrame, out_dir: str, checkpoint: str, as_
     store_dir = os.path.join(out_dir, "store")
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return  # a delivered file without lines changes nothing
         checks = V.typed_claim_checks(batch.schema)
         V.gate(V.validation_report(batch, checks), checks)
         versions = read_if_exists(spark, paths["versions"])
-        earlier = [] if versions is None else [
-            r["batch_id"] for r in versions.where(F.col("batch_id") < batch_id).select("batch_id").distinct().collect()]
-        last = max(earlier) if earlier else None
+        last = None if versions is None else versions.where(F.col("batch_id") < batch_id).agg(F.max("batch_id")).first()[0]
         state = {}
         for name, part in partial_state(batch, as_of).items():
             previous = None
