@@ -40,6 +40,8 @@ LOOKUP_ENTITIES = [("member", "M0000000000"), ("provider", "P100000000"), ("memb
 LOOKUP_FEATURES = ["utilization_tier", "referral_pattern", "outlier_flag"]
 LINEAGE_PROVIDER = "P100000000"
 CHANGE_DATES = ("2025-12-09", "2026-06-09")
+#: The latest date whose following six months are over.
+OUTCOMES_UNTIL = "2025-12-09"
 SNAPSHOT_INITIAL = ["2026-05-01", "2026-06-01"]
 SNAPSHOT_MERGE = ["2026-06-09", "2026-06-01"]
 
@@ -459,6 +461,12 @@ def member_features_at_service(spark: SparkSession, data_dir: str) -> DataFrame:
     return SN.features_at_service(claim_lines(spark, data_dir), read_table(spark, data_dir, "feature_requests"))
 
 
+def member_features_with_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Members at past dates with what the next six months brought, for training and backtests."""
+    spans, requests = (read_table(spark, data_dir, t) for t in ("enrollment_spans", "feature_requests"))
+    return SN.features_with_outcomes(claim_lines(spark, data_dir), spans, requests, OUTCOMES_UNTIL)
+
+
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each feature's distribution moved between two as-of dates."""
     a, b = [H.point_in_time_feature_rows(claim_lines(spark, data_dir), d) for d in CHANGE_DATES]
@@ -490,6 +498,21 @@ def provider_cost_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return CO.provider_cost_outliers(claim_lines(spark, data_dir))
 
 
+def provider_panel_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole cost of the members that each provider mainly looks after."""
+    return CO.provider_panel_costs(claim_lines(spark, data_dir))
+
+
+def inpatient_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hospital stays, readmissions and the cost of the month after discharge."""
+    return CO.inpatient_episodes(claim_lines(spark, data_dir))
+
+
+def claim_payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each claim line says was paid against what was posted."""
+    return P.claim_payment_reconciliation(claim_lines(spark, data_dir), read_table(spark, data_dir, "claim_payments"))
+
+
 def payment_reversal_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """What was finally paid per chain of payments, reversals and corrections."""
     return P.payment_reversal_chains(read_table(spark, data_dir, "claim_payments"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,15 +20,16 @@ def month_start(number: Column) -> Column:
     return F.make_date(F.floor(number / 12).cast("int"), F.pmod(number, F.lit(12)).cast("int") + 1, F.lit(1))
 
 
-def enrolled_periods(spans: DataFrame) -> DataFrame:
-    """``member_id, first, last``: the months a member is covered in, as periods that neither overlap nor touch.
+def enrolled_periods(spans: DataFrame, number: Callable[[Column], Column]) -> DataFrame:
+    """``member_id, first, last``: when a member is covered, as periods that neither overlap nor touch.
 
     A null ``end_date`` never ends; a span that ends before it starts covers
-    nothing. ``first`` and ``last`` are month numbers.
+    nothing. ``number`` turns dates into the whole numbers to count in, such as
+    :func:`month_number` or ``unix_date``.
     """
-    valid = spans.where("end_date is null or end_date >= start_date").select(
-        "member_id", month_number("start_date").alias("first"),
-        F.coalesce(month_number("end_date"), month_number(F.lit("9999-12-31").cast("date"))).alias("last")).distinct()
+    end = F.coalesce("end_date", F.lit("9999-12-31").cast("date"))
+    valid = spans.where(end >= F.col("start_date")).select(
+        "member_id", number(F.col("start_date")).alias("first"), number(end).alias("last")).distinct()
     by_start = Window.partitionBy("member_id").orderBy("first", "last")
     reached = F.max("last").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
     starts = valid.withColumn("starts", F.when(F.col("first") > reached + 1, 1).when(reached.isNull(), 1).otherwise(0))
@@ -42,7 +45,7 @@ def member_month_costs(claims: DataFrame, spans: DataFrame) -> DataFrame:
     months in which periods begin and end, and a member's lines meet the period
     that began last.
     """
-    periods = enrolled_periods(spans)
+    periods = enrolled_periods(spans, month_number)
     lines = claims.groupBy("member_id", month_number("service_date").alias("first")).agg(
         F.count(F.lit(1)).alias("lines"), F.sum("allowed_amount").alias("allowed"),
         F.count_if(C.is_er(F.col("place_of_service"))).alias("er"))
@@ -85,3 +88,50 @@ def provider_cost_outliers(claims: DataFrame) -> DataFrame:
     return joined.where(F.col("allowed") > F.col("quantile") * F.col("priced").cast("decimal(18,0)")).select(
         "provider_id", "service_code", "claim_lines", mean("allowed", "priced").alias("mean_allowed"),
         mean("code_allowed", "code_priced").alias("code_mean"), F.col("quantile").cast("double").alias("code_q90"))
+
+
+#: Eligibility records that match nobody are booked on this member; its rows mix people.
+PLACEHOLDER_MEMBER = "M0000000000"
+
+
+def provider_panel_costs(claims: DataFrame) -> DataFrame:
+    """Whole cost of the members that each provider mainly looks after, whoever billed it.
+
+    A member's main provider has most of its visit lines, then the latest one,
+    then the smallest id. Members without visits, and the placeholder member,
+    are counted in a row without a provider.
+    """
+    visit = C.service_category(F.col("service_code")) == "evaluation_management"
+    pairs = claims.groupBy("member_id", "provider_id").agg(
+        F.count_if(visit).alias("visits"), F.max(F.when(visit, F.unix_date("service_date"))).alias("latest"), F.sum("allowed_amount").alias("allowed"))
+    candidate = F.when((F.col("visits") > 0) & (F.col("member_id") != PLACEHOLDER_MEMBER), F.struct(
+        (-F.col("visits")).alias("fewest"), (-F.col("latest")).alias("oldest"), "provider_id", "allowed"))
+    members = pairs.groupBy("member_id").agg(F.min(candidate).alias("main"), F.sum("allowed").alias("allowed"))
+    panels = members.groupBy("main.provider_id").agg(
+        F.count(F.lit(1)).alias("panel_members"), F.sum("allowed").cast("decimal(38,2)").alias("panel_allowed"),
+        F.coalesce(F.sum("main.allowed"), F.lit(0)).cast("decimal(38,2)").alias("own_allowed"))
+    return panels.withColumn("allowed_per_member", F.col("panel_allowed").cast("double") / F.col("panel_members"))
+
+
+def inpatient_episodes(claims: DataFrame, readmitted_within: int = 30, followed_for: int = 30) -> DataFrame:
+    """One row per hospital stay: cost, whether it is a readmission, and all cost of the month after discharge.
+
+    A stay is a run of inpatient days without a day between them. The
+    placeholder member has none. A member's lines are first added up by day,
+    which bounds every window by the number of days.
+    """
+    inpatient = F.col("place_of_service").eqNullSafe("INPATIENT")
+    days = claims.where(F.col("member_id") != PLACEHOLDER_MEMBER).groupBy("member_id", "service_date").agg(
+        F.sum("allowed_amount").alias("allowed"), F.count_if(inpatient).alias("lines"),
+        F.sum(F.when(inpatient, F.col("allowed_amount"))).alias("stay"), F.max(F.when(inpatient, F.col("readmission_30d"))).alias("flag"))
+    by_day = Window.partitionBy("member_id").orderBy("day")
+    days = days.withColumn("day", F.unix_date("service_date"))
+    days = days.withColumn("after", F.sum("allowed").over(by_day.rangeBetween(1, followed_for))).where("lines > 0")
+    before = F.lag("day").over(by_day)
+    days = days.withColumn("begins", F.when(before >= F.col("day") - 1, 0).otherwise(1))
+    stays = days.withColumn("stay_no", F.sum("begins").over(by_day)).groupBy("member_id", "stay_no").agg(
+        F.min("service_date").alias("first_day"), F.max("service_date").alias("last_day"), F.sum("stay").cast("decimal(28,2)").alias("stay_allowed"),
+        F.max("flag").alias("supplied_flag"), F.max_by("after", "day").alias("after"))
+    since = F.datediff("first_day", F.lag("last_day").over(Window.partitionBy("member_id").orderBy("stay_no")))
+    return stays.select("member_id", "first_day", "last_day", "stay_allowed", F.coalesce(since <= readmitted_within, F.lit(False)).alias("readmission"),
+                        "supplied_flag", F.coalesce("after", F.lit(0)).cast("decimal(28,2)").alias("after_allowed"))

@@ -41,3 +41,26 @@ pairs AS (SELECT provider_id, service_code, count(*) AS claim_lines, sum(allowed
 SELECT provider_id, service_code, claim_lines, CAST(allowed AS DOUBLE) / claim_lines AS mean_allowed, code_mean, q / 1000.0::DOUBLE AS code_q90
 FROM pairs JOIN cuts USING (service_code) JOIN codes USING (service_code)
 WHERE CAST(allowed * 100 AS HUGEINT) * 10 > q * claim_lines"""
+
+
+PROVIDER_PANEL_COSTS_SQL = """
+WITH visits AS (
+  SELECT member_id, provider_id, row_number() OVER (PARTITION BY member_id ORDER BY count(*) DESC, max(service_date) DESC, provider_id COLLATE C) AS place
+  FROM claim_lines WHERE starts_with(service_code, '99') AND member_id <> 'M0000000000' GROUP BY member_id, provider_id
+)
+SELECT v.provider_id, count(DISTINCT c.member_id) AS panel_members, CAST(sum(allowed_amount) AS DECIMAL(38,2)) AS panel_allowed,
+  CAST(coalesce(sum(allowed_amount) FILTER (WHERE c.provider_id = v.provider_id), 0) AS DECIMAL(38,2)) AS own_allowed,
+  CAST(sum(allowed_amount) AS DOUBLE) / count(DISTINCT c.member_id) AS allowed_per_member
+FROM claim_lines c LEFT JOIN visits v ON v.member_id = c.member_id AND place = 1 GROUP BY v.provider_id"""
+
+INPATIENT_EPISODES_SQL = """
+WITH own AS (SELECT * FROM claim_lines WHERE member_id <> 'M0000000000'),
+stay_days AS (SELECT DISTINCT member_id, service_date FROM own WHERE place_of_service = 'INPATIENT'),
+runs AS (SELECT *, service_date - CAST(row_number() OVER (PARTITION BY member_id ORDER BY service_date) AS INTEGER) AS run FROM stay_days),
+ends AS (SELECT member_id, min(service_date) AS first_day, max(service_date) AS last_day FROM runs GROUP BY member_id, run),
+stays AS (SELECT *, coalesce(first_day - lag(last_day) OVER (PARTITION BY member_id ORDER BY first_day) <= 30, false) AS readmission FROM ends)
+SELECT s.*, CAST(sum(allowed_amount) FILTER (WHERE inside) AS DECIMAL(28,2)) AS stay_allowed,
+  max(readmission_30d) FILTER (WHERE inside) AS supplied_flag,
+  CAST(coalesce(sum(allowed_amount) FILTER (WHERE service_date > last_day), 0) AS DECIMAL(28,2)) AS after_allowed
+FROM stays s JOIN own c ON c.member_id = s.member_id AND service_date BETWEEN first_day AND last_day + 30,
+  LATERAL (SELECT coalesce(place_of_service = 'INPATIENT', false) AND service_date <= last_day AS inside) GROUP BY ALL"""

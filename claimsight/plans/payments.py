@@ -9,8 +9,8 @@ from claimsight.operators.graph import chains
 from claimsight.plans.costs import month_number, month_start
 
 
-def payment_reversal_chains(payments: DataFrame) -> DataFrame:
-    """One row per chain of payments that reverse or correct each other, directly or through others.
+def with_chains(payments: DataFrame) -> DataFrame:
+    """``payments`` with ``chain``, equal for payments that reverse or correct each other, directly or through others.
 
     A ``prior_payment_id`` that no payment has, or that is the payment's own,
     links nothing; a payment without links is a chain of one. Only linked
@@ -20,12 +20,33 @@ def payment_reversal_chains(payments: DataFrame) -> DataFrame:
     links = payments.where("prior_payment_id <> payment_id").select(
         F.col("payment_id").alias("node"), F.col("prior_payment_id").alias("back")).distinct().join(known, "back", "left_semi")
     placed = payments.join(chains(links), F.col("payment_id") == F.col("node"), "left")
-    return placed.groupBy(F.coalesce("chain", "payment_id").alias("chain")).agg(
+    return placed.select(*payments.columns, F.coalesce("chain", "payment_id").alias("chain"))
+
+
+def payment_reversal_chains(payments: DataFrame) -> DataFrame:
+    """One row per chain of payments, named by its smallest payment id: what was paid in the end, and when."""
+    return with_chains(payments).groupBy("chain").agg(
         F.min("payment_id").alias("chain_id"), F.count(F.lit(1)).alias("payments"), F.count_distinct("claim_id").alias("claims"),
         F.sum("amount").cast("decimal(38,2)").alias("net_amount"), F.min("paid_on").alias("first_paid_on"),
         F.max("paid_on").alias("last_paid_on")).drop("chain")
 
 
+def claim_payment_reconciliation(claims: DataFrame, payments: DataFrame) -> DataFrame:
+    """What each claim line says was paid against what was posted for it.
+
+    A line's own amount is that of its latest delivery. A chain of payments
+    belongs to the line of its first one, even if later postings name a
+    replacement claim. Lines that only payments know are ``unknown_claim``.
+    """
+    line = ["claim_id", "line_no"]
+    said = claims.groupBy(*line).agg(F.max(F.struct("received_at", "paid_amount"))["paid_amount"].alias("paid_amount"), F.lit(True).alias("known"))
+    chain = with_chains(payments).groupBy("chain").agg(F.min_by(F.struct(*line), "payment_id").alias("line"), F.sum("amount").alias("net"))
+    posted = chain.groupBy("line").agg(F.sum("net").alias("posted")).select("line.*", "posted")
+    amount, own = F.coalesce("posted", F.lit(0)).cast("decimal(38,2)"), F.col("paid_amount")
+    status = F.when(F.col("known").isNull(), "unknown_claim").when(amount < own, "underposted").when(amount > own, "overposted").otherwise("matched")
+    return said.join(posted, line, "full").select(*line, "paid_amount", amount.alias("posted_amount"), status.alias("status"))
+
+
 def development_triangle(payments: DataFrame) -> DataFrame:
     """``service_month, months_after, paid``: what each month's services had cost so many months later.
 

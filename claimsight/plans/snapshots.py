@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from claimsight.functions import claims as C
 from claimsight.operators.population import with_ranks
 from claimsight.plans import features as FT
+from claimsight.plans.costs import enrolled_periods
 from claimsight.plans.store import normalise_as_of
 
 _MERGE = {"sum": F.sum, "min": F.min, "max": F.max}
@@ -101,3 +102,32 @@ def features_at_service(claims: DataFrame, requests: DataFrame) -> DataFrame:
     lines = claims.select(*columns, (dates_before(F.col("service_date"), dates) - 1).alias("snapshot"))
     return lines.join(member_snapshots(claims, dates), ["member_id", "snapshot"], "left").select(
         *columns, "snapshot_date", *features)
+
+
+def features_with_outcomes(claims: DataFrame, spans: DataFrame, requests: DataFrame, until: str, months: int = 6) -> DataFrame:
+    """Members at each requested date up to ``until``, with what happened in the ``months`` after it.
+
+    Features know only lines served and received by the date; outcomes count
+    all lines of the period after it, whenever received. ``fully_enrolled``
+    tells whether the member was covered on every day of that period.
+    """
+    asked = [d for d in snapshot_dates(requests) if d <= dt.date.fromisoformat(until)]
+    dates = asked or [dt.date.fromisoformat(until)]
+    ends = lambda holds: reduce(add, [holds(F.unix_date(F.add_months(F.lit(d), months))).cast("int") for d in dates], F.lit(0))
+    # The dates whose period holds a day, or lies within a covered one, follow each other.
+    through = lambda first, last: F.explode(F.when(last >= first, F.sequence(first, last))).alias("snapshot")
+    daily = claims.groupBy("member_id", "service_date").agg(
+        F.count_if(C.is_er(F.col("place_of_service"))).alias("er"), F.max("readmission_30d").alias("readmission"), F.sum("allowed_amount").alias("allowed"))
+    over = ends(lambda end: end < F.unix_date("service_date"))
+    outcomes = daily.select("*", through(over, dates_before(F.col("service_date"), dates) - 1)).groupBy("member_id", "snapshot").agg(
+        F.sum("er").alias("next_er_visits"), F.max("readmission").alias("next_readmission"), F.sum("allowed").alias("next_allowed"))
+    # A period starts the day after its date, so cover from that day on is enough.
+    starts = dates_before(F.date_from_unix_date((F.col("first") - 1).cast("int")), dates)
+    covered = enrolled_periods(spans, F.unix_date).select("member_id", through(starts, ends(lambda end: end <= F.col("last")) - 1))
+    none = lambda name, kind: F.coalesce(name, F.lit(0)).cast(kind).alias(name)
+    known = member_snapshots(claims, dates).where(F.lit(bool(asked)))
+    return known.join(outcomes, ["member_id", "snapshot"], "left").join(
+        covered.withColumn("covered", F.lit(True)), ["member_id", "snapshot"], "left").select(
+        F.col("snapshot_date").cast("string").alias("as_of_date"), "member_id", *[name for name, _ in FT.MEMBER_FEATURES],
+        none("next_er_visits", "bigint"), none("next_readmission", "int"), none("next_allowed", "decimal(28,2)"),
+        F.coalesce("covered", F.lit(False)).alias("fully_enrolled"))

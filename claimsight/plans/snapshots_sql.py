@@ -39,3 +39,18 @@ MEMBER_FEATURES_AT_SERVICE_SQL = f"""
 WITH snapshots AS MATERIALIZED ({SNAPSHOTS_SQL})
 SELECT c.claim_id, c.line_no, c.member_id, c.service_date, s.d AS snapshot_date, s.* EXCLUDE (d, member_id)
 FROM claim_lines c ASOF LEFT JOIN snapshots s ON c.member_id = s.member_id AND c.service_date > s.d"""
+
+
+MEMBER_FEATURES_WITH_OUTCOMES_SQL = f"""
+WITH snapshots AS MATERIALIZED (SELECT * FROM ({SNAPSHOTS_SQL}) WHERE d <= DATE '2025-12-09'),
+days AS (SELECT d, unnest(generate_series(d + INTERVAL 1 DAY, d + INTERVAL 6 MONTH, INTERVAL 1 DAY))::DATE AS day FROM (SELECT DISTINCT d FROM snapshots)),
+covered AS (
+  SELECT d, member_id, count(DISTINCT day) AS n FROM days JOIN enrollment_spans
+    ON day BETWEEN start_date AND coalesce(end_date, DATE '9999-12-31') GROUP BY ALL
+), outcomes AS (
+  SELECT s.d, s.member_id, count(*) FILTER (WHERE place_of_service = 'ER') AS er, max(readmission_30d) AS readmission, sum(allowed_amount) AS allowed
+  FROM snapshots s JOIN claim_lines c ON c.member_id = s.member_id AND service_date > d AND service_date <= d + INTERVAL 6 MONTH GROUP BY ALL
+)
+SELECT CAST(s.d AS VARCHAR) AS as_of_date, s.* EXCLUDE (d), coalesce(er, 0) AS next_er_visits, coalesce(readmission, 0) AS next_readmission,
+  CAST(coalesce(allowed, 0) AS DECIMAL(28,2)) AS next_allowed, coalesce(n = (SELECT count(*) FROM days WHERE days.d = s.d), false) AS fully_enrolled
+FROM snapshots s LEFT JOIN outcomes USING (d, member_id) LEFT JOIN covered USING (d, member_id)"""

@@ -67,6 +67,10 @@ CASES = {
     "member_features_at_service": (jobs.member_features_at_service, SNS.MEMBER_FEATURES_AT_SERVICE_SQL),
     "member_month_costs": (jobs.member_month_costs, CS.MEMBER_MONTH_COSTS_SQL),
     "provider_cost_outliers": (jobs.provider_cost_outliers, CS.PROVIDER_COST_OUTLIERS_SQL),
+    "member_features_with_outcomes": (jobs.member_features_with_outcomes, SNS.MEMBER_FEATURES_WITH_OUTCOMES_SQL),
+    "provider_panel_costs": (jobs.provider_panel_costs, CS.PROVIDER_PANEL_COSTS_SQL),
+    "inpatient_episodes": (jobs.inpatient_episodes, CS.INPATIENT_EPISODES_SQL),
+    "claim_payment_reconciliation": (jobs.claim_payment_reconciliation, PS.CLAIM_PAYMENT_RECONCILIATION_SQL),
     "feature_drift": (jobs.feature_drift, DS.FEATURE_DRIFT_SQL),
     "payment_reversal_chains": (jobs.payment_reversal_chains, PS.PAYMENT_REVERSAL_CHAINS_SQL),
     "unpaid_claims_estimate": (jobs.unpaid_claims_estimate, PS.UNPAID_CLAIMS_ESTIMATE_SQL),

@@ -76,3 +76,36 @@ def test_unpaid_claims_grow_as_earlier_months_did(spark):
     assert paid == {(1, 0): 100, (1, 1): 150, (1, 2): 180, (2, 0): 60, (2, 1): 120, (3, 0): 10}
     got = {r["service_month"].month: (r["age_months"], r["development"], r["ultimate"]) for r in payments.unpaid_claims_estimate(table, triangle).collect()}
     assert got == {1: (2, 1.0, 180.0), 2: (1, 1.2, 144.0), 3: (0, 270 / 160 * 1.2, 10 * 270 / 160 * 1.2), 5: (-2, 1.0, 7.0)}
+
+
+def test_stays_readmissions_and_the_month_after(spark):
+    line = lambda day, amount, place="INPATIENT", **more: {"service_date": day, "allowed_amount": amount, "place_of_service": place, **more}
+    lines = claims(spark, [
+        line("2025-01-01", 10), line("2025-01-02", 10, readmission_30d=1), line("2025-01-02", 5), line("2025-01-02", 3, "OFFICE"),
+        line("2025-01-10", 7, None), line("2025-02-01", 100), line("2025-03-04", 1000), line("2025-03-05", 1, "ER"),
+        line("2025-01-05", 50, member_id="M0000000000"), line("2025-01-05", 60, member_id="M2")])
+    got = [tuple(r) for r in costs.inpatient_episodes(lines).orderBy("member_id", "first_day").collect()]
+    d, m = D, Decimal
+    # 30 days after 2 January is 1 February, 31 days after that is 4 March.
+    assert got == [("M1", d(2025, 1, 1), d(2025, 1, 2), m("25.00"), False, 1, m("107.00")), ("M1", d(2025, 2, 1), d(2025, 2, 1), m("100.00"), True, 0, m("0.00")),
+                   ("M1", d(2025, 3, 4), d(2025, 3, 4), m("1000.00"), False, 0, m("1.00")), ("M2", d(2025, 1, 5), d(2025, 1, 5), m("60.00"), False, 0, m("0.00"))]
+
+
+def test_panels_hold_each_member_once(spark):
+    row = lambda member, provider, code, day, amount: {"member_id": member, "provider_id": provider, "service_code": code, "service_date": day, "allowed_amount": amount}
+    lines = claims(spark, [
+        row("M1", "P1", "99213", "2025-01-01", 1), row("M1", "P2", "99213", "2025-02-01", 2), row("M1", "P3", "80000", "2025-03-01", 4),
+        row("M2", "P2", "99213", "2025-01-01", 8), row("M2", "P1", "99213", "2025-01-01", 16), row("M3", "P1", "J1", "2025-01-01", 32),
+        row("M0000000000", "P1", "99213", "2025-01-01", 64)])
+    got = {r["provider_id"]: (r["panel_members"], int(r["panel_allowed"]), int(r["own_allowed"])) for r in costs.provider_panel_costs(lines).collect()}
+    assert got == {"P2": (1, 7, 2), "P1": (1, 24, 16), None: (2, 96, 0)}
+
+
+def test_postings_are_held_against_the_latest_claim_line(spark):
+    at = lambda day: dt.datetime(2025, 1, day, 12)
+    lines = claims(spark, [{"claim_id": "C1", "paid_amount": 90, "received_at": at(1)}, {"claim_id": "C1", "paid_amount": 80, "received_at": at(2)},
+                           {"claim_id": "C2", "paid_amount": 5}, {"claim_id": "C3", "paid_amount": 0}])
+    rows = [(1, "C1", None, 100), (2, "C9", 1, -20), (3, "C2", None, 4), (4, "C8", None, 3)]
+    postings = spark.createDataFrame([(i, c, 1, p, Decimal(a)) for i, c, p, a in rows], "payment_id long, claim_id string, line_no int, prior_payment_id long, amount decimal(18,2)")
+    got = {r["claim_id"]: (r["paid_amount"], int(r["posted_amount"]), r["status"]) for r in payments.claim_payment_reconciliation(lines, postings).collect()}
+    assert got == {"C1": (80, 80, "matched"), "C2": (5, 4, "underposted"), "C3": (0, 0, "matched"), "C8": (None, 3, "unknown_claim")}

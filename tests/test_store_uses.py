@@ -31,6 +31,21 @@ def test_features_at_service_never_look_ahead(spark):
     assert snapshots.features_at_service(lines, requests.limit(0)).where("snapshot_date is null").count() == 5
 
 
+def test_outcomes_follow_the_date_and_need_whole_cover(spark):
+    lines = claims(spark, [
+        {"service_date": "2025-01-10", "received_at": dt.datetime(2025, 1, 12, 12)}, {"service_date": "2025-02-01", "allowed_amount": 5},
+        {"service_date": "2025-02-02", "allowed_amount": 7, "place_of_service": "ER", "readmission_30d": 1}, {"service_date": "2025-08-01", "allowed_amount": 11},
+        {"service_date": "2025-08-02", "allowed_amount": 13}])
+    requests = spark.createDataFrame([("2025-02-01",), ("2025-03-01",), ("2026-01-01",)], "as_of_date string")
+    span = lambda *rows: spark.createDataFrame([(i, "M1", D.fromisoformat(a), b and D.fromisoformat(b)) for i, (a, b) in enumerate(rows)],
+                                               "span_id long, member_id string, start_date date, end_date date")
+    outcomes = lambda spans: {r["as_of_date"]: (r["next_er_visits"], r["next_readmission"], int(r["next_allowed"]), r["fully_enrolled"])
+                              for r in snapshots.features_with_outcomes(lines, spans, requests, "2025-12-09").collect()}
+    assert outcomes(span(("2025-02-02", "2025-05-01"), ("2025-05-02", "2025-08-01"))) == {"2025-02-01": (1, 1, 18, True), "2025-03-01": (0, 0, 24, False)}
+    assert outcomes(span(("2025-02-03", None))) == {"2025-02-01": (1, 1, 18, False), "2025-03-01": (0, 0, 24, True)}
+    assert snapshots.features_with_outcomes(lines, span(("2025-01-01", None)), requests, "2024-12-09").count() == 0
+
+
 def test_drift_of_labels_and_numbers(spark):
     rows = lambda name, values: [("member", name, v) for v in values]
     table = lambda *parts: spark.createDataFrame([r for p in parts for r in p], "entity_type string, feature_name string, feature_value string")
