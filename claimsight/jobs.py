@@ -467,6 +467,12 @@ def member_features_with_outcomes(spark: SparkSession, data_dir: str) -> DataFra
     return SN.features_with_outcomes(claim_lines(spark, data_dir), spans, requests, OUTCOMES_UNTIL)
 
 
+def feature_value_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each feature value with the dates between which it was known, as published."""
+    versions = SN.feature_value_versions(claim_lines(spark, data_dir), read_table(spark, data_dir, "feature_requests"))
+    return publish_table(versions, job_dir(spark, "feature_value_versions", data_dir))
+
+
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each feature's distribution moved between two as-of dates."""
     a, b = [H.point_in_time_feature_rows(claim_lines(spark, data_dir), d) for d in CHANGE_DATES]

@@ -226,7 +226,7 @@ PROVIDER_MERGE = {
 _COMBINE = {"sum": F.sum, "min": F.min, "max": F.max}
 
 
-def _provider_sums() -> list[Column]:
+def provider_sums() -> list[Column]:
     ref = F.col("referring_provider_id")
     return [
         F.sum("quality_score_cms").alias("quality_sum"),
@@ -245,13 +245,13 @@ def _provider_sums() -> list[Column]:
 
 
 def provider_aggregates(claims: DataFrame) -> DataFrame:
-    return claims.groupBy("provider_id").agg(*_provider_sums())
+    return claims.groupBy("provider_id").agg(*provider_sums())
 
 
 def provider_parts(claims: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Per-provider aggregates and specialty counts, both rolled up from one pass over the claims."""
     parts = materialize(claims.groupBy("provider_id", "provider_specialty").agg(
-        F.count(F.lit(1)).alias("_n"), *_provider_sums()), "provider-parts")
+        F.count(F.lit(1)).alias("_n"), *provider_sums()), "provider-parts")
     rolled = parts.groupBy("provider_id").agg(*[_COMBINE[rule](c).alias(c) for c, rule in PROVIDER_MERGE.items()])
     return rolled, parts.where("provider_specialty is not null").select("provider_id", "provider_specialty", "_n")
 
@@ -297,7 +297,7 @@ def _ranked_provider_aggregates(claims: DataFrame | None, aggregates: DataFrame
     return with_ranks(means, "_mean_exact")
 
 
-def _efficiency(ranked: DataFrame):
+def _efficiency() -> Column:
     num, den = average_rank_numerator(F.col("below"), F.col("ties"), F.col("n"))
     return round_ratio(num, den)
 
@@ -307,7 +307,7 @@ def provider_cost_efficiency(claims: DataFrame, aggregates: DataFrame | None = N
     return ranked.select(
         "provider_id",
         (F.col("allowed_sum").cast("double") / F.col("allowed_n")).alias("mean_allowed"),
-        _efficiency(ranked).alias("cost_efficiency_percentile"),
+        _efficiency().alias("cost_efficiency_percentile"),
     )
 
 
@@ -345,27 +345,31 @@ def provider_features(claims: DataFrame | None, aggregates: DataFrame | None = N
     counts = specialty_counts if specialty_counts is not None else value_counts(claims, "provider_id", "provider_specialty")
     modes = mode_from_counts(counts, "provider_id", "provider_specialty", "specialty_rows")
     joined = ranked.join(members, "provider_id", "left").join(modes, "provider_id", "left")
-    return joined.select(
-        "provider_id",
+    return joined.select("provider_id", *provider_feature_columns())
+
+
+def provider_feature_columns() -> list[Column]:
+    """The eight provider features from a provider's aggregates, members, specialty and rank statistics."""
+    return [
         F.col("provider_specialty").alias("specialty"),
         F.coalesce("member_attribution_count", F.lit(0)).cast("bigint").alias("member_attribution_count"),
         mean_r4(F.col("quality_sum"), F.col("quality_n")).alias("quality_score_cms"),
-        _efficiency(joined).alias("cost_efficiency_percentile"),
+        _efficiency().alias("cost_efficiency_percentile"),
         mean_r4(F.col("readmission_sum"), F.col("readmission_n")).alias("readmission_rate"),
         mean_r4(F.col("adverse_sum"), F.col("adverse_n")).alias("adverse_event_rate"),
         F.when(F.col("ref_min") != F.col("ref_max"), "diverse").otherwise("concentrated").alias("referral_pattern"),
         mean_r4(F.col("denial_sum"), F.col("denial_n")).alias("claims_denial_rate"),
-    )
+    ]
 
 
 # --------------------------------------------------------------------------
 # Service lines
 # --------------------------------------------------------------------------
 
-_SERVICE_SUMS = ["frequency_annual", "allowed_sum", "allowed_n"]
+SERVICE_SUMS = ["frequency_annual", "allowed_sum", "allowed_n"]
 
 
-def _service_sums() -> list[Column]:
+def service_sums() -> list[Column]:
     return [
         F.count(F.lit(1)).alias("frequency_annual"),
         F.sum("allowed_amount").alias("allowed_sum"),
@@ -374,26 +378,25 @@ def _service_sums() -> list[Column]:
 
 
 def service_aggregates(claims: DataFrame) -> DataFrame:
-    return claims.groupBy("service_code").agg(*_service_sums())
+    return claims.groupBy("service_code").agg(*service_sums())
 
 
 def service_parts(claims: DataFrame, more: list[Column] = []) -> DataFrame:
     """Sums per service code and appropriateness label; ``more`` sums come along in the same pass."""
-    return materialize(claims.groupBy("service_code", "clinical_appropriateness").agg(*_service_sums(), *more), "service-parts")
+    return materialize(claims.groupBy("service_code", "clinical_appropriateness").agg(*service_sums(), *more), "service-parts")
 
 
 def service_outlier_flag(claims: DataFrame, aggregates: DataFrame | None = None, pct: int = 90) -> DataFrame:
     agg = aggregates if aggregates is not None else service_aggregates(claims)
     means = agg.withColumn("_mean_exact", exact_decimal_mean("allowed_sum", "allowed_n"))
     ranked = with_ranks(means, "_mean_exact")
+    return ranked.select("service_code", "frequency_annual", "allowed_sum", *outlier_columns(pct))
+
+
+def outlier_columns(pct: int = 90) -> list[Column]:
+    """Mean cost and outlier flag from a code's sums and the rank statistics of its exact mean."""
     flag = at_or_above_quantile(F.col("below"), F.col("ties"), F.col("n"), pct)
-    return ranked.select(
-        "service_code",
-        "frequency_annual",
-        "allowed_sum",
-        mean_r4(F.col("allowed_sum"), F.col("allowed_n")).alias("avg_cost"),
-        F.when(flag, 1).otherwise(0).cast("int").alias("outlier_flag"),
-    )
+    return [mean_r4(F.col("allowed_sum"), F.col("allowed_n")).alias("avg_cost"), F.when(flag, 1).otherwise(0).cast("int").alias("outlier_flag")]
 
 
 def service_category(claims: DataFrame) -> DataFrame:
@@ -416,7 +419,7 @@ def service_line_features(claims: DataFrame | None, aggregates: DataFrame | None
     """
     if aggregates is None and label_counts is None:
         parts = parts if parts is not None else service_parts(claims)
-        aggregates = parts.groupBy("service_code").agg(*[F.sum(c).alias(c) for c in _SERVICE_SUMS])
+        aggregates = parts.groupBy("service_code").agg(*[F.sum(c).alias(c) for c in SERVICE_SUMS])
         label_counts = parts.where("clinical_appropriateness is not null").select(
             "service_code", "clinical_appropriateness", F.col("frequency_annual").alias("_n"))
     flagged = service_outlier_flag(claims, aggregates)

@@ -20,7 +20,7 @@ from claimsight.functions import claims as C
 from claimsight.operators.population import with_ranks
 from claimsight.plans import features as FT
 from claimsight.plans.costs import enrolled_periods
-from claimsight.plans.store import normalise_as_of
+from claimsight.plans.store import normalise_as_of, unpivot_features
 
 _MERGE = {"sum": F.sum, "min": F.min, "max": F.max}
 _TREND = {"recent_allowed": "sum", "recent_rows": "sum", "prior_allowed": "sum", "prior_rows": "sum"}
@@ -61,23 +61,91 @@ def _trend_entries(known: DataFrame, dates: list[dt.date]) -> DataFrame:
         of("prior", F.col("allowed_amount") * F.col("sign")).alias("prior_allowed"), of("prior", F.col("sign")).alias("prior_rows"))
 
 
+def _known(claims: DataFrame, dates: list[dt.date]) -> DataFrame:
+    """The lines known by any of the dates, with the place ``at`` of the first such date."""
+    return claims.withColumn("at", _first_known(dates)).where(F.col("at") < len(dates))
+
+
+def _at_every_date(changes: DataFrame, key: list[str], rules: dict[str, str], dates: list[dt.date]) -> DataFrame:
+    """Each key's running totals at every date from its first change on, numbered by ``snapshot``.
+
+    ``changes`` has at most one row per key and date, so the windows stay small.
+    """
+    by_date = Window.partitionBy(*key).orderBy("at")
+    states = changes.select(*key, "at", F.lead("at", 1, len(dates)).over(by_date).alias("until"),
+                            *[_MERGE[rule](c).over(by_date).alias(c) for c, rule in rules.items()])
+    return states.select(*key, F.explode(F.sequence("at", F.col("until") - 1)).alias("snapshot"), *rules)
+
+
+def _modes(known: DataFrame, key: str, value: str, dates: list[dt.date]) -> DataFrame:
+    """The most frequent non-null value per key at every date; ties go to the smallest."""
+    counts = known.where(F.col(value).isNotNull()).groupBy(key, value, "at").agg(F.count(F.lit(1)).alias("rows"))
+    running = _at_every_date(counts, [key, value], {"rows": "sum"}, dates)
+    best = running.groupBy(key, "snapshot").agg(F.min(F.struct((-F.col("rows")).alias("fewest"), value)).alias("best"))
+    return best.select(key, "snapshot", f"best.{value}")
+
+
+def _with_mean_ranks(states: DataFrame) -> DataFrame:
+    """Rank statistics of the exact mean cost among all entities of the same date."""
+    means = states.withColumn("_mean_exact", FT.exact_decimal_mean("allowed_sum", "allowed_n"))
+    return with_ranks(means, "_mean_exact", within=["snapshot"])
+
+
+def provider_snapshots(claims: DataFrame, dates: list[dt.date]) -> DataFrame:
+    """``snapshot`` and the eight features of every provider known at each of ``dates``."""
+    known = _known(claims, dates)
+    # A member counts for a provider from the first date that knows a line of both.
+    met = known.where("member_id is not null").groupBy("provider_id", "member_id").agg(F.min("at").alias("at"))
+    new = met.groupBy("provider_id", "at").agg(F.count(F.lit(1)).alias("member_attribution_count"))
+    changes = known.groupBy("provider_id", "at").agg(*FT.provider_sums()).join(new, ["provider_id", "at"], "left")
+    states = _at_every_date(changes, ["provider_id"], FT.PROVIDER_MERGE | {"member_attribution_count": "sum"}, dates)
+    joined = _with_mean_ranks(states).join(_modes(known, "provider_id", "provider_specialty", dates), ["provider_id", "snapshot"], "left")
+    return joined.select("snapshot", "provider_id", *FT.provider_feature_columns())
+
+
+def service_snapshots(claims: DataFrame, dates: list[dt.date]) -> DataFrame:
+    """``snapshot`` and the five features of every service code known at each of ``dates``."""
+    known = _known(claims, dates)
+    changes = known.groupBy("service_code", "at").agg(*FT.service_sums())
+    states = _at_every_date(changes, ["service_code"], dict.fromkeys(FT.SERVICE_SUMS, "sum"), dates)
+    joined = _with_mean_ranks(states).join(_modes(known, "service_code", "clinical_appropriateness", dates), ["service_code", "snapshot"], "left")
+    return joined.select("snapshot", "service_code", C.service_category(F.col("service_code")).alias("category"), "frequency_annual",
+                         *FT.outlier_columns(), "clinical_appropriateness")
+
+
+def feature_value_versions(claims: DataFrame, requests: DataFrame) -> DataFrame:
+    """Every value that a feature had at the requested dates, with the dates between which it held.
+
+    ``valid_to`` is the first date with another value, null for the latest. The
+    versions that hold at a date are exactly the store of that date, built from
+    the lines known by then.
+    """
+    dates = snapshot_dates(requests)
+    entities = [("member", "member_id", FT.MEMBER_FEATURES, member_snapshots), ("provider", "provider_id", FT.PROVIDER_FEATURES, provider_snapshots),
+                ("service_line", "service_code", FT.SERVICE_FEATURES, service_snapshots)]
+    rows = reduce(DataFrame.unionByName, [
+        unpivot_features(build(claims, dates), key, features, ["snapshot"]).withColumn("entity_type", F.lit(kind)) for kind, key, features, build in entities])
+    # One row per date at most: entities never leave the store, so successive rows are successive dates.
+    history = Window.partitionBy("entity_type", "entity_id", "feature_name").orderBy("snapshot")
+    new = F.lag("snapshot").over(history).isNull() | ~F.lag("feature_value").over(history).eqNullSafe(F.col("feature_value"))
+    starts = rows.withColumn("new", new).where("new")
+    day = lambda place: F.get(F.lit([d.isoformat() for d in dates]).cast("array<string>"), place)
+    return starts.select("entity_type", "entity_id", "feature_name", "feature_value", day(F.col("snapshot")).alias("valid_from"),
+                         day(F.lead("snapshot").over(history)).alias("valid_to"))
+
+
 def member_snapshots(claims: DataFrame, dates: list[dt.date]) -> DataFrame:
     """``snapshot, snapshot_date`` and the ten features of every member known at each of ``dates`` (ascending).
 
     ``snapshot`` is the date's place in ``dates``. A member is in every snapshot
     from the first one that knows a line of theirs.
     """
-    known = claims.withColumn("at", _first_known(dates)).where(F.col("at") < len(dates))
+    known = _known(claims, dates)
     parts = known.groupBy("member_id", "at").agg(*FT.member_sums()).unionByName(_trend_entries(known, dates), allowMissingColumns=True)
     rules = FT.MEMBER_MERGE | _TREND
     changes = parts.groupBy("member_id", "at").agg(*[_MERGE[rule](c).alias(c) for c, rule in rules.items()])
-    # A member has at most one row per date here, so these windows stay small.
-    by_date = Window.partitionBy("member_id").orderBy("at")
-    states = changes.select(
-        "member_id", "at", F.lead("at", 1, len(dates)).over(by_date).alias("until"),
-        *[_MERGE[rule](c).over(by_date).alias(c) for c, rule in rules.items()])
     days = F.lit(dates).cast("array<date>")
-    dense = states.select("*", F.explode(F.sequence("at", F.col("until") - 1)).alias("snapshot")).withColumns({
+    dense = _at_every_date(changes, ["member_id"], rules, dates).withColumns({
         "snapshot_date": F.get(days, F.col("snapshot")),
         "recent_allowed": F.when(F.col("recent_rows") > 0, F.col("recent_allowed")),
         "prior_allowed": F.when(F.col("prior_rows") > 0, F.col("prior_allowed"))})

@@ -83,11 +83,15 @@ def _render(name: str, kind: str):
     return c.cast("string").alias(name)
 
 
+def unpivot_features(wide: DataFrame, id_col: str, features: list[tuple[str, str]], keep: list[str] = []) -> DataFrame:
+    """``entity_id``, the ``keep`` columns, ``feature_name, feature_value``: typed columns as rows of text."""
+    rendered = wide.select(F.col(id_col).alias("entity_id"), *keep, *[_render(n, k) for n, k in features])
+    return rendered.unpivot(["entity_id", *keep], [n for n, _ in features], "feature_name", "feature_value")
+
+
 def to_long(wide: DataFrame, id_col: str, entity_type: str, features: list[tuple[str, str]], as_of: str) -> DataFrame:
     """Unpivot a typed wide table into feature-store rows, values rendered as text."""
-    names = [n for n, _ in features]
-    rendered = wide.select(F.col(id_col).alias("entity_id"), *[_render(n, k) for n, k in features])
-    long = rendered.unpivot(["entity_id"], names, "feature_name", "feature_value")
+    long = unpivot_features(wide, id_col, features)
     et = F.lit(entity_type)
     ad = F.lit(as_of)
     return long.select(

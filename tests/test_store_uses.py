@@ -6,8 +6,12 @@ import datetime as dt
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from claims_factory import claims
 from claimsight.plans import deidentify, drift, history, serving, snapshots
+from claimsight.sources.claims import read_table
+from datafolders import data_dir
 
 D = dt.date
 
@@ -46,6 +50,21 @@ def test_outcomes_follow_the_date_and_need_whole_cover(spark):
     assert snapshots.features_with_outcomes(lines, span(("2025-01-01", None)), requests, "2024-12-09").count() == 0
 
 
+def test_versions_that_hold_at_a_date_are_its_store(spark):
+    for folder in ("sf0.001", "odd"):
+        lines = read_table(spark, data_dir(folder), "claim_lines")
+        days = ["2025-03-01", "2025-09-15", "2026-06-09"]
+        requests = spark.createDataFrame([(d,) for d in days], "as_of_date string")
+        versions = snapshots.feature_value_versions(lines, requests).persist()
+        names = ["entity_type", "entity_id", "feature_name", "feature_value"]
+        for day in days:
+            held = versions.where((F.col("valid_from") <= day) & (F.col("valid_to").isNull() | (F.col("valid_to") > day))).select(names)
+            store = history.point_in_time_feature_rows(lines, day).select(names)
+            assert held.exceptAll(store).count() == 0 and store.exceptAll(held).count() == 0
+        # A value that does not change has one version.
+        assert versions.groupBy("entity_type", "entity_id", "feature_name").count().where("count = 1").count() > 0
+
+
 def test_drift_of_labels_and_numbers(spark):
     rows = lambda name, values: [("member", name, v) for v in values]
     table = lambda *parts: spark.createDataFrame([r for p in parts for r in p], "entity_type string, feature_name string, feature_value string")
