@@ -21,8 +21,9 @@ from claimsight.llm.texts import text_function
 from claimsight.session import materialize
 
 WINDOW = 10
-#: Benchmark text that one search holds in memory; larger benchmarks are searched in several passes.
-MAX_BENCHMARK_BYTES = 64_000_000
+#: Benchmark text that one search holds in memory, where its tables take about 120 times as much; larger benchmarks
+#: are searched in several passes.
+MAX_BENCHMARK_BYTES = 4_000_000
 
 _LOWER = bytes(c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c > 127 else 32 for c in range(256))
 
