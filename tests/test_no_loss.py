@@ -73,7 +73,7 @@ def test_a_rejected_redelivery_takes_back_what_the_file_landed(spark, out_dir):
 
 
 def test_ingest_from_a_path_never_harms_its_source(spark, out_dir):
-    landed = I.ingest_claims(claims(spark, [{}]), out_dir)
+    landed = I.ingest_claims(claims(spark, [{}]).coalesce(1), out_dir)  # one file, so that the path below has the row
     source = landed.inputFiles()[0]
     assert I.ingest_path(spark, source, out_dir).count() == 1
     assert landed.count() == 1 and spark.read.parquet(source).count() == 1
