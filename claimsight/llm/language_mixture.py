@@ -68,7 +68,8 @@ def train(labelled: DataFrame, per_language: int = 800) -> Model:
     # Chosen by id, and in each task before any shuffle: no texts are sorted or gathered by language.
     ids = usable.select("doc_id", "lang").withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_language)
     chosen = ids.select("doc_id", "lang").distinct()
-    rows = usable.select("doc_id", "text", "lang").join(chosen, ["doc_id", "lang"], "left_semi").toArrow()
+    # At most ``per_language`` rows for each language, so that the texts stay where they are.
+    rows = usable.select("doc_id", "text", "lang").join(F.broadcast(chosen), ["doc_id", "lang"], "left_semi").toArrow()
     return fit(rows["text"].to_pylist(), rows["lang"].to_pylist())
 
 
