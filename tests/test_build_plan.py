@@ -40,3 +40,15 @@ def test_published_metrics_equal_those_of_the_claims(spark, out_dir):
     assert got == {r["metric"]: r["value"] for r in Q.quality_metrics(lines).collect()}
     assert (got["claim_id_unique_count"], got["duplicate_claim_id_count"], got["denial_rate"]) == (2, 1, pytest.approx(1 / 3))
     assert S.feature_rows(lines).where(F.col("feature_name") == "frequency_annual").count() == 2
+
+
+def test_metrics_of_each_group_count_ids_as_short_rows(spark, capfd):
+    rows = [{"claim_id": "C1", "source_batch": "a", "denial_flag": 1}, {"claim_id": "C1", "source_batch": "a", "member_id": None},
+            {"claim_id": None, "source_batch": None, "denial_flag": None}, {"claim_id": "C2", "source_batch": "b"}]
+    lines = claims(spark, rows)
+    by_batch = Q.quality_metrics_by(lines, ["source_batch"])
+    got = {(r["source_batch"], r["metric"]): r["value"] for r in by_batch.collect()}
+    for batch in ("a", "b", None):
+        for r in Q.quality_metrics(lines.where(F.col("source_batch").eqNullSafe(F.lit(batch)))).collect():
+            assert got.pop((batch, r["metric"])) == r["value"]
+    assert not got and "Expand" not in _plan(by_batch, capfd)
