@@ -107,3 +107,16 @@ def test_deidentified_claims_can_be_followed_but_not_traced(spark, capfd):
     assert all(len(k) == 32 for k in keys) and keys.isdisjoint(r["member_key"] for r in deidentify.deidentified_claims(lines).collect())
     safe.explain(True)
     assert "secret" not in capfd.readouterr().out
+
+
+def test_store_by_entity_serves_the_same_as_by_feature(spark, out_dir):
+    lines = claims(spark, [{"member_id": "M1"}, {"member_id": "M2", "allowed_amount": 900}])
+    history.write_store_dates(lines, out_dir, ["2026-01-01", "2026-02-01"], "2026-03-01T00:00:00+00:00")
+    records, rows = history.read_records(spark, out_dir), history.read_store(spark, out_dir)
+    assert records.count() == 2 * (2 + 1 + 1) and rows.count() == 2 * (2 * 10 + 8 + 5)
+    online = serving.online_feature_records(records)
+    assert sorted(online.collect()) == sorted(serving.online_feature_records(rows).collect())
+    assert {r["as_of_date"] for r in online.collect()} == {"2026-02-01"}
+    traces = [read(spark, out_dir, "lineage") for read in (history.read_records, history.read_store)]
+    by_entity, by_feature = (sorted(serving.feature_freshness(*both).collect()) for both in zip((records, rows), traces))
+    assert by_entity == by_feature and len(by_entity) == 6
