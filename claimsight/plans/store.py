@@ -170,6 +170,15 @@ def lineage(features: DataFrame, run_timestamp: str | None = None, keep: list[st
     return features.select("feature_id", *_provenance(run_timestamp), *[F.col(c) for c in (keep or [])])
 
 
+def sorted_lineage(features: DataFrame, run_timestamp: str | None = None) -> DataFrame:
+    """Lineage with its ``entity_type``, sorted so that row-group statistics prune lookups by id.
+
+    Only the ids are sorted: the long calculation texts are added afterwards.
+    """
+    order = ["entity_type", "feature_id"]
+    return lineage(features.select(*order).sortWithinPartitions(*order), run_timestamp, keep=["entity_type"])
+
+
 def record_lineage(records: DataFrame, run_timestamp: str | None = None) -> DataFrame:
     """The lineage of :func:`to_records`: one record per entity, for the features it names."""
     # The texts are added to rows that are in the order of the folders already, so that no sort carries them.
@@ -218,7 +227,7 @@ def write_features(features: DataFrame, path: str) -> None:
 
 def write_lineage(lineage_rows: DataFrame, path: str) -> None:
     """Write lineage with its ``entity_type``, by which it is laid out."""
-    (lineage_rows.select(*LINEAGE_COLUMNS, "entity_type").sortWithinPartitions("entity_type", "feature_id")
+    (lineage_rows.select(*LINEAGE_COLUMNS, "entity_type")
      .write.mode("overwrite").partitionBy("entity_type").parquet(path))
 
 
@@ -269,7 +278,7 @@ def publish_rows(rows: DataFrame, store_dir: str, run_timestamp: str | None = No
     write_features(rows, paths["features"])
     written = read_features(spark, paths["features"])
     V.feature_store_gate(written)
-    write_lineage(lineage(written, run_timestamp, keep=["entity_type"]), paths["lineage"])
+    write_lineage(sorted_lineage(written, run_timestamp), paths["lineage"])
     if metrics is not None:
         write_metrics_csv(metrics(written), paths["metrics"])
     publish_version(spark, store_dir, version)

@@ -42,6 +42,13 @@ def test_published_metrics_equal_those_of_the_claims(spark, out_dir):
     assert S.feature_rows(lines).where(F.col("feature_name") == "frequency_annual").count() == 2
 
 
+def test_lineage_is_sorted_without_its_long_texts(spark, capfd):
+    rows = S.feature_rows(claims(spark, [{}]))
+    S.sorted_lineage(rows).explain()
+    above, below = capfd.readouterr().out.split("Sort [entity_type", 1)
+    assert "calculation_sql" in above and "calculation_sql" not in below
+
+
 def test_metrics_of_each_group_count_ids_as_short_rows(spark, capfd):
     rows = [{"claim_id": "C1", "source_batch": "a", "denial_flag": 1}, {"claim_id": "C1", "source_batch": "a", "member_id": None},
             {"claim_id": None, "source_batch": None, "denial_flag": None}, {"claim_id": "C2", "source_batch": "b"}]
