@@ -7,7 +7,8 @@ micro-batch is validated, reduced to that state's shape, and merged with the
 previous state version; the store is then rebuilt from the state tables
 alone (their size follows the number of entities, not of claim lines), so
 population features such as tiers and percentiles always reflect every line
-seen so far.
+seen so far. It is published as one record per entity, with one of lineage,
+from which readers derive the rows and their ids.
 
 State versions are written under ``batch_id=<id>``, and a batch reads the
 latest version written by an earlier batch, so a replayed batch recomputes
@@ -18,7 +19,9 @@ from __future__ import annotations
 
 import datetime as _dt
 import os
+from multiprocessing.pool import ThreadPool
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,8 +31,9 @@ from claimsight.functions import claims as C
 from claimsight.operators import validation as V
 from claimsight.operators.mode import value_counts
 from claimsight.plans import features as FT
+from claimsight.plans import history as H
 from claimsight.plans import store as S
-from claimsight.schema import DEFAULT_AS_OF
+from claimsight.schema import DEFAULT_AS_OF, ENTITY_TYPES
 from claimsight.sources.claims import read_if_exists
 
 SUM, MIN, MAX = "sum", "min", "max"
@@ -89,17 +93,17 @@ def merge_state(previous: DataFrame | None, part: DataFrame, name: str) -> DataF
     return _fixed_types(both.groupBy(*keys).agg(*[_MERGE[r](c).alias(c) for c, r in rules.items()]))
 
 
-def feature_rows_from_state(state: dict[str, DataFrame], as_of: str) -> DataFrame:
-    """The long store rows computed from state tables only."""
+def feature_records_from_state(state: dict[str, DataFrame], as_of: str) -> DataFrame:
+    """The store's records computed from state tables only."""
     members = state["member"].withColumn("age", C.age_years(F.col("min_birth_date"), as_of))
     parts = [
-        S.to_long(FT.member_features(None, as_of, aggregates=members), "member_id", "member", FT.MEMBER_FEATURES, as_of),
-        S.to_long(FT.provider_features(None, state["provider"], state["provider_members"], state["provider_specialties"]),
-                  "provider_id", "provider", FT.PROVIDER_FEATURES, as_of),
-        S.to_long(FT.service_line_features(None, state["service"], state["service_labels"]),
-                  "service_code", "service_line", FT.SERVICE_FEATURES, as_of),
+        S.to_records(FT.member_features(None, as_of, aggregates=members), "member_id", "member", FT.MEMBER_FEATURES),
+        S.to_records(FT.provider_features(None, state["provider"], state["provider_members"], state["provider_specialties"]),
+                     "provider_id", "provider", FT.PROVIDER_FEATURES),
+        S.to_records(FT.service_line_features(None, state["service"], state["service_labels"]),
+                     "service_code", "service_line", FT.SERVICE_FEATURES),
     ]
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+    return parts[0].unionByName(parts[1]).unionByName(parts[2]).withColumn("as_of_date", F.lit(as_of))
 
 
 def _state_paths(out_dir: str) -> dict[str, str]:
@@ -122,18 +126,22 @@ def feature_refresh_stream(stream: DataFrame, out_dir: str, checkpoint: str, as_
         V.gate(V.validation_report(batch, checks), checks)
         versions = read_if_exists(spark, paths["versions"])
         last = None if versions is None else versions.where(F.col("batch_id") < batch_id).agg(F.max("batch_id")).first()[0]
-        state = {}
-        for name, part in partial_state(batch, as_of).items():
+
+        def merged(name: str, part: DataFrame) -> DataFrame:
             previous = None
             if last is not None:
                 previous = spark.read.parquet(paths[name]).where(F.col("batch_id") == last).drop("batch_id")
-            merged = merge_state(previous, part, name)
-            (merged.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+            (merge_state(previous, part, name).withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(paths[name]))
-            state[name] = spark.read.parquet(paths[name]).where(F.col("batch_id") == batch_id).drop("batch_id")
-        rows = feature_rows_from_state(state, as_of)
-        S.publish_rows(rows, store_dir, _dt.datetime.now(_dt.timezone.utc).isoformat())
-        spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("append").parquet(paths["versions"])
+            return spark.read.parquet(paths[name]).where(F.col("batch_id") == batch_id).drop("batch_id")
+
+        # The tables don't depend on each other, so Spark runs their jobs side by side.
+        parts = partial_state(batch, as_of)
+        with ThreadPool(len(parts)) as pool:
+            state = dict(zip(parts, pool.starmap(inheritable_thread_target(spark)(merged), parts.items())))
+        H.write_parts(feature_records_from_state(state, as_of), [(as_of, t) for t in ENTITY_TYPES], store_dir,
+                      _dt.datetime.now(_dt.timezone.utc).isoformat())
+        spark.range(batch_id, batch_id + 1).select(F.col("id").alias("batch_id")).write.mode("append").parquet(paths["versions"])
 
     writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     if available_now:
@@ -142,4 +150,4 @@ def feature_refresh_stream(stream: DataFrame, out_dir: str, checkpoint: str, as_
 
 
 def published_features(spark: SparkSession, out_dir: str) -> DataFrame:
-    return S.read_features(spark, S.published_paths(spark, os.path.join(out_dir, "store"))["features"])
+    return H.read_store(spark, os.path.join(out_dir, "store"))

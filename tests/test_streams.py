@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from claims_factory import claims
 from claimsight.operators import quality as Q
+from claimsight.plans import history as H
 from claimsight.plans import ingest as I
 from claimsight.schema import CLAIM_COLUMNS
 from claimsight.session import published_version
@@ -60,3 +61,11 @@ def test_refreshed_store_counts_every_batch(spark, out_dir):
     got = {(r["entity_id"], r["feature_name"]): r["feature_value"] for r in rows.collect()}
     assert got == {("M1", "er_visit_count"): "2", ("M2", "er_visit_count"): "0", ("M1", "utilization_tier"): "low",
                    ("M2", "utilization_tier"): "high", ("99213", "frequency_annual"): "3"}
+
+
+def test_refreshed_store_keeps_one_record_per_entity(spark, out_dir):
+    stream = _lines(spark, out_dir, [{}, {"member_id": "M2"}])
+    R.feature_refresh_stream(stream, os.path.join(out_dir, "out"), os.path.join(out_dir, "checkpoint")).awaitTermination()
+    for table in ("features", "lineage"):
+        records = H.read_records(spark, os.path.join(out_dir, "out", "store"), table)
+        assert sorted(r["entity_id"] for r in records.collect()) == ["99213", "M1", "M2", "P1"]
