@@ -69,3 +69,12 @@ def test_refreshed_store_keeps_one_record_per_entity(spark, out_dir):
     for table in ("features", "lineage"):
         records = H.read_records(spark, os.path.join(out_dir, "out", "store"), table)
         assert sorted(r["entity_id"] for r in records.collect()) == ["99213", "M1", "M2", "P1"]
+
+
+def test_state_is_kept_out_of_the_heap_and_the_session_keeps_its_settings(spark, out_dir):
+    before = {key: spark.conf.get(key, None) for key in CS.STATE_CONF}
+    checkpoint = os.path.join(out_dir, "checkpoint")
+    CS.dedup_stream(_lines(spark, out_dir, [{}]), os.path.join(out_dir, "landing"), checkpoint).awaitTermination()
+    with open(os.path.join(checkpoint, "offsets", "0")) as offsets:
+        assert "RocksDBStateStoreProvider" in offsets.read()
+    assert {key: spark.conf.get(key, None) for key in CS.STATE_CONF} == before
