@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 from decimal import ROUND_HALF_EVEN, Decimal
+from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
@@ -96,3 +97,12 @@ def test_birth_text_with_time_of_day(spark):
     df = spark.createDataFrame(rows, "x string")
     got = [r[0] for r in df.select(X.parse_iso_date_prefix(F.col("x")).cast("string")).collect()]
     assert got == ["1980-05-01", "1980-05-01", "1980-05-01", None, None, None]
+
+
+def test_ratios_round_half_to_even_near_and_far_from_ties(spark):
+    pairs = [(n * s, d) for n in (0, 1, 3, 5, 7, 12345, 138005, 138015, 99999999999) for s in (1, -1) for d in (3, 7, 11, 20000, 100000, -20000)]
+    pairs += [(10**17 + 5, 10**5), (1, 0), (None, 3), (3, None)]
+    got = spark.createDataFrame(pairs, "n bigint, d bigint").select("n", "d", round_ratio(F.col("n"), F.col("d")).alias("r")).collect()
+    for n, d, r in got:
+        expected = None if n is None or not d else float(round(Fraction(n, d) * 10000)) / 10000
+        assert str(r) == str(expected), (n, d)
