@@ -78,3 +78,24 @@ def test_state_is_kept_out_of_the_heap_and_the_session_keeps_its_settings(spark,
     with open(os.path.join(checkpoint, "offsets", "0")) as offsets:
         assert "RocksDBStateStoreProvider" in offsets.read()
     assert {key: spark.conf.get(key, None) for key in CS.STATE_CONF} == before
+
+
+def _after_replay(spark, out_dir, start):
+    """What a stream has published after a restart with a new line and one batch replayed; its totals are plain tables."""
+    published, checkpoint = os.path.join(out_dir, "published"), os.path.join(out_dir, "checkpoint")
+    rows = [{"claim_id": "C1", "denial_flag": 1}, {"claim_id": "C1", "member_id": None}, {"claim_id": "C2", "allowed_amount": 900}]
+    start(_lines(spark, out_dir, rows[:2]), published, checkpoint).awaitTermination()
+    # As if the stream had stopped before it could note that its last batch was done.
+    for name in ("1", ".1.crc"):
+        os.remove(os.path.join(checkpoint, "commits", name))
+    claims(spark, rows[2:]).select(*CS.CLAIM_LINE_SCHEMA.names).write.parquet(os.path.join(out_dir, "lines-2"))
+    start(CS.read_claim_line_stream(spark, os.path.join(out_dir, "lines-*"), 1), published, checkpoint).awaitTermination()
+    assert not os.path.exists(os.path.join(checkpoint, "state"))
+    return spark.read.parquet(published_version(spark, published)), claims(spark, rows)
+
+
+def test_provider_days_count_a_replayed_batch_once(spark, out_dir):
+    got, lines = _after_replay(spark, out_dir, CS.provider_daily_claims_stream)
+    want = lines.groupBy("provider_id", "service_date").agg(
+        F.count(F.lit(1)), F.sum("allowed_amount").cast("decimal(28,2)"), F.count_if(F.col("denial_flag") == 1))
+    assert [tuple(r) for r in got.collect()] == [tuple(r) for r in want.collect()]
