@@ -99,3 +99,8 @@ def test_provider_days_count_a_replayed_batch_once(spark, out_dir):
     want = lines.groupBy("provider_id", "service_date").agg(
         F.count(F.lit(1)), F.sum("allowed_amount").cast("decimal(28,2)"), F.count_if(F.col("denial_flag") == 1))
     assert [tuple(r) for r in got.collect()] == [tuple(r) for r in want.collect()]
+
+
+def test_metrics_count_a_replayed_batch_once(spark, out_dir):
+    got, lines = _after_replay(spark, out_dir, CS.quality_metrics_stream)
+    assert {tuple(r) for r in got.collect()} == {tuple(r) for r in Q.quality_metrics(lines).collect()}
