@@ -104,3 +104,9 @@ def test_provider_days_count_a_replayed_batch_once(spark, out_dir):
 def test_metrics_count_a_replayed_batch_once(spark, out_dir):
     got, lines = _after_replay(spark, out_dir, CS.quality_metrics_stream)
     assert {tuple(r) for r in got.collect()} == {tuple(r) for r in Q.quality_metrics(lines).collect()}
+
+
+def test_member_costs_count_a_replayed_batch_once(spark, out_dir):
+    got, lines = _after_replay(spark, out_dir, CS.member_running_cost_stream)
+    want = lines.groupBy("member_id").agg(F.count(F.lit(1)), F.sum("allowed_amount").cast("decimal(28,2)"), F.max("received_at"))
+    assert {tuple(r) for r in got.collect()} == {tuple(r) for r in want.collect()}
