@@ -10,8 +10,9 @@ date, from one pass over the claims whatever the number of dates.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from functools import reduce
-from operator import add
+from operator import le, lt
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,9 +33,24 @@ def snapshot_dates(requests: DataFrame) -> list[dt.date]:
     return sorted({dt.date.fromisoformat(normalise_as_of(r[0])) for r in asked})
 
 
+def limits_reached(value: Column, limits: list[Column], reached: Callable[[Column, Column], Column] = lt) -> Column:
+    """How many of the ascending ``limits`` satisfy ``reached(limit, value)``, by binary search; null for null.
+
+    Within a lambda the value is worked out once, and the comparisons stay out
+    of the code that Spark generates, which is slow beyond a certain size.
+    """
+    def search(v: Column, low: int, high: int) -> Column:
+        if low == high:
+            return F.lit(low)
+        middle = (low + high) // 2
+        return F.when(reached(limits[middle], v), search(v, middle + 1, high)).otherwise(search(v, low, middle))
+
+    return F.get(F.transform(F.array(value), lambda v: F.when(v.isNotNull(), search(v, 0, len(limits)))), F.lit(0))
+
+
 def dates_before(day: Column, dates: list[dt.date]) -> Column:
-    """How many of ``dates`` lie strictly before ``day``."""
-    return reduce(add, [(F.lit(d) < day).cast("int") for d in dates], F.lit(0))
+    """How many of ``dates`` (ascending) lie strictly before ``day``."""
+    return limits_reached(day, [F.lit(d) for d in dates])
 
 
 def _first_known(dates: list[dt.date]) -> Column:
@@ -46,7 +62,7 @@ def _first_known(dates: list[dt.date]) -> Column:
 def _trend_entries(known: DataFrame, dates: list[dt.date]) -> DataFrame:
     """Per member and date: how cost and rows of both trend periods change there."""
     def within(months: int) -> Column:
-        return reduce(add, [(F.add_months(F.lit(d), -months) <= F.col("service_date")).cast("int") for d in dates], F.lit(0))
+        return limits_reached(F.col("service_date"), [F.add_months(F.lit(d), -months) for d in dates], le)
 
     def period(name: str, start: Column, end: Column) -> list[Column]:
         entry = lambda at, sign: F.struct(at.alias("at"), F.lit(name).alias("period"), F.lit(sign).alias("sign"))
@@ -181,17 +197,17 @@ def features_with_outcomes(claims: DataFrame, spans: DataFrame, requests: DataFr
     """
     asked = [d for d in snapshot_dates(requests) if d <= dt.date.fromisoformat(until)]
     dates = asked or [dt.date.fromisoformat(until)]
-    ends = lambda holds: reduce(add, [holds(F.unix_date(F.add_months(F.lit(d), months))).cast("int") for d in dates], F.lit(0))
+    ends = [F.unix_date(F.add_months(F.lit(d), months)) for d in dates]
     # The dates whose period holds a day, or lies within a covered one, follow each other.
     through = lambda first, last: F.explode(F.when(last >= first, F.sequence(first, last))).alias("snapshot")
     daily = claims.groupBy("member_id", "service_date").agg(
         F.count_if(C.is_er(F.col("place_of_service"))).alias("er"), F.max("readmission_30d").alias("readmission"), F.sum("allowed_amount").alias("allowed"))
-    over = ends(lambda end: end < F.unix_date("service_date"))
+    over = limits_reached(F.unix_date("service_date"), ends)
     outcomes = daily.select("*", through(over, dates_before(F.col("service_date"), dates) - 1)).groupBy("member_id", "snapshot").agg(
         F.sum("er").alias("next_er_visits"), F.max("readmission").alias("next_readmission"), F.sum("allowed").alias("next_allowed"))
     # A period starts the day after its date, so cover from that day on is enough.
     starts = dates_before(F.date_from_unix_date((F.col("first") - 1).cast("int")), dates)
-    covered = enrolled_periods(spans, F.unix_date).select("member_id", through(starts, ends(lambda end: end <= F.col("last")) - 1))
+    covered = enrolled_periods(spans, F.unix_date).select("member_id", through(starts, limits_reached(F.col("last"), ends, le) - 1))
     none = lambda name, kind: F.coalesce(name, F.lit(0)).cast(kind).alias(name)
     known = member_snapshots(claims, dates).where(F.lit(bool(asked)))
     return known.join(outcomes, ["member_id", "snapshot"], "left").join(

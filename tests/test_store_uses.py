@@ -120,3 +120,11 @@ def test_store_by_entity_serves_the_same_as_by_feature(spark, out_dir):
     traces = [read(spark, out_dir, "lineage") for read in (history.read_records, history.read_store)]
     by_entity, by_feature = (sorted(serving.feature_freshness(*both).collect()) for both in zip((records, rows), traces))
     assert by_entity == by_feature and len(by_entity) == 6
+
+
+def test_a_line_is_placed_among_many_dates_by_working_out_its_day_once(spark):
+    dates = [dt.date(2020, 1, 1) + dt.timedelta(days=7 * i) for i in range(60)]
+    days = [dates[0], dates[0] + dt.timedelta(days=1), dates[30], dates[-1], dates[-1] + dt.timedelta(days=1), None]
+    rows = spark.createDataFrame([(d,) for d in days], "day date").select("day", snapshots.dates_before(F.date_add("day", 0), dates).alias("at"))
+    assert [r["at"] for r in rows.collect()] == [None if d is None else sum(x < d for x in dates) for d in days]
+    assert rows._jdf.queryExecution().analyzed().toString().count("date_add") == 1
