@@ -21,7 +21,7 @@ from claimsight.functions import claims as C
 from claimsight.operators.population import with_ranks
 from claimsight.plans import features as FT
 from claimsight.plans.costs import enrolled_periods
-from claimsight.plans.store import normalise_as_of, unpivot_features
+from claimsight.plans.store import normalise_as_of, rendered
 
 _MERGE = {"sum": F.sum, "min": F.min, "max": F.max}
 _TREND = {"recent_allowed": "sum", "recent_rows": "sum", "prior_allowed": "sum", "prior_rows": "sum"}
@@ -129,6 +129,21 @@ def service_snapshots(claims: DataFrame, dates: list[dt.date]) -> DataFrame:
                          *FT.outlier_columns(), "clinical_appropriateness")
 
 
+def _value_changes(wide: DataFrame, key: str, features: list[tuple[str, str]]) -> DataFrame:
+    """``entity_id, snapshot, feature_name, feature_value`` wherever a value is new or differs from the date before.
+
+    Whole records are compared, so only changes become rows of their own.
+    """
+    # One record per date at most: entities never leave the store, so successive records are successive dates.
+    history = Window.partitionBy("entity_id").orderBy("snapshot")
+    names = [name for name, _ in features]
+    records = wide.select(F.col(key).alias("entity_id"), "snapshot", *rendered(features))
+    pairs = records.withColumns({"_first": F.lag("snapshot").over(history).isNull()} | {f"_before_{c}": F.lag(c).over(history) for c in names})
+    changes = [F.when(F.col("_first") | ~F.col(f"_before_{c}").eqNullSafe(F.col(c)),
+                      F.struct(F.lit(c).alias("feature_name"), F.col(c).alias("feature_value"))) for c in names]
+    return pairs.select("entity_id", "snapshot", F.inline(F.array_compact(F.array(*changes))))
+
+
 def feature_value_versions(claims: DataFrame, requests: DataFrame) -> DataFrame:
     """Every value that a feature had at the requested dates, with the dates between which it held.
 
@@ -139,12 +154,9 @@ def feature_value_versions(claims: DataFrame, requests: DataFrame) -> DataFrame:
     dates = snapshot_dates(requests)
     entities = [("member", "member_id", FT.MEMBER_FEATURES, member_snapshots), ("provider", "provider_id", FT.PROVIDER_FEATURES, provider_snapshots),
                 ("service_line", "service_code", FT.SERVICE_FEATURES, service_snapshots)]
-    rows = reduce(DataFrame.unionByName, [
-        unpivot_features(build(claims, dates), key, features, ["snapshot"]).withColumn("entity_type", F.lit(kind)) for kind, key, features, build in entities])
-    # One row per date at most: entities never leave the store, so successive rows are successive dates.
+    starts = reduce(DataFrame.unionByName, [
+        _value_changes(build(claims, dates), key, features).withColumn("entity_type", F.lit(kind)) for kind, key, features, build in entities])
     history = Window.partitionBy("entity_type", "entity_id", "feature_name").orderBy("snapshot")
-    new = F.lag("snapshot").over(history).isNull() | ~F.lag("feature_value").over(history).eqNullSafe(F.col("feature_value"))
-    starts = rows.withColumn("new", new).where("new")
     day = lambda place: F.get(F.lit([d.isoformat() for d in dates]).cast("array<string>"), place)
     return starts.select("entity_type", "entity_id", "feature_name", "feature_value", day(F.col("snapshot")).alias("valid_from"),
                          day(F.lead("snapshot").over(history)).alias("valid_to"))

@@ -128,3 +128,9 @@ def test_a_line_is_placed_among_many_dates_by_working_out_its_day_once(spark):
     rows = spark.createDataFrame([(d,) for d in days], "day date").select("day", snapshots.dates_before(F.date_add("day", 0), dates).alias("at"))
     assert [r["at"] for r in rows.collect()] == [None if d is None else sum(x < d for x in dates) for d in days]
     assert rows._jdf.queryExecution().analyzed().toString().count("date_add") == 1
+
+
+def test_only_changed_values_become_rows(spark):
+    wide = spark.createDataFrame([("M1", 0, 5, None), ("M1", 1, 5, None), ("M1", 2, 6, None)], "member_id string, snapshot int, age int, tier string")
+    got = snapshots._value_changes(wide, "member_id", [("age", "int"), ("tier", "string")]).collect()
+    assert sorted(tuple(r)[1:3] + (r["feature_value"],) for r in got) == [(0, "age", "5"), (0, "tier", None), (2, "age", "6")]
