@@ -236,6 +236,25 @@ def test_rare_words_with_equal_endings_are_told_apart(spark):
     assert all(a > b + 0.1 for a, b in zip(score, score[-60:]))
 
 
+def test_a_network_learns_from_every_text(spark, monkeypatch):
+    # Made-up sayings in a corpus that counts as large, so that several copies of the network share it.
+    monkeypatch.setattr(pseudo_likelihood, "SMALL_CORPUS", 1000)
+    monkeypatch.setattr(pseudo_likelihood, "TOKENS_A_COPY", 50_000, raising=False)
+    sayings = [[f"{a}{i}ed" for a in "pqrst"] for i in range(40)]
+    swapped = [s[:2] + [sayings[i - 1][2]] + s[3:] for i, s in enumerate(sayings)]
+    texts = [" ".join(s) for s in sayings * 1000 + swapped]
+    score = [r["score"] for r in pseudo_likelihood.score_documents(documents(spark, texts)).orderBy("doc_id").collect()]
+    assert all(a > b + 0.1 for a, b in zip(score, score[-40:]))
+
+
+def test_probabilities_of_all_tokens_add_up_to_one():
+    dice, size = np.random.default_rng(3), 12
+    tree = pseudo_likelihood.huffman(dice.random(size))
+    network = pseudo_likelihood.Network(*(dice.standard_normal(n) for n in ((size, 5), (8, 5), (size - 1, 5), size - 1)))
+    chances = [np.exp(pseudo_likelihood.log_likelihood(network, tree, np.array([token]))) for token in range(size)]
+    assert abs(sum(chances) - 1) < 1e-9
+
+
 def test_url_rules_and_trust(spark):
     urls = ["http://a.net", "http://A.net/x", "https://www.example.net/en/1?q=/de/", "http://x.org/fr/a#b", "no url", None,
             "http://bad.com/ads/1", "http://bad.com/other", "http://friend.com/", "http://lone.info/"]
